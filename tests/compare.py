@@ -24,7 +24,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6) if abs(v) < 1e12 else v
+        return v
     if isinstance(v, (pd.Timestamp, dt.datetime)):
         return pd.Timestamp(v).strftime("%Y-%m-%d %H:%M:%S.%f")
     if isinstance(v, dt.date):
@@ -48,7 +48,15 @@ def rows(pdf: pd.DataFrame) -> list[tuple]:
 
 
 def _key(row):
-    return tuple((0, "") if v is None else (1, str(v)) for v in row)
+    return tuple((0, "") if v is None else (1, f"{v:.6f}" if isinstance(v, float) else str(v)) for v in row)
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def assert_same(spark_df, tables_dir: str, sql: str, ordered: bool = False) -> int:
@@ -59,6 +67,6 @@ def assert_same(spark_df, tables_dir: str, sql: str, ordered: bool = False) -> i
     if not ordered:
         got, want = sorted(got, key=_key), sorted(want, key=_key)
     assert len(got) == len(want), f"{len(got)} rows vs {len(want)} expected"
-    bad = [(g, w) for g, w in zip(got, want) if g != w]
+    bad = [(g, w) for g, w in zip(got, want) if not _same(g, w)]
     assert not bad, f"{len(bad)} differing rows, first: {bad[:3]}"
     return len(got)
