@@ -10,17 +10,22 @@ from pyspark.sql import functions as F
 from roadpulse.schemas import LOOKUP_HEADER
 
 
+NULL_MARKER = "\\N"
+"""Field text that stands for a missing value in files this library writes."""
+
+
 def _text_reader(spark: SparkSession, sep: str):
-    # Every column stays text exactly as written: no inference, no trimming,
-    # and an empty field is empty text rather than NULL.
+    # Every column stays text exactly as written: no inference and no
+    # trimming.  A quoted empty field stays empty text; only the NULL marker
+    # and a bare empty field (which the CSV reader cannot tell from a
+    # missing value) read as NULL.
     return (
         spark.read.option("header", True)
         .option("sep", sep)
         .option("inferSchema", False)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("nullValue", "\u0000")
-        .option("emptyValue", "")
+        .option("nullValue", NULL_MARKER)
         .option("mode", "PERMISSIVE")
     )
 
