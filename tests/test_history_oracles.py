@@ -21,3 +21,11 @@ CASES = [
 def test_matches_sql(spark, job, sql, folder):
     tables = os.path.join(data_root(), folder)
     assert_same(job(spark, tables), tables, sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_snapshot_load_keeps_every_row(spark, folder):
+    from roadpulse.plans import loads
+
+    tables = os.path.join(data_root(), folder)
+    assert_same(loads.readings_snapshot_load(spark, tables), tables, loads.READINGS_SNAPSHOT_LOAD_SQL)
