@@ -34,12 +34,13 @@ def with_baseline(df: DataFrame, columns: Sequence[str] = WEEK_SPEED_COLUMNS) ->
 def distinct_readings(df: DataFrame) -> DataFrame:
     """One row per ``reading_id``.
 
-    Rows that share a reading_id are whole copies of one load, so any of them
-    stands for all.  The exchange hashes on reading_id, which is spread
-    evenly whatever the segment skew, and a partial aggregate drops copies
-    before the shuffle.
+    Rows that share a reading_id are whole copies of one load, so their
+    projections are equal too and a plain ``distinct`` keeps one of each.
+    It plans as a hash aggregate on the (narrow, projected) row: copies are
+    dropped inside each task before the shuffle, and the exchange hashes
+    the whole row, which spreads evenly whatever the segment skew.
     """
-    return df.dropDuplicates(["reading_id"])
+    return df.distinct()
 
 
 def timed_segment_readings(readings: DataFrame, columns: Sequence[str] = ()) -> DataFrame:

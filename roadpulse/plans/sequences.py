@@ -24,6 +24,7 @@ from roadpulse.operators.sequence import (
 )
 from roadpulse.operators.threshold import DEFAULT_THRESHOLD
 from roadpulse.plans import sql_parts as q
+from roadpulse.session import materialize
 from roadpulse.sources.tables import readings as load_readings
 from roadpulse.sources.tables import segment_roads as load_lookup
 
@@ -90,7 +91,7 @@ def episodes(readings: DataFrame, lookup: DataFrame, threshold: float = DEFAULT_
     """
     s = with_bucket(series(readings, lookup), "observed_at")
     s = previous_row(s, ["segment"], ["observed_at"], ["observed_at", "speed_pct"])
-    qual = s.where(F.col("speed_pct") >= threshold)
+    qual = materialize(s.where(F.col("speed_pct") >= threshold))
     opens = (
         F.col("prev_observed_at").isNull()
         | (F.col("prev_speed_pct") < threshold)
@@ -137,7 +138,7 @@ def five_minute_gap_fill(spark: SparkSession, tables_dir: str, step_minutes: int
     df = df.withColumn("slot_at", parse_observed_time("observed_text")).where(
         F.col("slot_at").isNotNull() & (epoch_seconds("slot_at") % step == 0))
     kept = current_per_slot(df.drop("observed_text"), keys=("segment", "slot_at")).select("segment", "slot_at", "speed_pct")
-    kept = next_row(with_bucket(kept, "slot_at"), ["segment"], ["slot_at"], ["slot_at", "speed_pct"])
+    kept = materialize(next_row(with_bucket(kept, "slot_at"), ["segment"], ["slot_at"], ["slot_at", "speed_pct"]))
     t0, t1 = epoch_seconds("slot_at"), epoch_seconds("next_slot_at")
     filled = kept.where(F.col("next_slot_at").isNotNull() & ((t1 - t0) > step)).select(
         "segment", "slot_at", "speed_pct", "next_slot_at", "next_speed_pct",

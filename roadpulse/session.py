@@ -37,3 +37,14 @@ def job_dir(spark: SparkSession, name: str, fresh: bool = False) -> str:
 def use_utc(spark: SparkSession) -> None:
     """Pin the session zone, so spans never shift across daylight-saving changes."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Used where one intermediate result feeds several branches of a plan:
+    it is computed once, survives the loss of executors, and its lineage is
+    cut so later stages do not replay the work before it.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
