@@ -16,7 +16,11 @@ def shared_dir(spark: SparkSession) -> str:
     every executor sees the same files.  The setting must be present; callers
     such as tests set it when they create the session.
     """
-    path = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getConf().get(CHECKPOINT_KEY, None)
+    path = (
+        spark.conf.get(CHECKPOINT_KEY, None)
+        or spark.sparkContext.getConf().get(CHECKPOINT_KEY, None)
+        or spark.sparkContext.getCheckpointDir()
+    )
     if not path:
         raise RuntimeError(f"{CHECKPOINT_KEY} is not set; point it at a folder every executor can reach")
     if spark.sparkContext.getCheckpointDir() is None:
