@@ -4,6 +4,7 @@ Each function takes and returns Spark ``Column`` objects built from
 built-in expressions, so they stay inside whole-stage code generation.
 """
 
+from roadpulse.functions.json import row_to_json
 from roadpulse.functions.keys import trim_key
 from roadpulse.functions.numbers import (
     baseline_mean,
@@ -13,6 +14,7 @@ from roadpulse.functions.numbers import (
 from roadpulse.functions.times import (
     OBSERVED_PATTERN,
     day_of,
+    epoch_seconds,
     format_hour_minute,
     format_run_stamp,
     format_time_of_day,
@@ -26,6 +28,7 @@ __all__ = [
     "OBSERVED_PATTERN",
     "baseline_mean",
     "day_of",
+    "epoch_seconds",
     "format_hour_minute",
     "format_run_stamp",
     "format_time_of_day",
@@ -35,5 +38,6 @@ __all__ = [
     "parse_grouped_count",
     "parse_observed_time",
     "parse_run_stamp",
+    "row_to_json",
     "trim_key",
 ]

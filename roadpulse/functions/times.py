@@ -66,3 +66,8 @@ def minutes_between(start: Column | str, end: Column | str) -> Column:
 def day_of(col: Column | str) -> Column:
     """Calendar date of a wall-clock time."""
     return F.to_date(_c(col))
+
+
+def epoch_seconds(col: Column | str) -> Column:
+    """Whole seconds of a wall-clock time since 1970-01-01 00:00, zone-free."""
+    return F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), _c(col))

@@ -11,9 +11,10 @@ from pyspark.sql import types as T
 from roadpulse.functions import parse_decimal_text, parse_run_stamp
 from roadpulse.operators.threshold import threshold_report
 from roadpulse.plans import sql_parts as q
-from roadpulse.schemas import REPORT_HEADER
+from roadpulse.schemas import READINGS, REPORT_HEADER
 from roadpulse.session import job_dir
 from roadpulse.sinks.files import sink_csv, sink_json_lines, sink_run_archive
+from roadpulse.sources.delimited import scan_segment_lookup
 from roadpulse.sources.reports import scan_report_archive
 from roadpulse.sources.tables import readings as load_readings
 from roadpulse.sources.tables import saved_reports as load_saved
@@ -99,6 +100,32 @@ def publish_threshold_report(
         report.unpersist()
 
 
+def run_threshold_report_job(
+    spark: SparkSession,
+    readings_path: str,
+    lookup_path: str,
+    report_path: str,
+    archive_root: str,
+    run_at: dt.datetime,
+    threshold: float = 50.0,
+) -> str:
+    """The scheduled report job, from files to files.
+
+    Reads the readings table (Parquet, with the declared schema) and the
+    `;`-separated lookup file (header checked, all text), writes the report
+    as one ordered CSV replacing the previous one, and keeps a copy under
+    the run's stamp.  Returns the stamp.
+    """
+    readings = spark.read.schema(READINGS).parquet(readings_path)
+    lookup = scan_segment_lookup(spark, lookup_path)
+    report = threshold_report(readings, lookup, threshold).cache()
+    try:
+        sink_csv(report, report_path, header=REPORT_HEADER, single_file=True, order_by=("duration_min", "segment"))
+        return sink_run_archive(report, archive_root, run_at)
+    finally:
+        report.unpersist()
+
+
 def report_run_archive(spark: SparkSession, tables_dir: str, run_at: dt.datetime = DEFAULT_RUN_AT) -> DataFrame:
     """Archive the report under ``run_at``'s stamp and return that run's rows read back."""
     base = job_dir(spark, "report_archive")

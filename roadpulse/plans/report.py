@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from roadpulse.functions import day_of, format_hour_minute, format_time_of_day, minutes_between
 from roadpulse.operators.lookup import only_known, segment_roads_pairs, with_road
 from roadpulse.operators.readings import keyed, with_baseline, with_observed_at
+from roadpulse.operators.views import sql_over_view
 from roadpulse.operators.threshold import (
     DEFAULT_THRESHOLD,
     above,
@@ -129,14 +130,19 @@ def segments_never_above_threshold(spark: SparkSession, tables_dir: str, thresho
 
 def observations_projection(spark: SparkSession, tables_dir: str, view: str = "speed_readings") -> DataFrame:
     """The 28 source columns with a trimmed key and ``baseline_speed``, through SQL over a view."""
-    load_readings(spark, tables_dir).createOrReplaceTempView(view)
     others = ", ".join(c for c in SOURCE_COLUMNS if c != "segment")
     weeks = " + ".join(f"CAST(week_speed_{i} AS DOUBLE)" for i in range(1, 13))
-    return spark.sql(
-        f"SELECT reading_id, btrim(segment, ' ') AS segment, {others}, ({weeks}) / 12.0D AS baseline_speed FROM {view}"
+    return sql_over_view(
+        load_readings(spark, tables_dir), view,
+        f"SELECT reading_id, btrim(segment, ' ') AS segment, {others}, ({weeks}) / 12.0D AS baseline_speed FROM {view}",
     )
 
 
+def project_enriched(df: DataFrame) -> DataFrame:
+    """Narrow joined readings to what the report's detail shows."""
+    return df.select("segment", "speed", "observed_text", "speed_pct", "baseline_speed", "road")
+
+
 def qualifying_observations(spark: SparkSession, tables_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Every qualifying reading with its road, baseline speed and time of day.
 

@@ -10,11 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.functions import minutes_between, parse_observed_time
+from roadpulse.functions import epoch_seconds, minutes_between, parse_observed_time
 from roadpulse.operators.lookup import only_known
 from roadpulse.operators.readings import current_per_slot, distinct_readings, keyed, timed_segment_readings
 from roadpulse.operators.sequence import (
-    epoch_seconds,
     next_row,
     number_rows,
     previous_row,

@@ -105,3 +105,31 @@ def test_report_from_lookup_file(spark, tmp_path):
     readings = readings_df(spark, [reading(*r) for r in EDGE_READINGS])
     direct = threshold_report(readings, lookup_df(spark, EDGE_LOOKUP)).collect()
     assert threshold_report(readings, lookup).collect() == direct
+
+
+def test_scheduled_job_from_files(spark, tmp_path):
+    from roadpulse.plans.history import run_threshold_report_job
+
+    readings_path = str(tmp_path / "readings")
+    readings_df(spark, [reading(*r) for r in EDGE_READINGS]).write.parquet(readings_path)
+    lookup_path = tmp_path / "lookup.csv"
+    lookup_path.write_text("No;Nama Segmen;Nama Ruas\r\n" + "".join(f"{a};{b};{c}\r\n" for a, b, c in EDGE_LOOKUP))
+    run_at = dt.datetime(2024, 4, 1, 6, 0, 0)
+    stamp = run_threshold_report_job(spark, readings_path, str(lookup_path), str(tmp_path / "report"),
+                                     str(tmp_path / "archive"), run_at)
+    assert stamp == "2024-04-01_06-00-00"
+    written = scan_report_csv(spark, str(tmp_path / "report")).select(
+        "segment", "start_time", F.col("duration_min").cast("double"))
+    from tests.fixtures import EDGE_REPORT
+    assert [tuple(r) for r in written.collect()] == EDGE_REPORT
+    archived = scan_report_archive(spark, str(tmp_path / "archive")).where(F.col("run_stamp") == stamp)
+    assert archived.count() == len(EDGE_REPORT)
+
+
+def test_row_to_json_keeps_nulls(spark):
+    from roadpulse.functions import row_to_json
+
+    df = _report(spark, [("Segmen 5", None, None)])
+    text = df.select(row_to_json("segment", "start_time", "duration_min")).first()[0]
+    assert json.loads(text) == {"segment": "Segmen 5", "start_time": None, "duration_min": None}
+    assert text.index("segment") < text.index("start_time") < text.index("duration_min")
