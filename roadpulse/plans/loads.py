@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadpulse.functions import day_of
+from roadpulse.operators.lookup import bounded_side
 from roadpulse.plans import sql_parts as q
 from roadpulse.plans.profiles import curated_readings
 from roadpulse.schemas import READINGS
@@ -109,7 +110,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, root: str) -> int:
     merged_through, batches = read_state(spark, root)
     parts = [incoming]
     if merged_through is not None:
-        existing = spark.read.parquet(table).join(F.broadcast(days), "day", "left_semi")
+        existing = spark.read.parquet(table).join(bounded_side(days), "day", "left_semi")
         parts.append(existing.select(*incoming.columns))
     union = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     order = F.struct("loaded_at", "reading_id")

@@ -48,16 +48,17 @@ def reading_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     null_week = F.lit(False)
     for c in WEEK_SPEED_COLUMNS:
         null_week = null_week | F.col(c).isNull()
-    per_reading = raw.groupBy("reading_id").agg(
-        F.count("*").alias("copies"),
-        F.first(F.struct(
-            trim_key("segment").alias("segment"),
-            parse_observed_time("observed_text").isNull().alias("bad_time"),
-            F.col("speed_pct").isNull().alias("null_pct"),
-            null_week.alias("null_baseline"),
-            (F.col("segment") != trim_key("segment")).alias("padded"),
-        )).alias("r"),
-    ).select("copies", "r.*")
+    # Copies of a reading have equal flags, so grouping by the id and its
+    # flags folds them in a hash aggregate while counting the copies.
+    flags = raw.select(
+        "reading_id",
+        trim_key("segment").alias("segment"),
+        parse_observed_time("observed_text").isNull().alias("bad_time"),
+        F.col("speed_pct").isNull().alias("null_pct"),
+        null_week.alias("null_baseline"),
+        (F.col("segment") != trim_key("segment")).alias("padded"),
+    )
+    per_reading = flags.groupBy(*flags.columns).agg(F.count("*").alias("copies"))
     agg = per_reading.groupBy("segment").agg(
         F.sum("copies").alias("rows"),
         F.count("*").alias("distinct_readings"),

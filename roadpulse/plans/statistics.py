@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.functions import day_of, parse_observed_time
+from roadpulse.operators.lookup import bounded_side
 from roadpulse.operators.readings import distinct_readings, keyed, timed_segment_readings
 from roadpulse.operators.sequence import running_sum
 from roadpulse.plans import sql_parts as q
@@ -102,7 +103,7 @@ def approx_daily_segment_counts(spark: SparkSession, tables_dir: str, exact_belo
     shared_dir(spark)
     approx = approx.checkpoint(eager=True)
     small = approx.where((F.col("segments") < exact_below) | (F.col("readings") < exact_below)).select("day")
-    exact = rows.join(F.broadcast(small), "day", "left_semi").groupBy("day").agg(
+    exact = rows.join(bounded_side(small), "day", "left_semi").groupBy("day").agg(
         F.count_distinct("segment").alias("x_segments"), F.count_distinct("reading_id").alias("x_readings"))
     out = approx.join(exact, "day", "left")
     return out.select(

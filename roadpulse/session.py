@@ -38,6 +38,32 @@ def job_dir(spark: SparkSession, name: str, fresh: bool = False) -> str:
     return f"{base}/{uuid.uuid4().hex}" if fresh else base
 
 
+SCALE_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.parquet.filterPushdown": "true",
+}
+"""Session settings for large inputs.
+
+Adaptive execution coalesces the many initial shuffle partitions into
+~256 MB ones after each stage, splits skewed join partitions, and turns a
+join into a broadcast once the real size of a side is known; 256 MB scan
+splits keep each task's input well inside executor memory.
+"""
+
+
+def apply_settings(spark: SparkSession, settings: dict[str, str] | None = None) -> None:
+    """Apply ``settings`` (default :data:`SCALE_SETTINGS`) to a running session."""
+    for key, value in (settings or SCALE_SETTINGS).items():
+        spark.conf.set(key, value)
+
+
 def use_utc(spark: SparkSession) -> None:
     """Pin the session zone, so spans never shift across daylight-saving changes."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
