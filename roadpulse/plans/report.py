@@ -166,6 +166,23 @@ def enriched_history(spark: SparkSession, tables_dir: str, threshold: float = DE
     return df.select("reading_id", "segment", "speed", "observed_text", *WEEK_TIME_COLUMNS, "speed_pct", "baseline_speed", "road")
 
 
+def road_threshold_timeline(spark: SparkSession, tables_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Per road and day: how many of its segments reported, and how many of them reached the threshold.
+
+    Readings are reduced to one row per (segment, day) first, carrying
+    whether any reading that day qualified; only those rows meet the lookup.
+    """
+    lookup = load_lookup(spark, tables_dir)
+    df = keyed(load_readings(spark, tables_dir).where(F.col("observed_text").isNotNull()), ["observed_text", "speed_pct"])
+    df = with_observed_at(only_known(df, lookup)).where(F.col("observed_at").isNotNull())
+    per_segment = df.groupBy("segment", day_of("observed_at").alias("day")).agg(
+        F.max(F.coalesce(above("speed_pct", threshold), F.lit(False))).alias("reached"))
+    per_road = per_segment.join(segment_roads_pairs(lookup), "segment").groupBy("road", "day").agg(
+        F.count("*").alias("segments"), F.count_if("reached").alias("segments_above"))
+    return per_road.select("road", "day", "segments", "segments_above",
+                           (F.col("segments_above") / F.col("segments")).alias("share_above"))
+
+
 # --- DuckDB statements restating the results -------------------------------------------
 
 _QUAL = (
@@ -248,3 +265,16 @@ SELECT x.reading_id, x.segment, x.speed, x.observed_text, {', '.join('x.' + c fo
        x.speed_pct, {q.baseline()} AS baseline_speed, l.road
 FROM ({_QUAL}) x JOIN segment_roads l ON l.segment = x.segment
 """
+
+ROAD_THRESHOLD_TIMELINE_SQL = f"""
+WITH d AS (
+  SELECT {q.key()} AS segment, CAST({q.observed_at()} AS DATE) AS day, bool_or(coalesce(speed_pct >= 50, false)) AS reached
+  FROM speed_readings
+  WHERE {q.observed_at()} IS NOT NULL AND {q.key()} IN (SELECT segment FROM segment_roads WHERE segment IS NOT NULL)
+  GROUP BY 1, 2
+)
+SELECT l.road, d.day, count(*) AS segments, count(*) FILTER (WHERE d.reached) AS segments_above,
+       count(*) FILTER (WHERE d.reached) / count(*) AS share_above
+FROM d JOIN (SELECT DISTINCT segment, road FROM segment_roads WHERE segment IS NOT NULL) l USING (segment)
+GROUP BY 1, 2
+"""

@@ -19,6 +19,7 @@ CASES = [
     (report.observations_projection, report.OBSERVATIONS_PROJECTION_SQL),
     (report.qualifying_observations, report.QUALIFYING_OBSERVATIONS_SQL),
     (report.enriched_history, report.ENRICHED_HISTORY_SQL),
+    (report.road_threshold_timeline, report.ROAD_THRESHOLD_TIMELINE_SQL),
 ]
 
 
