@@ -18,6 +18,7 @@ from roadpulse.functions.times import (
     format_hour_minute,
     format_run_stamp,
     format_time_of_day,
+    hour_start,
     minutes_between,
     parse_counted_time,
     parse_observed_time,
@@ -32,6 +33,7 @@ __all__ = [
     "format_hour_minute",
     "format_run_stamp",
     "format_time_of_day",
+    "hour_start",
     "minutes_between",
     "parse_counted_time",
     "parse_decimal_text",

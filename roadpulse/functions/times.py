@@ -71,3 +71,9 @@ def day_of(col: Column | str) -> Column:
 def epoch_seconds(col: Column | str) -> Column:
     """Whole seconds of a wall-clock time since 1970-01-01 00:00, zone-free."""
     return F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), _c(col))
+
+
+def hour_start(col: Column | str) -> Column:
+    """The wall-clock time truncated to its hour, kept zone-free."""
+    c = _c(col)
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roadpulse.functions import parse_counted_time, parse_grouped_count, trim_key
+from roadpulse.functions import hour_start, parse_counted_time, parse_grouped_count, trim_key
 from roadpulse.operators.lookup import segment_roads_pairs
 from roadpulse.operators.readings import timed_segment_readings
 from roadpulse.plans import sql_parts as q
@@ -34,14 +34,14 @@ def distinct_lines(volumes: DataFrame) -> DataFrame:
 def hourly_vehicles(volumes: DataFrame) -> DataFrame:
     """Vehicles per trimmed segment and hour over all classes (lines with a readable interval)."""
     typed = typed_volumes(distinct_lines(volumes)).where(F.col("counted_at").isNotNull())
-    return typed.groupBy("segment", F.date_trunc("hour", "counted_at").alias("hour_start")).agg(
+    return typed.groupBy("segment", hour_start("counted_at").alias("hour_start")).agg(
         F.sum("vehicles").alias("vehicles"))
 
 
 def hourly_speed(readings: DataFrame) -> DataFrame:
     """Distinct readings per trimmed segment and hour, with their mean speed."""
     df = timed_segment_readings(readings, ["speed"])
-    return df.groupBy("segment", F.date_trunc("hour", "observed_at").alias("hour_start")).agg(
+    return df.groupBy("segment", hour_start("observed_at").alias("hour_start")).agg(
         F.count("*").alias("readings"), F.avg("speed").alias("mean_speed"))
 
 
@@ -54,7 +54,7 @@ def volume_hourly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vehicles per segment, hour and class, with line and unreadable-count tallies."""
     typed = typed_volumes(distinct_lines(load_volumes(spark, tables_dir)))
     typed = typed.where(F.col("counted_at").isNotNull() & F.col("vehicle_class").isNotNull())
-    return typed.groupBy("segment", F.date_trunc("hour", "counted_at").alias("hour_start"), "vehicle_class").agg(
+    return typed.groupBy("segment", hour_start("counted_at").alias("hour_start"), "vehicle_class").agg(
         F.coalesce(F.sum("vehicles"), F.lit(0)).cast("bigint").alias("vehicles"),
         F.count("*").alias("lines"),
         F.count_if(F.col("vehicles").isNull()).alias("unreadable"),
