@@ -4,23 +4,37 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 BROADCAST_MAX_ROWS = 2_000_000
-"""Largest lookup (in rows) that is copied to every executor instead of shuffled.
+"""Most rows a side may have to be copied to every executor instead of shuffled."""
 
-A lookup row is a segment number, name and road, well under 100 bytes, so
-the bound keeps a broadcast below a few hundred MB.
-"""
+BROADCAST_MAX_BYTES = 128 * 1024 * 1024
+"""Most bytes (of its values) a side may have to be broadcast."""
 
 
-def bounded_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def _value_bytes(df: DataFrame):
+    sizes = [
+        F.coalesce(F.octet_length(F.col(f"`{f.name}`")), F.lit(0)) if isinstance(f.dataType, T.StringType) else F.lit(8)
+        for f in df.schema.fields
+    ]
+    total = sizes[0]
+    for s in sizes[1:]:
+        total = total + s
+    return total
+
+
+def bounded_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """Mark ``df`` for broadcast when it is proven small, else leave it to a shuffle join.
 
-    The row count is measured on the (small, already projected) side, not
-    assumed.  Above the bound the join falls back to a sort-merge join, where
-    adaptive execution splits skewed partitions of the large side.
+    Rows and value bytes are measured on the (already projected) side, over
+    at most ``max_rows + 1`` rows, so the check itself stays cheap whatever
+    the side's size.  Above either bound the join falls back to a shuffle
+    join, where adaptive execution splits skewed partitions of the large
+    side and may still broadcast once real sizes are known.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    rows, size = df.limit(max_rows + 1).agg(F.count(F.lit(1)), F.sum(_value_bytes(df))).first()
+    if rows <= max_rows and (size or 0) <= max_bytes:
         return F.broadcast(df)
     return df
 

@@ -69,3 +69,22 @@ def test_grouped_counts(spark):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(parse_grouped_count("t")).collect()]
     assert got == [1204, 1204, 37, None, None, None, 12345678, None, None]
+
+
+def test_broadcast_only_below_bounds(spark):
+    from roadpulse.operators.lookup import bounded_side
+
+    small = spark.createDataFrame([("Segmen 1", "Ruas A")], "segment string, road string")
+    assert "BroadcastHint" in _hint_plan(bounded_side(small)) or "broadcast" in _hint_plan(bounded_side(small)).lower()
+    assert "broadcast" not in _hint_plan(bounded_side(small, max_rows=0)).lower()
+    assert "broadcast" not in _hint_plan(bounded_side(small, max_bytes=4)).lower()
+
+
+def _hint_plan(df):
+    import contextlib
+    import io
+
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(extended=True)
+    return out.getvalue().split("== Optimized Logical Plan ==")[0]
