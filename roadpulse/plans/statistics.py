@@ -135,31 +135,35 @@ def robust_hourly_baseline(spark: SparkSession, tables_dir: str, sigmas: float =
     Each group starts with all its speeds; each round drops every kept speed
     further than ``sigmas`` deviations from the kept mean, until a round
     drops nothing.  Speeds are folded to (group, speed, count) first, so a
-    round works on distinct values, not readings; each round's survivors are
-    checkpointed, and groups leave the loop as soon as they settle.
+    round works on distinct values, not readings.  Each round writes two
+    checkpoints: the small per-group table (statistics and drops) and the
+    values still in play; groups leave the loop as soon as they settle.
     """
     shared_dir(spark)
     df = timed_segment_readings(load_readings(spark, tables_dir).where(F.col("speed").isNotNull()), ["speed"])
     keys = ["segment", "hour"]
     active = df.groupBy("segment", F.hour("observed_at").alias("hour"), "speed").agg(F.count("*").alias("c"))
     active = active.checkpoint(eager=True)
-    done = None
+    settled = []
     for rnd in range(1, max_rounds + 1):
         mean = active.groupBy(*keys).agg(
             F.sum("c").alias("n"), (F.sum(F.col("c") * F.col("speed")) / F.sum("c")).alias("m"))
-        var = active.join(mean, keys).groupBy(*keys, "n", "m").agg(
-            (F.sum(F.col("c") * (F.col("speed") - F.col("m")) ** 2) / F.first("n")).alias("v"))
-        stats = var.select(*keys, "n", "m", F.sqrt("v").alias("s"))
-        marked = active.join(stats, keys).withColumn("_out", F.abs(F.col("speed") - F.col("m")) > F.lit(sigmas) * F.col("s"))
-        drops = marked.groupBy(*keys).agg(F.count_if("_out").alias("_d"))
-        marked = marked.join(drops, keys).checkpoint(eager=True)
-        settled = marked.where(F.col("_d") == 0).select(
+        stats = active.join(mean, keys).groupBy(*keys, "n", "m").agg(
+            F.sqrt(F.sum(F.col("c") * (F.col("speed") - F.col("m")) ** 2) / F.first("n")).alias("s"))
+        out = F.abs(F.col("speed") - F.col("m")) > F.lit(sigmas) * F.col("s")
+        marked = active.join(stats, keys).withColumn("_out", out)
+        groups = marked.groupBy(*keys, "n", "m", "s").agg(F.count_if("_out").alias("_d")).checkpoint(eager=True)
+        settled.append(groups.where(F.col("_d") == 0).select(
             *keys, F.col("n").alias("kept"), F.col("m").alias("mean_speed"), F.col("s").alias("sd_speed"),
-            F.lit(rnd).alias("rounds")).distinct()
-        done = settled if done is None else done.unionByName(settled)
-        active = marked.where((F.col("_d") > 0) & ~F.col("_out")).select(*keys, "speed", "c").checkpoint(eager=True)
-        if active.isEmpty():
+            F.lit(rnd).alias("rounds")))
+        moving = groups.where(F.col("_d") > 0).select(*keys)
+        if moving.isEmpty():
             break
+        active = marked.join(moving, keys, "left_semi").where(~F.col("_out")).select(*keys, "speed", "c")
+        active = active.checkpoint(eager=True)
+    done = settled[0]
+    for part in settled[1:]:
+        done = done.unionByName(part)
     return done.select("segment", "hour", F.col("kept").cast("bigint"), "mean_speed", "sd_speed", F.col("rounds").cast("int"))
 
 
