@@ -10,6 +10,11 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
+def data_folders() -> list[str]:
+    """Table folders the comparisons run on: sf0.01, plus the small dirty copy when it is present."""
+    return [f for f in ("sf0.01", "odd") if os.path.isdir(os.path.join(data_root(), f))]
+
+
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="roadpulse-test-")

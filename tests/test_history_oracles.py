@@ -6,7 +6,7 @@ import pytest
 
 from roadpulse.plans import history
 from tests.compare import assert_same
-from tests.conftest import data_root
+from tests.conftest import data_folders, data_root
 
 CASES = [
     (history.saved_report_history, history.SAVED_REPORT_HISTORY_SQL),
@@ -16,14 +16,14 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", data_folders())
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, job, sql, folder):
     tables = os.path.join(data_root(), folder)
     assert_same(job(spark, tables), tables, sql)
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", data_folders())
 def test_snapshot_load_keeps_every_row(spark, folder):
     from roadpulse.plans import loads
 

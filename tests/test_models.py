@@ -3,7 +3,7 @@
 import os
 
 from roadpulse.plans import models
-from tests.conftest import data_root
+from tests.conftest import data_folders, data_root
 
 
 def test_speed_forecast_beats_or_matches_baseline(spark):
@@ -20,7 +20,7 @@ def test_threshold_classifier_auc(spark):
 
 
 def test_profile_clusters_cover_every_timed_segment(spark):
-    tables = os.path.join(data_root(), "odd")
+    tables = os.path.join(data_root(), data_folders()[-1])
     out = models.segment_profile_clusters(spark, tables, k=3)
     rows = out.collect()
     assert len({r.segment for r in rows}) == len(rows)

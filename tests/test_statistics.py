@@ -9,9 +9,9 @@ import pytest
 
 from roadpulse.plans import statistics
 from tests.compare import assert_same, duck
-from tests.conftest import data_root
+from tests.conftest import data_folders, data_root
 
-FOLDERS = ["sf0.01", "odd"]
+FOLDERS = data_folders()
 
 
 def _distinct_readings(tables):
