@@ -28,9 +28,12 @@ def exact_percentiles(values: DataFrame, key: str, value: str, probs=PERCENTILES
     row of target ranks per key and interpolated.
     """
     counts = values.groupBy(key, value).agg(F.count("*").alias("_c"))
-    counts = counts.withColumn("_bucket", F.floor(F.col(value) / F.lit(bucket_width)).cast("long"))
+    bucket = F.floor(F.col(value) / F.lit(bucket_width)).cast("long")
+    counts = counts.withColumn("_bucket", F.coalesce(bucket, F.lit(0).cast("long")))
     cum = running_sum(counts, [key], [F.col(value)], "_c", name="_cum")
-    totals = counts.groupBy(key).agg(F.sum("_c").alias("_n"))
+    # Totals come from the same cumulative table, so the counted values are
+    # computed once and shared by both sides of the join below.
+    totals = cum.groupBy(key).agg(F.max("_cum").alias("_n"))
     targets = totals
     for i, p in enumerate(probs):
         pos = F.lit(1.0) + F.lit(p) * (F.col("_n") - 1)
