@@ -13,3 +13,12 @@ def sql_over_view(df: DataFrame, name: str, statement: str) -> DataFrame:
     """
     df.createOrReplaceTempView(name)
     return df.sparkSession.sql(statement)
+
+
+def preview_rows(df: DataFrame, n: int = 20, order: tuple = ()) -> DataFrame:
+    """The first ``n`` rows of ``df`` in ``order``.
+
+    With an order the sort and limit plan as one top-k step: each task keeps
+    only its best ``n`` rows before they meet, so no task sorts everything.
+    """
+    return (df.orderBy(*order) if order else df).limit(n)

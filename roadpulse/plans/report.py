@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from roadpulse.functions import day_of, format_hour_minute, format_time_of_day, minutes_between
 from roadpulse.operators.lookup import only_known, segment_roads_pairs, with_road
 from roadpulse.operators.readings import keyed, with_baseline, with_observed_at
-from roadpulse.operators.views import sql_over_view
+from roadpulse.operators.views import preview_rows, sql_over_view
 from roadpulse.operators.threshold import (
     DEFAULT_THRESHOLD,
     above,
@@ -42,7 +42,7 @@ def shortest_durations_preview(spark: SparkSession, tables_dir: str, n: int = 20
     The sort and limit plan as one top-k step, so only ``n`` rows per task
     travel to the final merge.
     """
-    return threshold_duration_report(spark, tables_dir).limit(n)
+    return preview_rows(threshold_duration_report(spark, tables_dir), n)
 
 
 def threshold_report_with_timestamp(spark: SparkSession, tables_dir: str) -> DataFrame:
