@@ -269,6 +269,29 @@ def redelivery_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def segment_speed_profile_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per segment and hour of day: mean speed in the first and in the last calendar month observed, and the change.
+
+    The two months are found by one small aggregate (two dates reach the
+    driver) and then used as literal filters; each segment and hour is
+    averaged in one pass over the readings of those months.
+    """
+    df = timed_segment_readings(load_readings(spark, tables_dir).where(F.col("speed").isNotNull()), ["speed"])
+    df = df.withColumn("month", F.trunc(day_of("observed_at"), "month"))
+    first, last = df.agg(F.min("month"), F.max("month")).first()
+    if first is None:
+        return df.select("segment", F.lit(0).alias("hour"), F.lit(0.0).alias("first_month_mean"),
+                         F.lit(0.0).alias("last_month_mean"), F.lit(0.0).alias("drift")).where(F.lit(False))
+    picked = df.where(F.col("month").isin(first, last))
+    agg = picked.groupBy("segment", F.hour("observed_at").alias("hour")).agg(
+        F.avg(F.when(F.col("month") == F.lit(first), F.col("speed"))).alias("first_month_mean"),
+        F.avg(F.when(F.col("month") == F.lit(last), F.col("speed"))).alias("last_month_mean"),
+    )
+    return agg.where(F.col("first_month_mean").isNotNull() & F.col("last_month_mean").isNotNull()).select(
+        "segment", "hour", "first_month_mean", "last_month_mean",
+        (F.col("last_month_mean") - F.col("first_month_mean")).alias("drift"))
+
+
 def curated_readings(readings: DataFrame) -> DataFrame:
     """One current row per (segment, observed_at): the latest load wins, ties by highest id."""
     df = keyed(readings.where(F.col("segment").isNotNull() & F.col("observed_text").isNotNull()),
@@ -413,3 +436,16 @@ SELECT segment, observed_at, deliveries, f.reading_id AS first_reading_id, l.rea
        NOT (f.speed IS NOT DISTINCT FROM l.speed AND f.speed_pct IS NOT DISTINCT FROM l.speed_pct) AS changed
 FROM g WHERE deliveries >= 2
 """
+
+SEGMENT_SPEED_PROFILE_DRIFT_SQL = f"""
+WITH t AS (SELECT segment, observed_at, speed, date_trunc('month', observed_at) AS month FROM {_TIMED} WHERE speed IS NOT NULL),
+b AS (SELECT min(month) AS lo, max(month) AS hi FROM t),
+a AS (
+  SELECT segment, CAST(hour(observed_at) AS INTEGER) AS hour,
+         avg(speed) FILTER (WHERE month = (SELECT lo FROM b)) AS first_month_mean,
+         avg(speed) FILTER (WHERE month = (SELECT hi FROM b)) AS last_month_mean
+  FROM t GROUP BY 1, 2
+)
+SELECT segment, hour, first_month_mean, last_month_mean, last_month_mean - first_month_mean AS drift
+FROM a WHERE first_month_mean IS NOT NULL AND last_month_mean IS NOT NULL
+"""

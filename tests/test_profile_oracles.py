@@ -24,6 +24,7 @@ CASES = [
     (profiles.segment_daily_coverage, profiles.SEGMENT_DAILY_COVERAGE_SQL),
     (profiles.load_latency_profile, profiles.LOAD_LATENCY_PROFILE_SQL),
     (profiles.redelivery_corrections, profiles.REDELIVERY_CORRECTIONS_SQL),
+    (profiles.segment_speed_profile_drift, profiles.SEGMENT_SPEED_PROFILE_DRIFT_SQL),
     (quality.unknown_segments, quality.UNKNOWN_SEGMENTS_SQL),
     (quality.lookup_conflicts, quality.LOOKUP_CONFLICTS_SQL),
     (quality.reading_quality_report, quality.READING_QUALITY_REPORT_SQL),
