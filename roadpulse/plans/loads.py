@@ -16,6 +16,9 @@ from roadpulse.session import job_dir, shared_dir
 from roadpulse.sources.jdbc import scan_jdbc
 from roadpulse.sources.tables import readings as load_readings
 
+MAX_LISTED_DAYS = 10_000
+"""Most touched days a merge lists as literal partition filters; beyond it a semi join selects them."""
+
 STATE = T.StructType([
     T.StructField("merged_through", T.TimestampNTZType()),
     T.StructField("batches", T.LongType()),
@@ -110,7 +113,14 @@ def merge_batch(spark: SparkSession, batch: DataFrame, root: str) -> int:
     merged_through, batches = read_state(spark, root)
     parts = [incoming]
     if merged_through is not None:
-        existing = spark.read.parquet(table).join(bounded_side(days), "day", "left_semi")
+        existing = spark.read.parquet(table)
+        # A batch touches a bounded set of calendar days: as literals they
+        # prune the curated table to those day folders at planning time.
+        listed = [r[0] for r in days.limit(MAX_LISTED_DAYS + 1).collect()]
+        if len(listed) <= MAX_LISTED_DAYS:
+            existing = existing.where(F.col("day").isin(listed))
+        else:
+            existing = existing.join(bounded_side(days), "day", "left_semi")
         parts.append(existing.select(*incoming.columns))
     union = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     order = F.struct("loaded_at", "reading_id")
