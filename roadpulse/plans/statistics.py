@@ -90,10 +90,12 @@ def approx_daily_segment_counts(spark: SparkSession, tables_dir: str, exact_belo
                                 rsd: float = 0.01) -> DataFrame:
     """Per day: estimated distinct segments and readings, exact for small days.
 
-    A HyperLogLog sketch per day gives both estimates in one pass.  Days
-    whose estimate is under ``exact_below`` are counted again exactly; only
-    their rows take part in that second, shuffling pass.  The per-day table
-    is checkpointed so the first pass runs once.
+    A HyperLogLog sketch per day gives both estimates in one pass.  Where
+    an estimate is under ``exact_below`` that count is taken again exactly,
+    for that day and that count only: distinct segments through a
+    (day, segment) aggregate, distinct readings through the rows of the
+    small days alone.  The per-day table is checkpointed so the first pass
+    runs once.
     """
     keyed_rows = keyed(load_readings(spark, tables_dir).where(F.col("segment").isNotNull()),
                        ["reading_id", "observed_text"])
@@ -105,10 +107,13 @@ def approx_daily_segment_counts(spark: SparkSession, tables_dir: str, exact_belo
     )
     shared_dir(spark)
     approx = approx.checkpoint(eager=True)
-    small = approx.where((F.col("segments") < exact_below) | (F.col("readings") < exact_below)).select("day")
-    exact = rows.join(bounded_side(small), "day", "left_semi").groupBy("day").agg(
-        F.count_distinct("segment").alias("x_segments"), F.count_distinct("reading_id").alias("x_readings"))
-    out = approx.join(exact, "day", "left")
+    few_segments = approx.where(F.col("segments") < exact_below).select("day")
+    few_readings = approx.where(F.col("readings") < exact_below).select("day")
+    exact_segments = rows.select("day", "segment").join(bounded_side(few_segments), "day", "left_semi").groupBy(
+        "day").agg(F.count_distinct("segment").alias("x_segments"))
+    exact_readings = rows.select("day", "reading_id").join(bounded_side(few_readings), "day", "left_semi").groupBy(
+        "day").agg(F.count_distinct("reading_id").alias("x_readings"))
+    out = approx.join(exact_segments, "day", "left").join(exact_readings, "day", "left")
     return out.select(
         "day",
         F.coalesce(F.col("x_segments"), F.col("segments")).alias("segments"),
