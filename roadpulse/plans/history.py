@@ -11,9 +11,9 @@ from pyspark.sql import types as T
 from roadpulse.functions import parse_decimal_text, parse_run_stamp
 from roadpulse.operators.threshold import threshold_report
 from roadpulse.plans import sql_parts as q
-from roadpulse.schemas import READINGS, REPORT_HEADER
+from roadpulse.schemas import READINGS
 from roadpulse.session import job_dir
-from roadpulse.sinks.files import sink_csv, sink_json_lines, sink_run_archive
+from roadpulse.sinks.files import publish_report, sink_json_lines
 from roadpulse.sources.delimited import scan_segment_lookup
 from roadpulse.sources.reports import scan_report_archive
 from roadpulse.sources.tables import readings as load_readings
@@ -94,8 +94,7 @@ def publish_threshold_report(
     """
     report = threshold_report(readings, lookup).cache()
     try:
-        sink_csv(report, report_path, header=REPORT_HEADER, single_file=True, order_by=("duration_min", "segment"))
-        return sink_run_archive(report, archive_root, run_at)
+        return publish_report(report, report_path, archive_root, run_at)
     finally:
         report.unpersist()
 
@@ -120,8 +119,7 @@ def run_threshold_report_job(
     lookup = scan_segment_lookup(spark, lookup_path)
     report = threshold_report(readings, lookup, threshold).cache()
     try:
-        sink_csv(report, report_path, header=REPORT_HEADER, single_file=True, order_by=("duration_min", "segment"))
-        return sink_run_archive(report, archive_root, run_at)
+        return publish_report(report, report_path, archive_root, run_at)
     finally:
         report.unpersist()
 

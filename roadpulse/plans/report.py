@@ -7,6 +7,8 @@ minutes lie between its earliest and latest such reading?
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,9 +19,7 @@ from roadpulse.operators.views import preview_rows, sql_over_view
 from roadpulse.operators.threshold import (
     DEFAULT_THRESHOLD,
     above,
-    order_report,
     qualifying_readings,
-    report_columns,
     spans,
     threshold_report,
     threshold_report_timestamps,
@@ -27,13 +27,33 @@ from roadpulse.operators.threshold import (
 )
 from roadpulse.plans import sql_parts as q
 from roadpulse.schemas import SOURCE_COLUMNS, WEEK_TIME_COLUMNS
+from roadpulse.session import job_dir
+from roadpulse.sinks.files import publish_report
 from roadpulse.sources.tables import readings as load_readings
 from roadpulse.sources.tables import segment_roads as load_lookup
 
 
-def threshold_duration_report(spark: SparkSession, tables_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """Per known segment: ``segment``, ``start_time`` ('HH:mm'), ``duration_min``; shortest first."""
-    return threshold_report(load_readings(spark, tables_dir), load_lookup(spark, tables_dir), threshold)
+DEFAULT_RUN_AT = dt.datetime(2024, 4, 1, 6, 0, 0)
+"""Run time used to stamp the archived copy when the caller gives none."""
+
+
+def threshold_duration_report(
+    spark: SparkSession,
+    tables_dir: str,
+    threshold: float = DEFAULT_THRESHOLD,
+    run_at: dt.datetime = DEFAULT_RUN_AT,
+) -> DataFrame:
+    """Per known segment: ``segment``, ``start_time`` ('HH:mm'), ``duration_min``; shortest first.
+
+    Like the scheduled job, it publishes the report: one ordered CSV with a
+    header replaces the previous one, and a copy is kept under the run's
+    stamp in the run archive (both below the shared folder).  The returned
+    report is the cached result itself, so it does not depend on the files.
+    """
+    report = threshold_report(load_readings(spark, tables_dir), load_lookup(spark, tables_dir), threshold).cache()
+    base = job_dir(spark, "threshold_report")
+    publish_report(report, f"{base}/latest", f"{base}/runs", run_at)
+    return report
 
 
 def shortest_durations_preview(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
@@ -42,7 +62,7 @@ def shortest_durations_preview(spark: SparkSession, tables_dir: str, n: int = 20
     The sort and limit plan as one top-k step, so only ``n`` rows per task
     travel to the final merge.
     """
-    return preview_rows(threshold_duration_report(spark, tables_dir), n)
+    return preview_rows(threshold_report(load_readings(spark, tables_dir), load_lookup(spark, tables_dir)), n)
 
 
 def threshold_report_with_timestamp(spark: SparkSession, tables_dir: str) -> DataFrame:

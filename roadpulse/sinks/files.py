@@ -73,3 +73,13 @@ def sink_run_archive(report: DataFrame, root: str, run_at: dt.datetime) -> str:
     sink_csv(report.select("segment", "start_time", "duration_min"), f"{root}/run_stamp={stamp}",
              header=REPORT_HEADER, single_file=True, order_by=("duration_min", "segment"))
     return stamp
+
+
+def publish_report(report: DataFrame, report_path: str, archive_root: str, run_at: dt.datetime) -> str:
+    """Write a duration report as one ordered CSV at ``report_path`` and keep a copy under the run's stamp.
+
+    The report (one row per segment) should be cached by the caller, so both
+    sinks share one computation.  Returns the run stamp.
+    """
+    sink_csv(report, report_path, header=REPORT_HEADER, single_file=True, order_by=("duration_min", "segment"))
+    return sink_run_archive(report, archive_root, run_at)
