@@ -33,3 +33,11 @@ def test_ordered_scans_partition_by_bucket(spark):
     assert windows
     for line in windows:
         assert "_bucket" in line
+
+
+def test_sweep_reads_readings_once(spark):
+    df = report.threshold_sweep(spark, os.path.join(data_root(), "sf0.01"))
+    plan = _plan(df)
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "speed_pct" in line]
+    assert len(scans) == 1
+    assert "GreaterThanOrEqual(speed_pct,50.0)" in scans[0]
