@@ -80,6 +80,13 @@ def prefix_sums(data: np.ndarray, folded: np.ndarray = ANY_BYTE) -> np.ndarray:
     return sums
 
 
+def prefix_sums_of(values: np.ndarray) -> np.ndarray:
+    """The same for a run of hashes, such as the words of texts, in place of bytes."""
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * _powers[0][: len(values)], out=sums[1:])
+    return sums
+
+
 def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of the bytes of each span; equal bytes give equal hashes wherever they stand."""
     return mixed((sums[ends] - sums[starts]) * _powers[1][starts])
