@@ -10,19 +10,17 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+    """The cluster-wide folder named by ``spark.checkpoint.dir``, else one below the warehouse.
 
     Jobs that must cut lineage or keep output between runs write below it, so
-    every executor sees the same files.  The setting must be present; callers
-    such as tests set it when they create the session.
+    every executor sees the same files.
     """
     path = (
         spark.conf.get(CHECKPOINT_KEY, None)
         or spark.sparkContext.getConf().get(CHECKPOINT_KEY, None)
         or spark.sparkContext.getCheckpointDir()
+        or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_shared"
     )
-    if not path:
-        raise RuntimeError(f"{CHECKPOINT_KEY} is not set; point it at a folder every executor can reach")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
