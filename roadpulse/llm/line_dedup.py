@@ -14,31 +14,34 @@ from roadpulse.llm import text as tx
 from roadpulse.session import materialize
 from roadpulse.sources import read_table
 
-CHARACTER_SHINGLES = sim.Shingles(size=5, words=False, threshold=0.8, rows=3, bands=8)
-"""A pair at the threshold is missed with probability 0.003, one at 0.9 with 3e-5."""
+CHARACTER_SHINGLES = sim.Shingles(size=8, words=False, threshold=0.8, rows=4, bands=10)
+"""A pair at the threshold is missed with probability 0.005, one at 0.9 with 3e-5.
+
+Shorter runs of characters are common to most lines of one language, which would make most lines candidates."""
 
 _PLACE = ["_doc", "_key", "_line"]
 
 
 def lines_of(documents: DataFrame) -> DataFrame:
     """The lines of each document that hold more than white space, with a hash of each in lower case."""
-    return (documents.select(F.col("doc_id").alias("_doc"), tx.text_key().alias("_key"),
-                             F.posexplode(F.split(F.coalesce("text", F.lit("")), "\n", -1)).alias("_line", "line"))
+    split = documents.select(F.col("doc_id").alias("_doc"), tx.text_key().alias("_key"), F.split(F.coalesce("text", F.lit("")), "\n", -1).alias("lines"))
+    return (split.select("_doc", "_key", F.posexplode("lines").alias("_line", "line"))
             .where(F.col("line").rlike("\\S")).withColumn("id", F.xxhash64(F.lower("line"))))
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
     """The places (document id and text, line number) of all lines but the first of each group of similar ones.
 
-    Lines are similar at a Jaccard similarity of 0.8 of their runs of five characters; the first line is that of
+    Lines are similar at a Jaccard similarity of 0.8 of their runs of eight characters; the first line is that of
     the smallest document id.  Rows that repeat an id and a text are one document.
     """
     lines = lines_of(documents)
-    items = materialize(lines.select("id", F.struct(*_PLACE).alias("place"), CHARACTER_SHINGLES.sketch("line")["buckets"].alias("buckets"))
+    placed = lines.select("id", F.struct(*_PLACE).alias("place"), "line")
+    items = materialize(sim.with_buckets(placed, "line", CHARACTER_SHINGLES)
                         .groupBy("id").agg(F.min("place").alias("place"), F.count("*").alias("copies"), F.first("buckets").alias("buckets")))
 
     def texts_of(ids: DataFrame) -> DataFrame:
-        wanted = ids.join(items.select("id", "place"), "id")
+        wanted = tx.sent_if_small(materialize(ids.join(items.select("id", "place"), "id")))
         return (lines.join(wanted, "id").where(F.struct(*_PLACE).eqNullSafe(F.col("place")))
                 .select("id", F.col("line").alias("text")).dropDuplicates(["id"]))
 
@@ -47,7 +50,7 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     label = F.coalesce("label", "id")
     firsts = found.groupBy(label.alias("label")).agg(F.min("place").alias("first"))
     kept = materialize(found.select("id", label.alias("label")).join(firsts, "label").select("id", "first"))
-    return lines.select("id", *_PLACE).join(kept, "id").where(~F.struct(*_PLACE).eqNullSafe(F.col("first"))).select(*_PLACE)
+    return lines.select("id", *_PLACE).join(tx.sent_if_small(kept), "id").where(~F.struct(*_PLACE).eqNullSafe(F.col("first"))).select(*_PLACE)
 
 
 def without_repeated_lines(documents: DataFrame) -> DataFrame:
@@ -56,7 +59,8 @@ def without_repeated_lines(documents: DataFrame) -> DataFrame:
     Lines of white space only are left as they are, and so are null and empty texts.  A text all of whose lines
     stand in earlier documents becomes empty.
     """
-    places = repeated_lines(documents).groupBy("_doc", "_key").agg(F.collect_set("_line").alias("_gone"))
+    repeated = materialize(repeated_lines(documents))
+    places = tx.sent_if_small(repeated.groupBy("_doc", "_key").agg(F.collect_set("_line").alias("_gone")), repeated)
     joined = documents.join(places, F.col("doc_id").eqNullSafe(F.col("_doc")) & (tx.text_key() == F.col("_key")), "left")
     lines = F.filter(F.split("text", "\n", -1), lambda line, i: ~F.array_contains("_gone", i))
     left = F.array_join(lines, "\n")

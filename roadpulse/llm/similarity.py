@@ -7,13 +7,14 @@ links and one edge towards its component, so that large groups of copies never b
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from roadpulse.llm import text as tx
 from roadpulse.session import materialize
@@ -96,6 +97,25 @@ class Shingles:
         return sketched(text)
 
 
+def with_buckets(frame: DataFrame, text: str, shingles: Shingles) -> DataFrame:
+    """``frame`` with the ``buckets`` of its column ``text`` in that column's place.
+
+    Whole batches pass through Python, so no copy of the rows waits beside them, as it does for a column function.
+    """
+    others = [c for c in frame.columns if c != text]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, data, offsets in tx.slices(batch.column(len(others)), 1 << 18):
+                grams, first, _ = shingles.sets(data, offsets)
+                buckets = shingles.buckets(shingles.signatures(grams, first)).view(np.int64)
+                lists = pa.ListArray.from_arrays(pa.array((np.arange(len(buckets) + 1) * shingles.bands).astype(np.int32)), pa.array(buckets.ravel()))
+                yield pa.RecordBatch.from_arrays([*(batch.column(i).slice(row, len(buckets)) for i in range(len(others))), lists], [*others, "buckets"])
+
+    schema = StructType([*(frame.schema[c] for c in others), StructField("buckets", ArrayType(LongType()))])
+    return frame.select(*others, text).mapInArrow(run, schema)
+
+
 def overlaps(grams: np.ndarray, first: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """How many shingles each two of the texts ``rows`` share, from products of 0/1 matrices of bounded width."""
     owner = np.repeat(np.arange(len(rows)), np.diff(first)[rows])
@@ -172,10 +192,13 @@ def find_links(items: DataFrame, texts_of: Callable[[DataFrame], DataFrame], shi
     frame with ``id``.  Returns ``id``, ``root`` (an id that the text is connected to) and ``links`` (copies of
     other texts that it is linked to); the sum of ``links`` over an id counts each linked row once.
     """
-    dealt = items.select("id", "copies", F.posexplode("buckets").alias("band", "bucket"))
+    meeting = Window.partitionBy("bucket").orderBy("id")
+    dealt = materialize(items.select("id", "copies", F.posexplode("buckets").alias("band", "bucket"))
+                        .withColumn("met", F.coalesce(F.lag("id").over(meeting), F.lead("id").over(meeting)))
+                        .where("met is not null").drop("met"))
     groups = (dealt.groupBy("bucket").agg(F.min("band").alias("band"), F.count("*").alias("n"), F.min("id").alias("first"),
                                           F.bit_xor(F.xxhash64("id")).alias("members"))
-              .where("n > 1").groupBy("n", "first", "members").agg(F.min(F.struct("band", "bucket")).alias("kept"))
+              .groupBy("n", "first", "members").agg(F.min(F.struct("band", "bucket")).alias("kept"))
               .select("kept.bucket", "n"))
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     members = (dealt.join(groups, "bucket")

@@ -122,3 +122,14 @@ def text_key(text: str = "text"):
 def texts_of(documents: DataFrame) -> DataFrame:
     """The columns that the operators read: ``doc_id`` and ``text``, null texts as empty ones."""
     return documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+
+
+BROADCAST_ROWS = 2_000_000
+
+
+def sent_if_small(frame: DataFrame, rows: DataFrame | None = None, most: int = BROADCAST_ROWS) -> DataFrame:
+    """``frame``, to be broadcast in a join if it (or ``rows``, from which it is gathered) has at most ``most`` rows.
+
+    The rows are narrow: keys and line numbers.  Larger frames are joined by a shuffle.
+    """
+    return F.broadcast(frame) if (rows if rows is not None else frame).limit(most + 1).count() <= most else frame
