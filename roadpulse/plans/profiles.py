@@ -7,7 +7,7 @@ readings of their own.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadpulse.functions import day_of, minutes_between, parse_observed_time
@@ -94,6 +94,17 @@ def hour_of_day_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wide.select("segment", *[F.col(str(h)).alias(f"h{h:02d}") for h in range(24)])
 
 
+def segment_peak_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per segment, its hours of day ranked from the lowest mean speed percentage upwards.
+
+    Means are compared after rounding to six decimals; of equal ones the earlier hour comes first.
+    """
+    df = timed_segment_readings(load_readings(spark, tables_dir).where(F.col("speed_pct").isNotNull()), ["speed_pct"])
+    means = df.groupBy("segment", F.hour("observed_at").alias("hour")).agg(F.avg("speed_pct").alias("mean_pct"))
+    slowest = Window.partitionBy("segment").orderBy(F.round("mean_pct", 6), "hour")
+    return means.select("segment", F.row_number().over(slowest).alias("rank"), "hour", "mean_pct")
+
+
 def segment_weekly_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per segment, mean current speed (week 0) and mean speed of each previous week 1 to 12.
 
@@ -333,6 +344,12 @@ SELECT segment, {', '.join(f'avg(speed_pct) FILTER (WHERE hour(observed_at) = {h
 FROM {_TIMED} GROUP BY segment
 """
 
+SEGMENT_PEAK_HOURS_SQL = f"""
+SELECT segment, CAST(row_number() OVER (PARTITION BY segment ORDER BY round(mean_pct, 6), hour) AS INTEGER) AS rank, hour, mean_pct
+FROM (SELECT {q.key()} AS segment, CAST(hour({q.observed_at()}) AS INTEGER) AS hour, avg(speed_pct) AS mean_pct
+      FROM {q.DEDUP} WHERE segment IS NOT NULL AND speed_pct IS NOT NULL AND {q.observed_at()} IS NOT NULL GROUP BY 1, 2)
+"""
+
 SEGMENT_WEEKLY_MEANS_SQL = f"""
 WITH d AS (SELECT {q.key()} AS segment, * EXCLUDE (segment) FROM {q.DEDUP} WHERE segment IS NOT NULL),
 u AS (

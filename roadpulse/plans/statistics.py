@@ -4,6 +4,8 @@ approximate daily counts, heavy segments, and an outlier-trimmed hourly speed.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -137,7 +139,7 @@ def approx_busy_segments(spark: SparkSession, tables_dir: str, share: float = 0.
         "segment", "rows", (F.col("rows") / F.lit(float(total))).alias("share"))
 
 
-def robust_hourly_baseline(spark: SparkSession, tables_dir: str, sigmas: float = 3.0, max_rounds: int = 100) -> DataFrame:
+def robust_hourly_baseline(spark: SparkSession, tables_dir: str, sigmas: float = 3.0) -> DataFrame:
     """Per segment and hour of day: mean and population deviation of speed after iteratively dropping outliers.
 
     Each group starts with all its speeds; each round drops every kept speed
@@ -145,7 +147,8 @@ def robust_hourly_baseline(spark: SparkSession, tables_dir: str, sigmas: float =
     drops nothing.  Speeds are folded to (group, speed, count) first, so a
     round works on distinct values, not readings.  Each round writes two
     checkpoints: the small per-group table (statistics and drops) and the
-    values still in play; groups leave the loop as soon as they settle.
+    values still in play; groups leave the loop as soon as they settle.  A
+    round that goes on drops at least one value, so the loop ends.
     """
     shared_dir(spark)
     df = timed_segment_readings(load_readings(spark, tables_dir).where(F.col("speed").isNotNull()), ["speed"])
@@ -153,7 +156,7 @@ def robust_hourly_baseline(spark: SparkSession, tables_dir: str, sigmas: float =
     active = df.groupBy("segment", F.hour("observed_at").alias("hour"), "speed").agg(F.count("*").alias("c"))
     active = active.checkpoint(eager=True)
     settled = []
-    for rnd in range(1, max_rounds + 1):
+    for rnd in count(1):
         mean = active.groupBy(*keys).agg(
             F.sum("c").alias("n"), (F.sum(F.col("c") * F.col("speed")) / F.sum("c")).alias("m"))
         stats = active.join(mean, keys).groupBy(*keys, "n", "m").agg(

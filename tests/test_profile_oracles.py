@@ -16,6 +16,7 @@ CASES = [
     (profiles.segment_weekly_means, profiles.SEGMENT_WEEKLY_MEANS_SQL),
     (profiles.weekly_history_unpivot, profiles.WEEKLY_HISTORY_UNPIVOT_SQL),
     (profiles.week_time_alignment_check, profiles.WEEK_TIME_ALIGNMENT_CHECK_SQL),
+    (profiles.segment_peak_hours, profiles.SEGMENT_PEAK_HOURS_SQL),
     (profiles.baseline_deviation, profiles.BASELINE_DEVIATION_SQL),
     (profiles.speed_anomalies, profiles.SPEED_ANOMALIES_SQL),
     (profiles.latest_reading_per_segment, profiles.LATEST_READING_PER_SEGMENT_SQL),
