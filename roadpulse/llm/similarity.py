@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
@@ -22,6 +24,10 @@ from roadpulse.session import materialize
 BLOCK = 1000
 """Texts of a bucket that are compared with as many others in one task."""
 _CHUNK = 4096
+_SLICE = 1 << 16
+"""Bytes of text that are hashed at a time, so that the arrays stay in the processor's cache."""
+_PIECE = 1 << 22
+"""Bytes of text whose shingle sets a task holds while it compares small buckets."""
 
 
 @dataclass(frozen=True)
@@ -37,9 +43,8 @@ class Shingles:
     def sets(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Shingle hashes, each text's first one, and a hash of each text as compared; a shorter text is one shingle."""
         folded = tx.prefix_sums(data, tx.LOWER_CASE)
-        inside = tx.WORD_BYTES if self.words else np.ones(256, bool)
-        starts, ends, first = tx.spans_of(data, offsets, inside)
         if self.words:
+            starts, ends, first = tx.spans_of(data, offsets, tx.WORD_BYTES)
             units = tx.span_hashes(folded, starts, ends)
             whole = tx.prefix_sums_of(units)
             texts = tx.span_hashes(whole, first[:-1], first[1:])
@@ -62,14 +67,15 @@ class Shingles:
     def signatures(self, grams: np.ndarray, first: np.ndarray) -> np.ndarray:
         """MinHash values, one row per text; texts without shingles get zeros."""
         count = self.rows * self.bands
-        factors = np.random.default_rng(3).integers(1, 1 << 63, count, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+        factors = np.random.default_rng(3).integers(1, 1 << 31, count, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
         found = np.zeros((len(first) - 1, count), np.uint32)
         some = np.flatnonzero(np.diff(first))
         if len(some):
-            held = np.empty_like(grams)
+            short = (grams >> np.uint64(32)).astype(np.uint32)
+            held = np.empty_like(short)
             for i, factor in enumerate(factors):
-                np.multiply(grams, factor, out=held)
-                found[some, i] = np.minimum.reduceat(held, first[some]) >> np.uint64(32)
+                np.multiply(short, factor, out=held)
+                found[some, i] = np.minimum.reduceat(held, first[some])
         return found
 
     def buckets(self, signatures: np.ndarray) -> np.ndarray:
@@ -87,7 +93,7 @@ class Shingles:
         @F.arrow_udf("struct<text_id:bigint,buckets:array<bigint>>")
         def sketched(texts: pa.Array) -> pa.Array:
             parts = []
-            for _, data, offsets in tx.slices(texts, 1 << 18):
+            for _, data, offsets in tx.slices(texts, _SLICE):
                 grams, first, ids = self.sets(data, offsets)
                 buckets = self.buckets(self.signatures(grams, first)).view(np.int64)
                 lists = pa.ListArray.from_arrays(pa.array((np.arange(len(ids) + 1) * self.bands).astype(np.int32)), pa.array(buckets.ravel()))
@@ -106,7 +112,7 @@ def with_buckets(frame: DataFrame, text: str, shingles: Shingles) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, data, offsets in tx.slices(batch.column(len(others)), 1 << 18):
+            for row, data, offsets in tx.slices(batch.column(len(others)), _SLICE):
                 grams, first, _ = shingles.sets(data, offsets)
                 buckets = shingles.buckets(shingles.signatures(grams, first)).view(np.int64)
                 lists = pa.ListArray.from_arrays(pa.array((np.arange(len(buckets) + 1) * shingles.bands).astype(np.int32)), pa.array(buckets.ravel()))
@@ -136,51 +142,84 @@ def overlaps(grams: np.ndarray, first: np.ndarray, rows: np.ndarray) -> np.ndarr
 
 
 def _linked(shingles: Shingles, prune: Callable | None):
-    """A group function: the texts of one bucket, or of two blocks of it, to links and edges."""
-
-    def run(table: pa.Table) -> pa.Table:
-        ids, place = np.unique(table["id"].to_numpy(), return_index=True)
-        table = table.take(pa.array(place))
-        parts = [(shingles.sets(d, o)) for _, d, o in tx.slices(table["text"])]
-        grams = np.concatenate([p[0] for p in parts])
-        sizes = np.concatenate([np.diff(p[1]) for p in parts])
-        owner = np.repeat(np.arange(len(ids)), sizes)
-        order = np.lexsort((grams, owner))
-        grams, owner = grams[order], owner[order]
-        new = np.append(True, (grams[1:] != grams[:-1]) | (owner[1:] != owner[:-1]))[: len(grams)]
-        grams, owner = grams[new], owner[new]
-        first = np.searchsorted(owner, np.arange(len(ids) + 1))
-        sizes = np.diff(first)
+    """A task function: texts in order of their buckets and blocks, to links and edges.
 
-        signatures = shingles.signatures(grams, first)
-        buckets = shingles.buckets(signatures)
-        band = int(table["band"][0].as_py())
-        block = table["block"].to_numpy()
-        low, high = int(table["low"][0].as_py()), int(table["high"][0].as_py())
-        pairs = np.triu(np.ones((len(ids), len(ids)), bool), 1)
-        if low != high:
+    Shingles and signatures are made for many small buckets at once; only the comparison goes bucket by bucket.
+    """
+
+    def compared(grams, first, signatures, buckets, block, band, crossing):
+        """Which of a bucket's texts are linked, but for pairs that meet in an earlier band."""
+        pairs = np.triu(np.ones((len(block), len(block)), bool), 1)
+        if crossing:
             pairs &= block[:, None] != block[None, :]
         for earlier in range(band):
             pairs &= buckets[:, earlier][:, None] != buckets[:, earlier][None, :]
-        if prune:
+        if prune and pairs.any():
             pairs = prune(signatures, pairs, shingles.threshold)
         linked = np.zeros_like(pairs)
         rows = np.flatnonzero(pairs.any(0) | pairs.any(1))
         if len(rows):
+            sizes = np.diff(first)[rows]
             both = overlaps(grams, first, rows)
-            joined = sizes[rows][:, None] + sizes[rows][None, :] - both
-            linked[np.ix_(rows, rows)] = both >= shingles.threshold * joined - 1e-6
+            linked[np.ix_(rows, rows)] = both >= shingles.threshold * (sizes[:, None] + sizes[None, :] - both) - 1e-6
             linked &= pairs
-        linked |= linked.T
-        links = linked @ table["copies"].to_numpy().astype(np.int64)
-        root = np.arange(len(ids))
+        return linked | linked.T
+
+    def roots(linked: np.ndarray) -> np.ndarray:
+        """The first text that each one is connected to."""
+        root = np.arange(len(linked))
         while True:
-            lower = np.minimum(root, np.where(linked, root[None, :], len(ids)).min(1, initial=len(ids)))
+            lower = np.minimum(root, np.where(linked, root[None, :], len(linked)).min(1))
             if (lower == root).all():
-                break
+                return root
             root = lower[lower]
-        some = links > 0
-        return pa.table({"id": ids[some], "root": ids[root[some]], "links": links[some]})
+
+    def links_of(table: pa.Table, starts: np.ndarray) -> pa.RecordBatch:
+        parts = [shingles.sets(d, o) for _, d, o in tx.slices(table["text"], _SLICE)]
+        signatures = np.concatenate([shingles.signatures(grams, first) for grams, first, _ in parts])
+        buckets = shingles.buckets(signatures)
+        # The text's number takes the upper bits of each shingle, so one sort gives all sets.
+        bits = np.uint64(len(table).bit_length())
+        number = np.arange(len(table) + 1, dtype=np.uint64) << (np.uint64(64) - bits)
+        grams = np.concatenate([p[0] for p in parts]) >> bits
+        grams |= np.repeat(number[:-1], np.concatenate([np.diff(p[1]) for p in parts]))
+        grams.sort()
+        grams = grams[np.append(True, grams[1:] != grams[:-1])[: len(grams)]]
+        first = np.searchsorted(grams, number)
+        grams &= (np.uint64(1) << (np.uint64(64) - bits)) - np.uint64(1)
+
+        ids, copies, block, band, low, high = (table[c].to_numpy() for c in ("id", "copies", "block", "band", "low", "high"))
+        found = []
+        for start, end in pairwise([*starts.tolist(), len(table)]):
+            linked = compared(grams, first[start : end + 1], signatures[start:end], buckets[start:end], block[start:end],
+                              band[start], low[start] != high[start])
+            some = np.flatnonzero(linked.any(1))
+            if len(some):
+                found.append((ids[start + some], ids[start + roots(linked)[some]], linked[some] @ copies[start:end]))
+        columns = [np.concatenate(c) for c in zip(*found, strict=True)] if found else [np.zeros(0, np.int64)] * 3
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["id", "root", "links"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def finished(table: pa.Table, starts: np.ndarray) -> Iterator[pa.RecordBatch]:
+            sizes = pc.fill_null(pc.binary_length(table["text"]), 0).to_numpy()
+            piece = np.append(0, np.cumsum(sizes, dtype=np.int64))[starts] // _PIECE
+            for a, b in pairwise([*np.flatnonzero(np.diff(piece, prepend=-1)).tolist(), len(starts)]):
+                end = starts[b] if b < len(starts) else len(table)
+                yield links_of(table.slice(starts[a], end - starts[a]), starts[a:b] - starts[a])
+
+        waiting = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            table = pa.concat_tables([waiting, table]) if waiting is not None else table
+            if not len(table):
+                continue
+            keys = [table[c].to_numpy() for c in ("bucket", "low", "high")]
+            starts = np.append(0, np.flatnonzero(np.any([k[1:] != k[:-1] for k in keys], axis=0)) + 1)
+            if len(starts) > 1:
+                yield from finished(table.slice(0, starts[-1]), starts[:-1])
+            waiting = table.slice(starts[-1])
+        if waiting is not None and len(waiting):
+            yield from finished(waiting, np.zeros(1, np.int64))
 
     return run
 
@@ -207,8 +246,9 @@ def find_links(items: DataFrame, texts_of: Callable[[DataFrame], DataFrame], shi
                .select("id", "copies", "band", "bucket", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
     members = materialize(members)
     texts = texts_of(members.select("id").distinct()).select("id", "text")
-    return materialize(members.join(texts, "id").groupBy("bucket", "low", "high")
-                       .applyInArrow(_linked(shingles, prune), "id long, root long, links long"))
+    group = ["bucket", "low", "high"]
+    return materialize(members.join(texts, "id").repartition(*group).sortWithinPartitions(*group, "id")
+                       .mapInArrow(_linked(shingles, prune), "id long, root long, links long"))
 
 
 def components(edges: DataFrame) -> DataFrame:
