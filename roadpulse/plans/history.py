@@ -15,7 +15,7 @@ from roadpulse.schemas import READINGS
 from roadpulse.session import job_dir
 from roadpulse.sinks.files import publish_report, sink_json_lines
 from roadpulse.sources.delimited import scan_segment_lookup
-from roadpulse.sources.reports import scan_report_archive
+from roadpulse.sources.reports import scan_archive_text, scan_report_archive
 from roadpulse.sources.tables import readings as load_readings
 from roadpulse.sources.tables import saved_reports as load_saved
 from roadpulse.sources.tables import segment_roads as load_lookup
@@ -49,30 +49,9 @@ def convert_report_csv_to_json(spark: SparkSession, csv_root: str, json_path: st
     """Read every part file of every archived report run, write it as JSON Lines.
 
     Returns the written rows (read back) and how many have a non-numeric
-    duration.  The conversion is a map-only job: no shuffle, nothing through
-    the driver but the final count.
+    duration.
     """
-    raw = (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("basePath", csv_root)
-        .schema(T.StructType([
-            T.StructField("Nama Segment", T.StringType()),
-            T.StructField("waktu", T.StringType()),
-            T.StructField("Durasi diatas 50%", T.StringType()),
-            T.StructField("run_stamp", T.StringType()),
-        ]))
-        .option("enforceSchema", False)
-        .csv(f"{csv_root}/run_stamp=*")
-    )
-    lines = raw.select(
-        "run_stamp",
-        F.col("`Nama Segment`").alias("segment"),
-        F.col("waktu").alias("start_time"),
-        F.col("`Durasi diatas 50%`").alias("duration_text"),
-    )
+    lines = scan_archive_text(spark, csv_root).withColumnRenamed("duration_min", "duration_text")
     sink_json_lines(typed_report_lines(lines), json_path)
     written = spark.read.schema(JSON_REPORT).json(json_path)
     bad = written.where(F.col("duration_min").isNull()).count()

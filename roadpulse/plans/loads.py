@@ -16,12 +16,10 @@ from roadpulse.session import job_dir, shared_dir
 from roadpulse.sources.jdbc import scan_jdbc
 from roadpulse.sources.tables import readings as load_readings
 
-MAX_LISTED_DAYS = 10_000
-"""Most touched days a merge lists as literal partition filters; beyond it a semi join selects them."""
-
 STATE = T.StructType([
-    T.StructField("merged_through", T.TimestampNTZType()),
-    T.StructField("batches", T.LongType()),
+    T.StructField("load_day", T.DateType()),
+    T.StructField("rows", T.LongType()),
+    T.StructField("batch", T.LongType()),
 ])
 
 
@@ -72,23 +70,32 @@ def readings_snapshot_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- incremental merge ----------------------------------------------------------------
 
-def read_state(spark: SparkSession, root: str):
-    """The merge state of a curated table: the greatest ``loaded_at`` merged and the batch count."""
+def _read_if_there(spark: SparkSession, path: str, schema: T.StructType, kind: str) -> DataFrame | None:
     try:
-        row = spark.read.schema(STATE).json(f"{root}/_state").first()
+        return spark.read.schema(schema).format(kind).load(path)
     except AnalysisException as exc:
-        # A missing state folder means nothing has been merged yet.
         if "PATH_NOT_FOUND" in str(exc):
-            return None, 0
+            return None
         raise
-    return (row["merged_through"], row["batches"]) if row else (None, 0)
 
 
-def pending_rows(source: DataFrame, merged_through) -> DataFrame:
-    """Source rows loaded after the recorded state (all rows before the first merge)."""
-    if merged_through is None:
-        return source
-    return source.where(F.col("loaded_at") > F.lit(merged_through).cast("timestamp_ntz"))
+def merged_days(spark: SparkSession, root: str) -> DataFrame:
+    """How many source rows of each load day the last merge that held the day has seen."""
+    state = _read_if_there(spark, f"{root}/_state", STATE, "json")
+    state = spark.createDataFrame([], STATE) if state is None else state
+    return state.groupBy("load_day").agg(F.max_by("rows", "batch").alias("rows"), F.max("batch").alias("batch"))
+
+
+def pending_rows(source: DataFrame, merged: DataFrame) -> DataFrame:
+    """All source rows of the load days whose row count differs from the merged one.
+
+    Rows that turn up later under a load time already seen change the count of their day, so they are merged
+    too; merging the others of that day again changes nothing.
+    """
+    load_day = F.to_date("loaded_at")
+    now = source.groupBy(load_day.alias("load_day")).agg(F.count("*").alias("found"))
+    changed = now.join(merged, "load_day", "left").where(~F.col("found").eqNullSafe(F.col("rows"))).select("load_day")
+    return source.join(bounded_side(changed), load_day == F.col("load_day"), "left_semi")
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, root: str) -> int:
@@ -97,43 +104,36 @@ def merge_batch(spark: SparkSession, batch: DataFrame, root: str) -> int:
     The curated table keeps one row per (segment, observed_at): the reading
     loaded last, ties by highest reading_id.  It is partitioned by
     observation day; a batch rewrites only the days it touches, however old
-    (late rows merge like any other).  The merged days are checkpointed
-    before the overwrite, so the write never reads the files it replaces,
-    and merging the same rows twice gives the same table, which makes a
-    rerun after a failure safe.  The state (highest ``loaded_at`` merged)
-    is written last.  Returns the number of curated rows written.
+    (late rows merge like any other), in files of even size.  The merged days
+    are checkpointed before the overwrite, so the write never reads the files
+    it replaces, and merging the same rows twice gives the same table.  Row
+    counts per load day are added last: a crash before that, or a lost
+    ``_state``, only means that rows are merged again.  Returns the number of
+    curated rows written.
     """
     shared_dir(spark)
     table = f"{root}/table"
+    batch = batch.select("reading_id", "segment", "observed_text", "speed", "speed_pct", "loaded_at").checkpoint(eager=True)
     incoming = curated_readings(batch).withColumn("day", day_of("observed_at"))
-    incoming = incoming.checkpoint(eager=True)
-    if incoming.isEmpty():
-        return 0
-    days = incoming.select("day").distinct()
-    merged_through, batches = read_state(spark, root)
-    parts = [incoming]
-    if merged_through is not None:
-        existing = spark.read.parquet(table)
-        # A batch touches a bounded set of calendar days: as literals they
-        # prune the curated table to those day folders at planning time.
-        listed = [r[0] for r in days.limit(MAX_LISTED_DAYS + 1).collect()]
-        if len(listed) <= MAX_LISTED_DAYS:
-            existing = existing.where(F.col("day").isin(listed))
-        else:
-            existing = existing.join(bounded_side(days), "day", "left_semi")
-        parts.append(existing.select(*incoming.columns))
-    union = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    order = F.struct("loaded_at", "reading_id")
-    winners = union.groupBy("segment", "observed_at", "day").agg(
-        F.max_by(F.struct("reading_id", "speed", "speed_pct", "loaded_at"), order).alias("w")
-    ).select("segment", "observed_at", "w.reading_id", "w.speed", "w.speed_pct", "w.loaded_at", "day")
-    winners = winners.checkpoint(eager=True)
-    (winners.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(table))
-    high = batch.agg(F.max("loaded_at")).first()[0]
-    newest = high if merged_through is None or (high is not None and high > merged_through) else merged_through
-    spark.createDataFrame([(newest, batches + 1)], STATE).coalesce(1).write.mode("overwrite").json(f"{root}/_state")
-    return winners.count()
+    # One value for each calendar day touched: as literals they prune the table to those folders.
+    days = [r[0] for r in incoming.select("day").distinct().collect()]
+    written = 0
+    if days:
+        existing = _read_if_there(spark, table, incoming.schema, "parquet")
+        if existing is not None:
+            incoming = incoming.unionByName(existing.where(F.col("day").isin(days)))
+        order = F.struct("loaded_at", "reading_id")
+        winners = incoming.groupBy("segment", "observed_at", "day").agg(
+            F.max_by(F.struct("reading_id", "speed", "speed_pct", "loaded_at"), order).alias("w")
+        ).select("segment", "observed_at", "w.reading_id", "w.speed", "w.speed_pct", "w.loaded_at", "day")
+        winners = winners.checkpoint(eager=True)
+        (winners.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("day").parquet(table))
+        written = winners.count()
+    last = merged_days(spark, root).agg(F.max("batch")).first()[0] or 0
+    (batch.groupBy(F.to_date("loaded_at").alias("load_day")).agg(F.count("*").alias("rows"))
+     .withColumn("batch", F.lit(last + 1)).coalesce(1).write.mode("append").json(f"{root}/_state"))
+    return written
 
 
 def read_curated(spark: SparkSession, root: str) -> DataFrame:

@@ -14,25 +14,26 @@ NULL_MARKER = "\\N"
 """Field text that stands for a missing value in files this library writes."""
 
 
-def _text_reader(spark: SparkSession, sep: str):
-    # Every column stays text exactly as written: no inference and no
-    # trimming.  A quoted empty field stays empty text; only the NULL marker
-    # and a bare empty field (which the CSV reader cannot tell from a
-    # missing value) read as NULL.
-    return (
+def _read_text(spark: SparkSession, path: str, sep: str) -> DataFrame:
+    """Every column as text exactly as written; only the NULL marker reads as NULL, an empty field as ''."""
+    raw = (
         spark.read.option("header", True)
         .option("sep", sep)
+        .option("escape", '"')
         .option("inferSchema", False)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("nullValue", NULL_MARKER)
-        .option("mode", "PERMISSIVE")
+        # The reader turns bare empty fields into NULL, and so would this value, which no text file holds.
+        .option("nullValue", "\0")
+        .csv(path)
     )
+    names = {c: F.col("`" + c.replace("`", "``") + "`") for c in raw.columns}
+    return raw.select(*[F.nullif(F.coalesce(c, F.lit("")), F.lit(NULL_MARKER)).alias(name) for name, c in names.items()])
 
 
 def scan_delimited(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
     """Read a delimited file of unknown columns; every column is text named by the header."""
-    return _text_reader(spark, sep).csv(path)
+    return _read_text(spark, path, sep)
 
 
 def scan_segment_lookup(
@@ -47,7 +48,7 @@ def scan_segment_lookup(
     expected names is rejected rather than read by position.  Columns are
     renamed to ``segment_no``, ``segment`` and ``road``.
     """
-    raw = _text_reader(spark, sep).csv(path)
+    raw = _read_text(spark, path, sep)
     missing = [name for name in header if name not in raw.columns]
     if missing:
         raise ValueError(f"lookup file {path} lacks header column(s) {missing}; found {raw.columns}")
