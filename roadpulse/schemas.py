@@ -38,6 +38,16 @@ SOURCE_COLUMNS = [
 ]
 """The 28 columns the report job reads from the readings table."""
 
+SOURCE_HEADER = {
+    "Nama Segment": "segment",
+    "kec_saat_ini": "speed",
+    "waktu_saat_ini": "observed_text",
+    **{f"waktu_minggu_{i}": f"week_time_{i}" for i in range(1, WEEKS + 1)},
+    **{f"kec_{i}": f"week_speed_{i}" for i in range(1, WEEKS + 1)},
+    "rata2_prosen_kec": "speed_pct",
+}
+"""Column names of the readings table in its database and the column each becomes."""
+
 SEGMENT_ROADS = T.StructType(
     [
         T.StructField("segment_no", T.StringType()),

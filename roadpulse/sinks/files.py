@@ -22,22 +22,18 @@ def sink_csv(
     df: DataFrame,
     path: str,
     header: Mapping[str, str] | None = None,
-    single_file: bool = False,
     order_by: tuple[str, ...] = (),
 ) -> None:
     """Write comma-separated text with a header, replacing earlier output at ``path``.
 
     ``header`` maps file column names to DataFrame columns.  Padding is kept
-    as it is.  With ``single_file`` the rows go to one part file, sorted by
-    ``order_by``; use it only for bounded outputs such as a report with one
-    row per segment.  Otherwise Spark writes one part per task and readers
-    must take every part.
+    as it is.  Spark writes one part per task and readers must take every part.
+    With ``order_by`` the rows are sorted across parts: read in order of
+    their names, the parts give the whole order.
     """
     out = _renamed(df, header)
-    if single_file:
-        out = out.repartition(1)
-        if order_by:
-            out = out.sortWithinPartitions(*[_renamed_col(c, header) for c in order_by])
+    if order_by:
+        out = out.orderBy(*[_renamed_col(c, header) for c in order_by])
     (
         out.write.mode("overwrite")
         .option("header", True)
@@ -72,15 +68,15 @@ def sink_run_archive(report: DataFrame, root: str, run_at: dt.datetime) -> str:
     """
     stamp = run_stamp(run_at)
     sink_csv(report.select("segment", "start_time", "duration_min"), f"{root}/run_stamp={stamp}",
-             header=REPORT_HEADER, single_file=True, order_by=("duration_min", "segment"))
+             header=REPORT_HEADER, order_by=("duration_min", "segment"))
     return stamp
 
 
 def publish_report(report: DataFrame, report_path: str, archive_root: str, run_at: dt.datetime) -> str:
-    """Write a duration report as one ordered CSV at ``report_path`` and keep a copy under the run's stamp.
+    """Write a duration report as an ordered CSV at ``report_path`` and keep a copy under the run's stamp.
 
     The report (one row per segment) should be cached by the caller, so both
     sinks share one computation.  Returns the run stamp.
     """
-    sink_csv(report, report_path, header=REPORT_HEADER, single_file=True, order_by=("duration_min", "segment"))
+    sink_csv(report, report_path, header=REPORT_HEADER, order_by=("duration_min", "segment"))
     return sink_run_archive(report, archive_root, run_at)

@@ -5,11 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from roadpulse.schemas import READINGS
+from roadpulse.schemas import READINGS, SOURCE_HEADER
 
 
 def _ddl(schema: T.StructType) -> str:
-    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
+    """The types of ``schema`` under both its own and the database's column names."""
+    names = {column: source for source, column in SOURCE_HEADER.items()}
+    return ", ".join(f"`{name}` {f.dataType.simpleString()}" for f in schema.fields
+                     for name in dict.fromkeys([f.name, names.get(f.name, f.name)]))
+
+
+def named_readings(df: DataFrame, schema: T.StructType = READINGS) -> DataFrame:
+    """Rename the database's columns to those of ``schema`` and keep the ones that it declares."""
+    df = df.withColumnsRenamed(SOURCE_HEADER)
+    return df.select(*[c for c in schema.fieldNames() if c in df.columns])
 
 
 def scan_jdbc(
@@ -50,4 +59,4 @@ def scan_jdbc(
             .option("upperBound", upper_bound)
             .option("numPartitions", num_partitions)
         )
-    return reader.load().select(*schema.fieldNames())
+    return named_readings(reader.load(), schema)

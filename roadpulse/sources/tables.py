@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadpulse.schemas import TABLES
+from roadpulse.session import use_utc
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read ``<tables_dir>/<name>.parquet`` with the declared schema of ``name``.
 
     The declared schema avoids inference and a footer scan of every file;
-    filters and projections on the result reach the Parquet reader.
+    filters and projections on the result reach the Parquet reader.  The
+    session zone is pinned to UTC, so that no wall-clock time shifts.
     """
+    use_utc(spark)
     path = f"{tables_dir.rstrip('/')}/{name}.parquet"
     schema = TABLES.get(name)
     reader = spark.read.schema(schema) if schema is not None else spark.read

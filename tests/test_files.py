@@ -26,16 +26,22 @@ def _report(spark, rows=SAVED_SHAPE):
     return spark.createDataFrame(rows, REPORT)
 
 
-def test_report_csv_round_trip_single_ordered_file(spark, tmp_path):
+def test_report_parts_read_by_name_give_the_order(spark, tmp_path):
     path = str(tmp_path / "report")
-    sink_csv(_report(spark), path, header=REPORT_HEADER, single_file=True, order_by=("duration_min", "segment"))
-    parts = [p for p in os.listdir(path) if p.startswith("part-")]
-    assert len(parts) == 1
-    with open(os.path.join(path, parts[0])) as fh:
-        lines = fh.read().splitlines()
-    assert lines[0] == "Nama Segment,waktu,Durasi diatas 50%"
-    durations = [float(x.rsplit(",", 1)[1]) for x in lines[1:]]
-    assert durations == sorted(durations)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sink_csv(_report(spark), path, header=REPORT_HEADER, order_by=("duration_min", "segment"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    parts = sorted(p for p in os.listdir(path) if p.startswith("part-"))
+    assert len(parts) > 1
+    durations = []
+    for name in parts:
+        with open(os.path.join(path, name)) as fh:
+            lines = fh.read().splitlines()
+        assert lines[0] == "Nama Segment,waktu,Durasi diatas 50%"
+        durations += [float(x.rsplit(",", 1)[1]) for x in lines[1:]]
+    assert len(durations) == len(SAVED_SHAPE) and durations == sorted(durations)
     back = scan_report_csv(spark, path).select("segment", "start_time", F.col("duration_min").cast("double"))
     assert sorted(map(tuple, back.collect())) == sorted(SAVED_SHAPE)
 
@@ -78,7 +84,7 @@ def test_archive_runs_coexist_and_rerun_replaces_only_itself(spark, tmp_path):
 
 def test_empty_report_writes_header_only(spark, tmp_path):
     path = str(tmp_path / "empty")
-    sink_csv(_report(spark, []), path, header=REPORT_HEADER, single_file=True)
+    sink_csv(_report(spark, []), path, header=REPORT_HEADER)
     texts = []
     for name in os.listdir(path):
         if name.startswith("part-"):
@@ -118,10 +124,10 @@ def test_scheduled_job_from_files(spark, tmp_path):
     stamp = run_threshold_report_job(spark, readings_path, str(lookup_path), str(tmp_path / "report"),
                                      str(tmp_path / "archive"), run_at)
     assert stamp == "2024-04-01_06-00-00"
-    written = scan_report_csv(spark, str(tmp_path / "report")).select(
-        "segment", "start_time", F.col("duration_min").cast("double"))
     from tests.fixtures import EDGE_REPORT
-    assert [tuple(r) for r in written.collect()] == EDGE_REPORT
+    written = [tuple(r) for part in sorted((tmp_path / "report").glob("part-*"))
+               for r in scan_report_csv(spark, str(part)).select("segment", "start_time", F.col("duration_min").cast("double")).collect()]
+    assert written == EDGE_REPORT
     archived = scan_report_archive(spark, str(tmp_path / "archive")).where(F.col("run_stamp") == stamp)
     assert archived.count() == len(EDGE_REPORT)
 
@@ -133,3 +139,27 @@ def test_row_to_json_keeps_nulls(spark):
     text = df.select(row_to_json("segment", "start_time", "duration_min")).first()[0]
     assert json.loads(text) == {"segment": "Segmen 5", "start_time": None, "duration_min": None}
     assert text.index("segment") < text.index("start_time") < text.index("duration_min")
+
+
+def test_database_columns_get_their_own_names(spark):
+    from roadpulse.schemas import SOURCE_COLUMNS, SOURCE_HEADER
+    from roadpulse.sources.jdbc import named_readings
+
+    table = spark.createDataFrame([tuple(map(str, range(len(SOURCE_HEADER) + 1)))], [*reversed(SOURCE_HEADER), "other"])
+    row = named_readings(table).first().asDict()
+    assert set(row) == set(SOURCE_COLUMNS)
+    assert row["speed_pct"] == "0" and row["segment"] == str(len(SOURCE_HEADER) - 1)
+
+
+def test_times_do_not_shift_in_a_session_of_another_zone(spark, tmp_path):
+    from roadpulse.functions import parse_observed_time
+    from roadpulse.sources import read_table
+    from tests.fixtures import reading, readings_df
+
+    readings_df(spark, [reading(1, "Segmen 1", "3/10/2024 23000 AM", 60.0)]).write.parquet(str(tmp_path / "speed_readings.parquet"))
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        rows = read_table(spark, str(tmp_path), "speed_readings")
+        assert str(rows.select(parse_observed_time()).first()[0]) == "2024-03-10 02:30:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -54,7 +54,7 @@ def test_report_matches_saved_rows(spark):
 def test_saved_rows_round_trip_to_json(spark, tmp_path):
     readings, lookup = _inputs(spark)
     csv_path, json_path = str(tmp_path / "csv"), str(tmp_path / "json")
-    sink_csv(threshold_report(readings, lookup), csv_path, header=REPORT_HEADER, single_file=True,
+    sink_csv(threshold_report(readings, lookup), csv_path, header=REPORT_HEADER,
              order_by=("duration_min", "segment"))
     text = scan_report_csv(spark, csv_path)
     typed = text.selectExpr("segment", "start_time", "CAST(duration_min AS DOUBLE) AS duration_min")
