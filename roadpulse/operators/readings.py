@@ -31,23 +31,15 @@ def with_baseline(df: DataFrame, columns: Sequence[str] = WEEK_SPEED_COLUMNS) ->
     return df.withColumn("baseline_speed", baseline_mean(columns))
 
 
-NARROW_COLUMNS = 6
-"""Up to this many columns, copies are dropped by hashing the whole projected row."""
-
-
 def distinct_readings(df: DataFrame) -> DataFrame:
     """One row per ``reading_id``.
 
     Rows that share a reading_id are whole copies of one load, so their
-    projections are equal too.  A narrow projection is deduplicated with a
-    plain ``distinct``, a hash aggregate over the row; a wide one by its
-    ``reading_id`` alone, which keeps the hashed key small.  Either way
-    copies are dropped inside each task before the shuffle, and the
-    exchange spreads rows evenly whatever the segment skew.
+    projections are equal too and a plain ``distinct`` drops them: a hash
+    aggregate that shrinks copies inside each task before the shuffle, and
+    spreads rows evenly whatever the segment skew.
     """
-    if len(df.columns) <= NARROW_COLUMNS:
-        return df.distinct()
-    return df.dropDuplicates(["reading_id"])
+    return df.distinct()
 
 
 def timed_segment_readings(readings: DataFrame, columns: Sequence[str] = ()) -> DataFrame:

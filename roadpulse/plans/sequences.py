@@ -40,13 +40,26 @@ def segment_reading_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("reading_id", "segment", "observed_at", "seq")
 
 
-def rolling_mean_pct(spark: SparkSession, tables_dir: str, minutes: int = 30) -> DataFrame:
+def rolling_means(timed: DataFrame, minutes: int = 30) -> DataFrame:
+    """Add count and mean speed percentage of the segment's readings over the preceding ``minutes``, itself included.
+
+    Readings are summed per segment and second first, so a window holds at most one row for each second,
+    however many readings a busy segment has.
+    """
+    slots = timed.groupBy("segment", "observed_at").agg(
+        F.count("*").alias("n"), F.sum("speed_pct").alias("total"), F.count("speed_pct").alias("with_pct"))
+    slots = range_window(slots, ["segment"], "observed_at", minutes * 60, {
+        "window_readings": F.sum("n"),
+        "window_total": F.sum("total"),
+        "window_with_pct": F.sum("with_pct"),
+    }).select("segment", "observed_at", "window_readings",
+              F.try_divide("window_total", "window_with_pct").alias("window_mean_pct"))
+    return timed.join(slots, ["segment", "observed_at"])
+
+
+def rolling_mean_pct(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per reading: the segment's readings and mean speed percentage over the preceding 30 minutes."""
-    df = timed_segment_readings(load_readings(spark, tables_dir), ["speed_pct"])
-    out = range_window(df, ["segment"], "observed_at", minutes * 60, {
-        "window_readings": F.count(F.lit(1)),
-        "window_mean_pct": F.avg("speed_pct"),
-    })
+    out = rolling_means(timed_segment_readings(load_readings(spark, tables_dir), ["speed_pct"]))
     return out.select("reading_id", "segment", "observed_at", "window_readings", "window_mean_pct")
 
 

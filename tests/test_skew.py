@@ -64,3 +64,15 @@ def test_range_window(spark, hot, width):
     exp = pd.DataFrame(exp, columns=["reading_id", "n", "m"]).sort_values("reading_id").reset_index(drop=True)
     assert (got.n.to_numpy() == exp.n.to_numpy()).all()
     assert ((got.m - exp.m).abs() < 1e-9).all()
+
+
+def test_rolling_mean_counts_many_readings_of_one_second(spark):
+    from roadpulse.plans.sequences import rolling_means
+
+    rows = [(i, "Segmen 7", "2024-03-01 10:00:00", float(i % 4)) for i in range(400)]
+    rows += [(1000, "Segmen 7", "2024-03-01 10:30:00", None), (1001, "Segmen 7", "2024-03-01 10:30:01", None)]
+    df = spark.createDataFrame(rows, "reading_id long, segment string, at string, speed_pct double")
+    timed = df.withColumn("observed_at", F.col("at").cast("timestamp_ntz")).drop("at")
+    got = {r.reading_id: (r.window_readings, r.window_mean_pct) for r in rolling_means(timed).collect()}
+    assert len(got) == 402
+    assert got[5] == (400, 1.5) and got[1000] == (401, 1.5) and got[1001] == (2, None)
