@@ -66,7 +66,7 @@ def publish_threshold_report(
     archive_root: str,
     run_at: dt.datetime,
 ) -> str:
-    """Compute the report, write it as one ordered CSV, and keep a copy under the run's stamp.
+    """Compute the report, write it as an ordered CSV, and keep a copy under the run's stamp.
 
     The report has one row per segment, so it is cached once and feeds both
     sinks without rereading the readings table.
@@ -91,7 +91,7 @@ def run_threshold_report_job(
 
     Reads the readings table (Parquet, with the declared schema) and the
     `;`-separated lookup file (header checked, all text), writes the report
-    as one ordered CSV replacing the previous one, and keeps a copy under
+    as an ordered CSV replacing the previous one, and keeps a copy under
     the run's stamp.  Returns the stamp.
     """
     readings = spark.read.schema(READINGS).parquet(readings_path)

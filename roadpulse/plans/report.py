@@ -45,7 +45,7 @@ def threshold_duration_report(
 ) -> DataFrame:
     """Per known segment: ``segment``, ``start_time`` ('HH:mm'), ``duration_min``; shortest first.
 
-    Like the scheduled job, it publishes the report: one ordered CSV with a
+    Like the scheduled job, it publishes the report: an ordered CSV with a
     header replaces the previous one, and a copy is kept under the run's
     stamp in the run archive (both below the shared folder).  The returned
     report is the cached result itself, so it does not depend on the files.
