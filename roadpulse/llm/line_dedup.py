@@ -14,10 +14,10 @@ from roadpulse.llm import text as tx
 from roadpulse.session import materialize
 from roadpulse.sources import read_table
 
-CHARACTER_SHINGLES = sim.Shingles(size=8, words=False, threshold=0.8, rows=4, bands=10)
-"""A pair at the threshold is missed with probability 0.005, one at 0.9 with 3e-5.
+CHARACTER_SHINGLES = sim.Shingles(size=5, words=False, threshold=0.8, rows=4, bands=11)
+"""A pair at the threshold is missed with probability 0.003, one at 0.9 with 8e-6.
 
-Shorter runs of characters are common to most lines of one language, which would make most lines candidates."""
+With longer runs of characters, a changed word would set apart lines that are copies of each other."""
 
 _PLACE = ["_doc", "_key", "_line"]
 
@@ -32,7 +32,7 @@ def lines_of(documents: DataFrame) -> DataFrame:
 def repeated_lines(documents: DataFrame) -> DataFrame:
     """The places (document id and text, line number) of all lines but the first of each group of similar ones.
 
-    Lines are similar at a Jaccard similarity of 0.8 of their runs of eight characters; the first line is that of
+    Lines are similar at a Jaccard similarity of 0.8 of their runs of five characters; the first line is that of
     the smallest document id.  Rows that repeat an id and a text are one document.
     """
     lines = lines_of(documents)

@@ -81,6 +81,13 @@ def test_line_dedup_keeps_the_first_of_similar_lines(spark, texts):
     assert line_dedup.documents_with_new_lines(frame(spark, texts)).columns == ["doc_id", "text", "n_words", "row"]
 
 
+def test_line_dedup_drops_lines_with_one_changed_character(spark):
+    lines = [prose(400 + i, 20)[:60].strip() for i in range(20)]
+    changed = [f"{line[:30]}#{line[31:]}" for line in lines]
+    found = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(frame(spark, {1: "\n".join(lines), 2: "\n".join(changed)})).collect()}
+    assert found == {1: "\n".join(lines), 2: ""}
+
+
 def test_benchmark_passages_match_every_window(spark, texts):
     items = {"a": " ".join(words(texts[4])[5:18]), "b": "Only, HERE", "c": prose(77, 30), "d": None, "e": texts[18][300:420]}
     benchmark = spark.createDataFrame(list(items.items()), "item_id string, text string")
