@@ -25,7 +25,9 @@ LABELLED_PAGES = 2000
 UNKNOWN_TAG = -2.0
 
 _MARKUP = re.compile(r"<!--|<[!?]|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)")
-_TAG_END = re.compile(r"""(?:[^>"']|"[^"]*"|'[^']*')*+>""")
+_VALUE = "|".join(rf"{q}[^{q}>]*{q}|{q}[^{q}]*{q}(?=[\s/>]|[\w:-]+=)" for q in "\"'")
+# Quotes count only around a whole value; a stray one, or one that pairs up with a later tag's, does not hide the tag's end.
+_TAG_END = re.compile(rf"(?:[^>=]|=\s*+(?:{_VALUE}|[^\s>]*))*+>")
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 _RAW = {"script", "style", "template", "noscript", "textarea", "title", "iframe", "svg"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -83,6 +85,8 @@ def parse(source: str) -> Page:
                     if top == name:
                         break
             continue
+        if name == "svg" and source.endswith("/>", 0, at):
+            continue
         if name in _RAW:
             end = re.compile(f"</{name}", re.IGNORECASE).search(source, at)
             at = end.start() if end else len(source)

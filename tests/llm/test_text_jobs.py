@@ -151,6 +151,13 @@ def test_main_text_leaves_out_everything_around_the_article(spark):
     assert found == {1: "Title One & two three four", 2: "", 3: ""}
 
 
+# The broken markup is made up for this test.
+@pytest.mark.parametrize("tag", ['<a href="x"">', "<b title=it's>", '<a href="x>', "<a \"x>", "<svg width='1'/>", '<a title="1 > 0" id=x>', '<a title="1>0"id="x">'])
+def test_broken_tags_hide_no_text(tag):
+    page = main_text.parse(f'<p>one {tag}two</p><p class="c">it\'s "three"</p> four')
+    assert "".join(page.texts) == 'one twoit\'s "three" four'
+
+
 def test_repeated_passages_match_every_string(spark, texts):
     texts = texts | {30: "a" * 230, 31: "a" * 199, 32: texts[9][:150] * 3, 33: "Y" + texts[10][100:450] + "Z" + texts[11][50:280]}
     data = {i: (t or "").encode() for i, t in texts.items()}
