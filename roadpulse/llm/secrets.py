@@ -1,8 +1,8 @@
 """Secrets: checked rules, and weak parts of credentials that count only beside their counterparts.
 
-An access identifier, a secret and an endpoint are each harmless or unclear alone.  Within one scope of a text
-they make a usable credential.  An interval join over scopes links complementary parts and reports the weak
-ones among them.
+An access identifier, a secret and an endpoint are each harmless or unclear alone, and so is a password or key
+that is too short for its rule.  Within one scope of a text they make a usable credential.  An interval join over
+scopes links complementary parts and reports the weak ones among them.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ _RULES = [
     (2, r"(?:\G|(?<![0-9a-f]))[0-9a-f]{16,}+", "[0-9a-f]{16}"),
 ]
 _PARTS = [
-    (3, r"(?i:\b(?:access|client|account|key|user)[_ -]?(?:id|name)[\"']?+ *+[:=] *+[\"']?+)[A-Za-z0-9_.@-]{4,}+", r"(?i)(?:id|name)[\"']? *[:=]"),
+    (3, r"(?i:\b(?:access|client|account|key|user)[_ -]?(?:id|name)[\"']?+ *+[:=] *+[\"']?+)[A-Za-z0-9_.@-]++", r"(?i)(?:id|name)[\"']? *[:=]"),
     (4, r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z0-9+/_-]*[0-9])(?=[A-Za-z0-9+/_-]*[A-Z])(?=[A-Za-z0-9+/_-]*[a-z])[A-Za-z0-9+/_-]{20,}+={0,2}", "[A-Za-z0-9+/_-]{20}"),
     (5, r"\b[a-z][a-z0-9+]{1,12}://[^\s\"'<>]++", "://"),
 ]
@@ -49,17 +49,18 @@ def find_secrets(documents: DataFrame, scope: int = SCOPE) -> DataFrame:
         return F.concat(*(sp.matches("text", pattern, kind, hint) for kind, pattern, hint in patterns))
 
     found = (documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-             .select("doc_id", F.filter(all_of(_RULES), _passes).alias("confirmed"), all_of(_PARTS).alias("parts"))
+             .select("doc_id", all_of(_RULES).alias("ruled"), all_of(_PARTS).alias("parts"))
+             .select("doc_id", F.filter("ruled", _passes).alias("confirmed"), F.concat(F.filter("ruled", lambda x: ~_passes(x)), "parts").alias("parts"))
              .select("doc_id", F.monotonically_increasing_id().alias("row"), "confirmed", F.filter("parts", lambda p: ~F.exists(
                  "confirmed", lambda c: (c["start"] < p["end"]) & (p["start"] < c["end"]))).alias("parts")))
     found = materialize(found)
     role = F.element_at(F.create_map(*(F.lit(x) for pair in _ROLE.items() for x in pair)), F.col("p.kind"))
-    parts = (found.where(F.size("parts") > 0).select("row", F.explode(F.concat("confirmed", "parts")).alias("p"))
-             .select("row", "p", role.alias("role"), F.floor(F.col("p.start") / scope).alias("scope")))
+    parts = (found.where(F.size("parts") > 0).select("row", F.size("confirmed").alias("n"), F.posexplode(F.concat("confirmed", "parts")).alias("at", "p"))
+             .select("row", "p", (F.col("at") >= F.col("n")).alias("weak"), role.alias("role"), F.floor(F.col("p.start") / scope).alias("scope")))
     near = parts.select("row", F.col("p.start").alias("other"), F.col("role").alias("other_role"),
                         F.explode(F.sequence(F.col("scope") - 1, F.col("scope") + 1)).alias("scope"))
     complementary = (F.col("role") != F.col("other_role")) & ((F.col("role") == "secret") | (F.col("other_role") == "secret"))
-    linked = (parts.where("p.kind > 2").join(near, ["row", "scope"])
+    linked = (parts.where("weak").join(near, ["row", "scope"])
               .where(complementary & (F.abs(F.col("p.start") - F.col("other")) <= scope))
               .groupBy("row").agg(F.collect_set("p").alias("linked")))
     every = F.concat("confirmed", F.coalesce("linked", F.array().cast(sp.SPAN)))

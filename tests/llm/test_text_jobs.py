@@ -143,6 +143,14 @@ def test_weak_secrets_count_only_beside_their_counterparts(spark):
     assert [s.kind for s in found[3].confirmed] == [0, 1]
 
 
+def test_short_passwords_and_keys_count_beside_their_counterparts(spark):
+    texts = {0: "username=bob password=hunter2 at db://host/x", 1: "password=hunter2", 2: "AKIA1234 token=abc"}
+    found = {r.doc_id: r for r in secrets.find_secrets(frame(spark, texts)).collect()}
+    assert [texts[0][s.start : s.end] for s in found[0].spans] == ["username=bob", "password=hunter2", "db://host/x"]
+    assert not found[1].spans and [s.kind for s in found[2].spans] == [1, 0]
+    assert not any(r.confirmed for r in found.values())
+
+
 def test_main_text_leaves_out_everything_around_the_article(spark):
     page = ("<html><head><title>t</title><script>var a='</p>'</script></head><body><nav><a href=x>Home</a></nav><div class='ad'>Buy now</div>"
             "<article><h1>Title</h1><p>One &amp; <b>tw</b>o<p>three\n four<div class=comments>bad</div></article><footer>f</footer>")
