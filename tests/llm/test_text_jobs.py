@@ -135,6 +135,14 @@ def test_personal_data_rules_and_added_spans(spark):
     assert not found[1].spans and not found[2].confirmed
 
 
+def test_personal_data_in_other_forms_is_added(spark):
+    forms = ["06 12 34 56 78", "0612345678", "9185550124", "DE89 3704 0044 0532 0130 00", "2001:db8::8a2e:370:7334"]
+    known = "mail a.b@c.de or +1 (918) 555-0124 or +19185550124 or 4111 1111 1111 1111 or 10.0.0.1 but not 4111 1111 1111 1112 or x4111111111111113x"
+    texts = {i: f"{prose(i, 3)} {known}" for i in range(60)} | {100 + i: f"call {form} now" for i, form in enumerate(forms)}
+    found = {r.doc_id: r.spans for r in personal_data.find_personal_data(frame(spark, texts)).collect()}
+    assert [[texts[100 + i][s.start : s.end] for s in found[100 + i]] for i in range(len(forms))] == [[form] for form in forms]
+
+
 def test_weak_secrets_count_only_beside_their_counterparts(spark):
     weak = "wJalrXUtnFEMIK7MDENGbPxRfiCYEXAMPLEKEY"
     texts = {0: f"access_id: bob77 then {weak}", 1: f"alone {weak}", 2: None, 3: "Password: 'abcdefghijkl' AKIA12345678901234 short token=abc"}
