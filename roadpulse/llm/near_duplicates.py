@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.llm import similarity as sim
+from roadpulse.llm import text as tx
 from roadpulse.session import materialize
 from roadpulse.sources import read_table
 
@@ -65,7 +66,12 @@ def group_documents(documents: DataFrame) -> DataFrame:
     and ``n_links`` (other rows that the document is linked to).  A document without words or without an id is
     alone: its class is its own id.
     """
-    sketched = materialize(documents.select("doc_id", WORD_SHINGLES.sketch("text").alias("s")).select("doc_id", "s.*"))
+    return _grouped(documents).drop("_key")
+
+
+def _grouped(documents: DataFrame) -> DataFrame:
+    """The same, with a hash of each row's text, as an id may stand on different texts."""
+    sketched = materialize(documents.select("doc_id", tx.text_key().alias("_key"), WORD_SHINGLES.sketch("text").alias("s")).select("doc_id", "_key", "s.*"))
     items = materialize(sketched.where("text_id is not null and doc_id is not null").groupBy(F.col("text_id").alias("id"))
                         .agg(F.count("*").alias("copies"), F.min("doc_id").alias("doc_id"), F.first("buckets").alias("buckets")))
 
@@ -87,8 +93,8 @@ def group_documents(documents: DataFrame) -> DataFrame:
              .select(F.col("id").alias("text_id"), F.coalesce("class_id", "doc_id").alias("class_id"),
                      (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
     alone = F.col("doc_id").isNull()
-    return (sketched.select("doc_id", F.when(~alone, F.col("text_id")).alias("text_id")).join(known, "text_id", "left")
-            .select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")))
+    return (sketched.select("doc_id", "_key", F.when(~alone, F.col("text_id")).alias("text_id")).join(known, "text_id", "left")
+            .select("doc_id", "_key", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")))
 
 
 def near_duplicate_groups(spark, tables_dir: str) -> DataFrame:
@@ -101,9 +107,9 @@ def one_of_each_group(documents: DataFrame) -> DataFrame:
 
     Of rows that repeat an id and a text, one is kept.
     """
-    grouped = materialize(group_documents(documents))
-    dropped = grouped.where("class_id <> doc_id").select(F.col("doc_id").alias("_id")).distinct()
-    kept = documents.join(dropped, F.col("doc_id") == F.col("_id"), "left_anti")
+    grouped = materialize(_grouped(documents))
+    dropped = grouped.where("class_id <> doc_id").select(F.col("doc_id").alias("_id"), "_key").distinct()
+    kept = documents.join(dropped, (F.col("doc_id") == F.col("_id")) & (tx.text_key() == F.col("_key")), "left_anti")
     repeated = grouped.where("doc_id is not null").groupBy(F.col("doc_id").alias("_id")).count().where("count > 1").select("_id")
     once = kept.join(repeated, F.col("doc_id") == F.col("_id"), "left_anti")
     return once.union(kept.join(repeated, F.col("doc_id") == F.col("_id"), "left_semi").dropDuplicates(["doc_id", "text"]))

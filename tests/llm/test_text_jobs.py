@@ -74,6 +74,12 @@ def test_near_duplicates_link_similar_texts_only(spark, texts):
     assert near_duplicates.one_of_each_group(frame(spark, texts)).count() == len(texts) - sum(found[i].class_id != i for i in sets)
 
 
+def test_only_the_near_copy_of_a_repeated_id_is_dropped(spark):
+    rows = [(1, prose(1, 60)), (2, prose(1, 60) + " more"), (2, prose(2, 60)), (3, None)]
+    kept = near_duplicates.one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([rows[0], *rows[2:]], key=str)
+
+
 def test_line_dedup_keeps_the_first_of_similar_lines(spark, texts):
     found = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(frame(spark, texts)).collect()}
     assert found[12] == "" and found[5] == texts[5] and found[14] is None and found[15] == ""
