@@ -8,19 +8,16 @@ documents and packed independently, so tasks never wait for each other and sourc
 
 from __future__ import annotations
 
-import base64
-import os
 from array import array
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadpulse.llm import vocabularies as vc
 from roadpulse.sources import read_table
 
 LENGTH = 1024
@@ -28,20 +25,10 @@ END_ID = 0
 """The id put after every document."""
 GROUP_TOKENS = 8_000_000
 """Documents are gathered up to about so many tokens, then packed: 32 MB of ids."""
-RANKS_FILE = "byte_bpe_50k.tiktoken"
 
-_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _COLUMNS = ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "token_ids"]
 
 
-@cache
-def encoding(ranks_file: str) -> tiktoken.Encoding:
-    """The vocabulary, loaded once in each Python process; special tokens in a text are ordinary text."""
-    with open(ranks_file, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
-
-
 class Sequences:
     """A tournament tree over the room left in sequences; each node holds the most room below it."""
 
@@ -95,25 +82,25 @@ def _packed(doc_ids: pa.Array, texts: list[bytes], length: int, base: int) -> tu
     return batches, base + int(sequence.max()) + 1
 
 
-def pack(documents: DataFrame, length: int = LENGTH, ranks_file: str | None = None) -> DataFrame:
+def pack(documents: DataFrame, length: int = LENGTH, vocabulary: str | None = None) -> DataFrame:
     """Tokenize whole texts and lay them into sequences of at most ``length`` tokens.
 
     Reads ``doc_id`` and ``text``; a null text counts as an empty one, which is its end id alone.  Every row
-    is packed, repeated rows too.  ``ranks_file`` is the vocabulary, by default the one in the folder that
-    the environment variable TOKENIZER_DIR names.
+    is packed, repeated rows too.  ``vocabulary`` is a byte-level tokenizer file, by default the one in the folder
+    that the environment variable TOKENIZER_DIR names; its special tokens count as such where a text holds them.
 
     Returns one row per piece of a document: ``doc_id``, ``start`` (its ids before the piece), ``length``,
     ``doc_tokens``, ``sequence_id``, ``offset`` (in the sequence) and ``token_ids`` (32-bit, little-endian).
     """
-    ranks_file = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE)
+    vocabulary = vocabulary or vc.path_of(vc.BYTE_FILE)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoding(ranks_file).encode_ordinary
+        encode = vc.byte_encoding(vocabulary).encode
         next_id = TaskContext.get().partitionId() << 40
         ids, texts, held = [], [], 0
         for batch in batches:
             for row, text in enumerate(batch.column(1)):
-                texts.append(array("I", [*encode(text.as_py() or ""), END_ID]).tobytes())
+                texts.append(array("I", [*encode(text.as_py() or "", allowed_special="all"), END_ID]).tobytes())
                 ids.append(batch.column(0).slice(row, 1))
                 held += len(texts[-1]) // 4
                 if held >= GROUP_TOKENS:

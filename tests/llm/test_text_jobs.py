@@ -47,6 +47,7 @@ def words(text):
 
 def test_packing_keeps_every_token_once(spark, texts):
     vocabulary = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = {**texts, 900: "a <|endoftext|> inside", 901: "<|endoftext|><|endoftext|>"}
     pieces = packing.pack(frame(spark, texts), length=256).collect()
     found, filled = {}, Counter()
     for p in sorted(pieces, key=lambda p: (p.doc_id, p.start)):
