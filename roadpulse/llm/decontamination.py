@@ -175,5 +175,6 @@ def without_benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> Da
     """``documents`` without those that hold a passage of a benchmark item; all columns and other rows stay."""
     found = find_passages(documents.select(F.struct("doc_id", tx.text_key()).alias("key"), "text")
                           .select(F.to_json("key").alias("doc_id"), "text"), benchmark)
-    bad = found.where(F.size("hits") > 0).select(F.col("doc_id").alias("_bad")).distinct()
-    return documents.join(bad, F.to_json(F.struct("doc_id", tx.text_key())) == F.col("_bad"), "left_anti")
+    bad, = tx.unused(documents, "_bad")
+    hit = found.where(F.size("hits") > 0).select(F.col("doc_id").alias(bad)).distinct()
+    return documents.join(hit, F.to_json(F.struct("doc_id", tx.text_key())) == F.col(bad), "left_anti")

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from roadpulse.llm import similarity as sim
 from roadpulse.llm import text as tx
-from roadpulse.session import materialize
+from roadpulse.llm.storage import Tables
 from roadpulse.sources import read_table
 
-CHARACTER_SHINGLES = sim.Shingles(size=5, words=False, threshold=0.8, rows=4, bands=11)
-"""A pair at the threshold is missed with probability 0.003, one at 0.9 with 8e-6.
+CHARACTER_SHINGLES = sim.Shingles(size=5, words=False, threshold=0.8, rows=6, bands=20)
+"""A pair at the threshold is missed with probability 0.002, one at 0.9 with 3e-7.
 
 With longer runs of characters, a changed word would set apart lines that are copies of each other."""
 
@@ -29,28 +29,32 @@ def lines_of(documents: DataFrame) -> DataFrame:
             .where(F.col("line").rlike("\\S")).withColumn("id", F.xxhash64(F.lower("line"))))
 
 
-def repeated_lines(documents: DataFrame) -> DataFrame:
+def repeated_lines(documents: DataFrame, tables: Tables | None = None) -> DataFrame:
     """The places (document id and text, line number) of all lines but the first of each group of similar ones.
 
     Lines are similar at a Jaccard similarity of 0.8 of their runs of five characters; the first line is that of
     the smallest document id.  Rows that repeat an id and a text are one document.
     """
+    tables = tables or Tables(documents.sparkSession, "line_dedup")
     lines = lines_of(documents)
     placed = lines.select("id", F.struct(*_PLACE).alias("place"), "line")
-    items = materialize(sim.with_buckets(placed, "line", CHARACTER_SHINGLES)
-                        .groupBy("id").agg(F.min("place").alias("place"), F.count("*").alias("copies"), F.first("buckets").alias("buckets")))
+    sketches = tables.keep(sim.with_buckets(placed, "line", CHARACTER_SHINGLES))
+    items = tables.keep(sketches.groupBy("id").agg(F.min("place").alias("place"), F.count("*").alias("copies")))
 
     def texts_of(ids: DataFrame) -> DataFrame:
-        wanted = tx.sent_if_small(materialize(ids.join(items.select("id", "place"), "id")))
-        return (lines.join(wanted, "id").where(F.struct(*_PLACE).eqNullSafe(F.col("place")))
-                .select("id", F.col("line").alias("text")).dropDuplicates(["id"]))
+        return lines.join(tx.sent_if_small(ids), "id", "left_semi").select("id", F.col("line").alias("text")).dropDuplicates(["id"])
 
-    groups = sim.components(sim.find_links(items, texts_of, CHARACTER_SHINGLES))
+    links = sim.find_links(sketches, items.select("id", "copies"), texts_of, CHARACTER_SHINGLES, tables)
+    tables.drop(sketches)
+    groups = sim.components(links, tables)
     found = items.select("id", "place", "copies").join(groups, "id", "left").where("copies > 1 or label is not null")
     label = F.coalesce("label", "id")
     firsts = found.groupBy(label.alias("label")).agg(F.min("place").alias("first"))
-    kept = materialize(found.select("id", label.alias("label")).join(firsts, "label").select("id", "first"))
-    return lines.select("id", *_PLACE).join(tx.sent_if_small(kept), "id").where(~F.struct(*_PLACE).eqNullSafe(F.col("first"))).select(*_PLACE)
+    kept = tables.keep(found.select("id", label.alias("label")).join(firsts, "label").select("id", "first"))
+    repeated = lines.select("id", *_PLACE).join(tx.sent_if_small(kept), "id").where(~F.struct(*_PLACE).eqNullSafe(F.col("first"))).select(*_PLACE)
+    repeated = tables.keep(repeated)
+    tables.drop(links, items, kept)
+    return repeated
 
 
 def without_repeated_lines(documents: DataFrame) -> DataFrame:
@@ -59,13 +63,16 @@ def without_repeated_lines(documents: DataFrame) -> DataFrame:
     Lines of white space only are left as they are, and so are null and empty texts.  A text all of whose lines
     stand in earlier documents becomes empty.
     """
-    repeated = materialize(repeated_lines(documents))
-    places = tx.sent_if_small(repeated.groupBy("_doc", "_key").agg(F.collect_set("_line").alias("_gone")), repeated)
-    joined = documents.join(places, F.col("doc_id").eqNullSafe(F.col("_doc")) & (tx.text_key() == F.col("_key")), "left")
-    lines = F.filter(F.split("text", "\n", -1), lambda line, i: ~F.array_contains("_gone", i))
+    tables = Tables(documents.sparkSession, "line_dedup")
+    repeated = repeated_lines(documents, tables)
+    doc, key, gone = tx.unused(documents, "_doc", "_key", "_gone")
+    places = tables.keep(repeated.groupBy(F.col("_doc").alias(doc), F.col("_key").alias(key)).agg(F.collect_set("_line").alias(gone)))
+    tables.drop(repeated)
+    joined = documents.join(tx.sent_if_small(places), F.col("doc_id").eqNullSafe(F.col(doc)) & (tx.text_key() == F.col(key)), "left")
+    lines = F.filter(F.split("text", "\n", -1), lambda line, i: ~F.array_contains(gone, i))
     left = F.array_join(lines, "\n")
-    text = F.when(F.col("_gone").isNull(), F.col("text")).when(left.rlike("\\S"), left).otherwise("")
-    return joined.select(*(text.alias(c) if c == "text" else F.col(c) for c in documents.columns))
+    text = F.when(F.col(gone).isNull(), F.col("text")).when(left.rlike("\\S"), left).otherwise("")
+    return joined.select(*(text.alias(c) if c == "text" else F.col(f"`{c}`") for c in documents.columns))
 
 
 def deduplicated_lines(spark, tables_dir: str) -> DataFrame:

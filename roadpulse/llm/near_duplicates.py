@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.llm import similarity as sim
 from roadpulse.llm import text as tx
-from roadpulse.session import materialize
+from roadpulse.llm.storage import Tables
 from roadpulse.sources import read_table
 
 WORD_SHINGLES = sim.Shingles(size=5, words=True, threshold=0.8, rows=5, bands=25)
@@ -69,11 +69,12 @@ def group_documents(documents: DataFrame) -> DataFrame:
     return _grouped(documents).drop("_key")
 
 
-def _grouped(documents: DataFrame) -> DataFrame:
+def _grouped(documents: DataFrame, tables: Tables | None = None) -> DataFrame:
     """The same, with a hash of each row's text, as an id may stand on different texts."""
-    sketched = materialize(documents.select("doc_id", tx.text_key().alias("_key"), WORD_SHINGLES.sketch("text").alias("s")).select("doc_id", "_key", "s.*"))
-    items = materialize(sketched.where("text_id is not null and doc_id is not null").groupBy(F.col("text_id").alias("id"))
-                        .agg(F.count("*").alias("copies"), F.min("doc_id").alias("doc_id"), F.first("buckets").alias("buckets")))
+    tables = tables or Tables(documents.sparkSession, "near_duplicates")
+    sketched = tables.keep(documents.select("doc_id", tx.text_key().alias("_key"), WORD_SHINGLES.sketch("text").alias("s")).select("doc_id", "_key", "s.*"))
+    worded = sketched.where("text_id is not null and doc_id is not null").withColumnRenamed("text_id", "id")
+    items = tables.keep(worded.groupBy("id").agg(F.count("*").alias("copies"), F.min("doc_id").alias("doc_id")))
 
     def texts_of(ids: DataFrame) -> DataFrame:
         """A document id may stand on rows with different texts; the row whose text has the id is taken."""
@@ -85,8 +86,8 @@ def _grouped(documents: DataFrame) -> DataFrame:
                  .dropDuplicates(["id"]))
         return once.select("id", "text").union(again.select("id", "text"))
 
-    links = sim.find_links(items, texts_of, WORD_SHINGLES, prune)
-    found = sim.components(links).join(items.select("id", "doc_id"), "id")
+    links = sim.find_links(worded.select("id", "buckets"), items.select("id", "copies"), texts_of, WORD_SHINGLES, tables, prune)
+    found = sim.components(links, tables).join(items.select("id", "doc_id"), "id")
     classes = found.join(found.groupBy("label").agg(F.min("doc_id").alias("class_id")), "label").select("id", "class_id")
     counted = links.groupBy("id").agg(F.sum("links").alias("links"))
     known = (items.select("id", "copies", "doc_id").join(classes, "id", "left").join(counted, "id", "left")
@@ -107,9 +108,11 @@ def one_of_each_group(documents: DataFrame) -> DataFrame:
 
     Of rows that repeat an id and a text, one is kept.
     """
-    grouped = materialize(_grouped(documents))
-    dropped = grouped.where("class_id <> doc_id").select(F.col("doc_id").alias("_id"), "_key").distinct()
-    kept = documents.join(dropped, (F.col("doc_id") == F.col("_id")) & (tx.text_key() == F.col("_key")), "left_anti")
-    repeated = grouped.where("doc_id is not null").groupBy(F.col("doc_id").alias("_id")).count().where("count > 1").select("_id")
-    once = kept.join(repeated, F.col("doc_id") == F.col("_id"), "left_anti")
-    return once.union(kept.join(repeated, F.col("doc_id") == F.col("_id"), "left_semi").dropDuplicates(["doc_id", "text"]))
+    tables = Tables(documents.sparkSession, "near_duplicates")
+    grouped = tables.keep(_grouped(documents, tables))
+    one, key = tx.unused(documents, "_id", "_key")
+    dropped = grouped.where("class_id <> doc_id").select(F.col("doc_id").alias(one), F.col("_key").alias(key)).distinct()
+    kept = documents.join(dropped, (F.col("doc_id") == F.col(one)) & (tx.text_key() == F.col(key)), "left_anti")
+    repeated = grouped.where("doc_id is not null").groupBy(F.col("doc_id").alias(one)).agg(F.count("*").alias(key)).where(F.col(key) > 1).select(one)
+    once = kept.join(repeated, F.col("doc_id") == F.col(one), "left_anti")
+    return once.union(kept.join(repeated, F.col("doc_id") == F.col(one), "left_semi").dropDuplicates(["doc_id", "text"]))

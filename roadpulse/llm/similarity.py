@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -19,10 +20,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from roadpulse.llm import text as tx
-from roadpulse.session import materialize
+from roadpulse.llm.storage import Tables
 
 BLOCK = 1000
 """Texts of a bucket that are compared with as many others in one task."""
+ROUND = 5
+"""Bands whose buckets are counted at a time, which bounds the disk that this takes."""
 _CHUNK = 4096
 _SLICE = 1 << 16
 """Bytes of text that are hashed at a time, so that the arrays stay in the processor's cache."""
@@ -224,48 +227,68 @@ def _linked(shingles: Shingles, prune: Callable | None):
     return run
 
 
-def find_links(items: DataFrame, texts_of: Callable[[DataFrame], DataFrame], shingles: Shingles, prune: Callable | None = None) -> DataFrame:
+def _meeting(sketches: DataFrame, shingles: Shingles, tables: Tables) -> DataFrame:
+    """``id``, ``band`` and ``bucket`` of all texts in buckets where others stand too.
+
+    Members are counted before any bucket is gathered, a few bands at a time, so that a large bucket fills no task.
+    """
+    found = []
+    for low in range(0, shingles.bands, ROUND):
+        dealt = (sketches.select("id", F.posexplode(F.slice("buckets", low + 1, ROUND)).alias("band", "bucket"))
+                 .withColumn("band", F.col("band") + low))
+        shared = tables.keep(dealt.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("bucket"))
+        found.append(tables.keep(dealt.join(tx.sent_if_small(shared), "bucket", "left_semi").distinct()))
+        tables.drop(shared)
+    members = tables.keep(reduce(DataFrame.union, found))
+    tables.drop(*found)
+    return members
+
+
+def find_links(sketches: DataFrame, copies: DataFrame, texts_of: Callable[[DataFrame], DataFrame], shingles: Shingles, tables: Tables,
+               prune: Callable | None = None) -> DataFrame:
     """Links between distinct texts of at least the threshold's Jaccard similarity.
 
-    ``items`` has ``id``, ``copies`` and ``buckets``, one row per distinct text; ``texts_of`` adds ``text`` to a
-    frame with ``id``.  Returns ``id``, ``root`` (an id that the text is connected to) and ``links`` (copies of
-    other texts that it is linked to); the sum of ``links`` over an id counts each linked row once.
+    ``sketches`` has ``id`` and ``buckets``, where rows may repeat, and ``copies`` has ``id`` and ``copies``, one row
+    per distinct text; ``texts_of`` gives ``id`` and ``text`` of the ids in a frame.  Returns ``id``, ``root`` (an id
+    that the text is connected to) and ``links`` (copies of other texts that it is linked to); the sum of ``links``
+    over an id counts each linked row once.
     """
-    meeting = Window.partitionBy("bucket").orderBy("id")
-    dealt = materialize(items.select("id", "copies", F.posexplode("buckets").alias("band", "bucket"))
-                        .withColumn("met", F.coalesce(F.lag("id").over(meeting), F.lead("id").over(meeting)))
-                        .where("met is not null").drop("met"))
+    dealt = _meeting(sketches, shingles, tables)
     groups = (dealt.groupBy("bucket").agg(F.min("band").alias("band"), F.count("*").alias("n"), F.min("id").alias("first"),
                                           F.bit_xor(F.xxhash64("id")).alias("members"))
               .groupBy("n", "first", "members").agg(F.min(F.struct("band", "bucket")).alias("kept"))
               .select("kept.bucket", "n"))
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    members = (dealt.join(groups, "bucket")
+    members = (dealt.join(groups, "bucket").join(copies, "id")
                .withColumn("block", F.pmod(F.xxhash64("id", "bucket"), blocks).cast("int"))
                .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
                .select("id", "copies", "band", "bucket", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
-    members = materialize(members)
-    texts = texts_of(members.select("id").distinct()).select("id", "text")
+    members = tables.keep(members)
+    tables.drop(dealt)
+    texts = tables.keep(texts_of(tables.keep(members.select("id").distinct())).select("id", "text"))
     group = ["bucket", "low", "high"]
-    return materialize(members.join(texts, "id").repartition(*group).sortWithinPartitions(*group, "id")
-                       .mapInArrow(_linked(shingles, prune), "id long, root long, links long"))
+    links = tables.keep(members.join(texts, "id").repartition(*group).sortWithinPartitions(*group, "id")
+                        .mapInArrow(_linked(shingles, prune), "id long, root long, links long"))
+    tables.drop(members, texts)
+    return links
 
 
-def components(edges: DataFrame) -> DataFrame:
+def components(edges: DataFrame, tables: Tables) -> DataFrame:
     """The connected component of every ``id`` in ``edges`` (``id``, ``root``), named by its smallest id.
 
     Each round lets every id take the smallest label around it, then that label's own label; rounds end when
-    no label changes.  The state is checkpointed, so a lost executor costs one round at most.
+    no label changes.  The state is written after each, so a lost executor costs one round at most.
     """
     edges = edges.select("id", "root").where("id <> root").distinct()
-    edges = materialize(edges.union(edges.select("root", "id")).distinct())
-    labels = materialize(edges.groupBy("id").agg(F.min("root").alias("low")).select("id", F.least("id", "low").alias("label")))
+    edges = tables.keep(edges.union(edges.select("root", "id")).distinct())
+    labels = tables.keep(edges.groupBy("id").agg(F.min("root").alias("low")).select("id", F.least("id", "low").alias("label")))
     while True:
         near = (edges.join(labels.withColumnRenamed("id", "root"), "root").groupBy("id").agg(F.min("label").alias("near")))
         lower = labels.join(near, "id").select("id", "label", F.least("label", "near").alias("lower"))
         jumped = labels.select(F.col("id").alias("lower"), F.col("label").alias("jump"))
-        lower = materialize(lower.join(jumped, "lower").select("id", "label", F.least("lower", "jump").alias("lower")))
-        done = lower.where("lower < label").isEmpty()
-        labels = lower.select("id", F.col("lower").alias("label"))
-        if done:
-            return labels
+        lower = tables.keep(lower.join(jumped, "lower").select("id", F.least("lower", "jump").alias("label"), (F.least("lower", "jump") < F.col("label")).alias("moved")))
+        tables.drop(labels)
+        labels = lower
+        if lower.where("moved").isEmpty():
+            tables.drop(edges)
+            return lower.select("id", "label")

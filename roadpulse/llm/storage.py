@@ -7,10 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from roadpulse.session import job_dir
 
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 class Tables:
     """Tables that one run of a job writes and reads back.
 
-    They cut lineage as checkpoints do, survive lost executors, and take less disk.
+    They cut lineage as checkpoints do, survive lost executors, and take less disk: the shuffle files behind a table
+    go as soon as it is written.
     """
 
     def __init__(self, spark: SparkSession, name: str):
@@ -20,7 +24,12 @@ class Tables:
     def keep(self, frame: DataFrame) -> DataFrame:
         """Write ``frame`` and continue from the written copy."""
         path, self.count = f"{self.folder}/{self.count}", self.count + 1
-        frame.write.option("compression", "zstd").parquet(path)
+        before = self.spark.conf.get(_FREE_SHUFFLES, "false")
+        self.spark.conf.set(_FREE_SHUFFLES, "true")
+        try:
+            frame.write.option("compression", "zstd").parquet(path)
+        finally:
+            self.spark.conf.set(_FREE_SHUFFLES, before)
         kept = self.spark.read.schema(frame.schema).parquet(path)
         self.paths[id(kept)] = path
         return kept

@@ -125,11 +125,22 @@ def texts_of(documents: DataFrame) -> DataFrame:
 
 
 BROADCAST_ROWS = 2_000_000
+BROADCAST_BYTES = 64 << 20
 
 
-def sent_if_small(frame: DataFrame, rows: DataFrame | None = None, most: int = BROADCAST_ROWS) -> DataFrame:
-    """``frame``, to be broadcast in a join if it (or ``rows``, from which it is gathered) has at most ``most`` rows.
+def sent_if_small(frame: DataFrame) -> DataFrame:
+    """``frame``, to be broadcast in a join if it has at most 2,000,000 rows and 64 MB; else it is joined by a shuffle."""
+    size = F.octet_length(F.to_json(F.struct(*frame.columns)))
+    rows, held = frame.select(size.alias("size")).limit(BROADCAST_ROWS + 1).agg(F.count("*"), F.sum("size")).first()
+    return F.broadcast(frame) if rows <= BROADCAST_ROWS and (held or 0) <= BROADCAST_BYTES else frame
 
-    The rows are narrow: keys and line numbers.  Larger frames are joined by a shuffle.
-    """
-    return F.broadcast(frame) if (rows if rows is not None else frame).limit(most + 1).count() <= most else frame
+
+def unused(frame: DataFrame, *names: str) -> list[str]:
+    """``names``, each made longer until ``frame`` has no column of that name in any case."""
+    taken = {c.lower() for c in frame.columns}
+    found = []
+    for name in names:
+        while name.lower() in taken:
+            name += "_"
+        found.append(name)
+    return found
