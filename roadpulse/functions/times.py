@@ -26,9 +26,16 @@ def parse_time(col: Column | str, pattern: str) -> Column:
     return F.try_to_timestamp(_c(col), F.lit(pattern)).cast("timestamp_ntz")
 
 
-def parse_observed_time(col: Column | str = "observed_text", pattern: str = OBSERVED_PATTERN) -> Column:
-    """Observation time of a reading; other text or NULL gives NULL."""
-    return parse_time(col, pattern)
+def parse_observed_time(col: Column | str = "observed_text", pattern: str = OBSERVED_PATTERN, strict: bool = False) -> Column:
+    """Observation time of a reading; NULL gives NULL.
+
+    Other text gives NULL as well, or fails the job if ``strict``.
+    """
+    parsed = parse_time(col, pattern)
+    if not strict:
+        return parsed
+    unreadable = F.raise_error(F.concat(F.lit("unreadable observation time: "), _c(col))).cast("timestamp_ntz")
+    return F.when(_c(col).isNotNull() & parsed.isNull(), unreadable).otherwise(parsed)
 
 
 def parse_counted_time(col: Column | str = "counted_text") -> Column:

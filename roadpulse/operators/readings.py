@@ -21,9 +21,9 @@ def keyed(readings: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     return readings.select(trim_key("segment").alias("segment"), *extra)
 
 
-def with_observed_at(df: DataFrame, source: str = "observed_text", name: str = "observed_at") -> DataFrame:
-    """Add the parsed observation time (NULL for text that does not fit the pattern)."""
-    return df.withColumn(name, parse_observed_time(source))
+def with_observed_at(df: DataFrame, source: str = "observed_text", name: str = "observed_at", strict: bool = False) -> DataFrame:
+    """Add the parsed observation time; text that does not fit the pattern gives NULL, or fails the job if ``strict``."""
+    return df.withColumn(name, parse_observed_time(source, strict=strict))
 
 
 def with_baseline(df: DataFrame, columns: Sequence[str] = WEEK_SPEED_COLUMNS) -> DataFrame:

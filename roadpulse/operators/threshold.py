@@ -29,15 +29,17 @@ def qualifying_readings(
     lookup: DataFrame,
     threshold: float = DEFAULT_THRESHOLD,
     columns: Sequence[str] = ("observed_text",),
+    strict: bool = False,
 ) -> DataFrame:
     """Known readings at or above the threshold, with trimmed key and ``observed_at``.
 
     The threshold filter runs on the raw scan (pushed down), the key is
-    trimmed, and a semi join against the lookup keeps known segments.
+    trimmed, and a semi join against the lookup keeps known segments.  With
+    ``strict``, unreadable time text in a qualifying reading fails the job.
     """
     cols = list(dict.fromkeys(["observed_text", *columns]))
     df = keyed(readings.where(above("speed_pct", threshold)), cols)
-    return with_observed_at(only_known(df, lookup))
+    return with_observed_at(only_known(df, lookup), strict=strict)
 
 
 def spans(df: DataFrame, keys: Sequence[str], time_col: str = "observed_at") -> DataFrame:
@@ -71,15 +73,17 @@ def threshold_report(
     readings: DataFrame,
     lookup: DataFrame,
     threshold: float = DEFAULT_THRESHOLD,
+    strict: bool = False,
 ) -> DataFrame:
     """For each known segment: first time at or above the threshold, and minutes spanned.
 
     Columns ``segment``, ``start_time`` ('HH:mm' of the earliest qualifying
     time) and ``duration_min`` (earliest to latest, unrounded; dips below the
     threshold and day changes inside the span count).  Segments whose times
-    never parse keep a row with NULL start and duration.
+    never parse keep a row with NULL start and duration, unless ``strict``
+    lets such text fail the job.
     """
-    qual = qualifying_readings(readings, lookup, threshold)
+    qual = qualifying_readings(readings, lookup, threshold, strict=strict)
     return order_report(report_columns(spans(qual, ["segment"])))
 
 

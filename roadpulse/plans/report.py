@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roadpulse.functions import day_of, format_hour_minute, format_time_of_day, minutes_between
+from roadpulse.functions import day_of, format_hour_minute, format_time_of_day, minutes_between, row_to_json
 from roadpulse.operators.lookup import only_known, segment_roads_pairs, with_road
 from roadpulse.operators.readings import keyed, with_baseline, with_observed_at
 from roadpulse.operators.views import preview_rows, sql_over_view
@@ -26,9 +26,10 @@ from roadpulse.operators.threshold import (
     threshold_sweep as sweep,
 )
 from roadpulse.plans import sql_parts as q
-from roadpulse.schemas import SOURCE_COLUMNS, WEEK_TIME_COLUMNS
-from roadpulse.session import job_dir
+from roadpulse.schemas import REPORT_HEADER, SOURCE_COLUMNS, WEEK_TIME_COLUMNS
+from roadpulse.session import job_dir, materialize
 from roadpulse.sinks.files import publish_report
+from roadpulse.sources.jdbc import named_readings
 from roadpulse.sources.tables import readings as load_readings
 from roadpulse.sources.tables import segment_roads as load_lookup
 
@@ -56,6 +57,21 @@ def threshold_duration_report(
     return report
 
 
+def publish_source_report(table: DataFrame, lookup: DataFrame, path: str, threshold: float = DEFAULT_THRESHOLD, strict: bool = False) -> DataFrame:
+    """The report over the database's own table, published as one JSON object per line at ``path``.
+
+    ``table`` has the database's column names, and so have the records.  With
+    ``strict``, unreadable time text fails the job before earlier output is
+    replaced.  Returns ``segment`` and ``record``, read back from the file.
+    """
+    report = materialize(threshold_report(named_readings(table), lookup, threshold, strict))
+    records = report.select(*[F.col(column).alias(name) for name, column in REPORT_HEADER.items()])
+    records.select(row_to_json(*REPORT_HEADER).alias("value")).write.mode("overwrite").text(path)
+    written = table.sparkSession.read.text(path)
+    key = next(name for name, column in REPORT_HEADER.items() if column == "segment")
+    return written.select(F.from_json("value", f"`{key}` string")[key].alias("segment"), F.col("value").alias("record"))
+
+
 def shortest_durations_preview(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
     """The first ``n`` rows of the report: segments with the shortest spans.
 
@@ -158,9 +174,9 @@ def observations_projection(spark: SparkSession, tables_dir: str, view: str = "s
     )
 
 
-def project_enriched(df: DataFrame) -> DataFrame:
-    """Narrow joined readings to what the report's detail shows."""
-    return df.select("segment", "speed", "observed_text", "speed_pct", "baseline_speed", "road")
+def project_enriched(df: DataFrame, *more) -> DataFrame:
+    """Narrow joined readings to what the report's detail shows, and ``more``."""
+    return df.select("reading_id", "segment", "speed", "observed_text", "speed_pct", "baseline_speed", "road", *more)
 
 
 def qualifying_observations(spark: SparkSession, tables_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
@@ -172,10 +188,7 @@ def qualifying_observations(spark: SparkSession, tables_dir: str, threshold: flo
     cols = ["reading_id", "speed", "observed_text", "speed_pct", *[f"week_speed_{i}" for i in range(1, 13)]]
     df = keyed(load_readings(spark, tables_dir).where(above("speed_pct", threshold)), cols)
     df = with_observed_at(with_baseline(with_road(df, load_lookup(spark, tables_dir))))
-    return df.select(
-        "reading_id", "segment", "speed", "observed_text", "speed_pct", "baseline_speed", "road", "observed_at",
-        format_time_of_day("observed_at").alias("time_of_day"),
-    )
+    return project_enriched(df, "observed_at", format_time_of_day("observed_at").alias("time_of_day"))
 
 
 def enriched_history(spark: SparkSession, tables_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:

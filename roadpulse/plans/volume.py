@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roadpulse.functions import hour_start, parse_counted_time, parse_grouped_count, trim_key
+from roadpulse.functions import epoch_seconds, hour_start, parse_counted_time, parse_grouped_count, trim_key
 from roadpulse.operators.lookup import segment_roads_pairs
 from roadpulse.operators.readings import timed_segment_readings
+from roadpulse.operators.sequence import last_known, with_bucket
+from roadpulse.operators.threshold import DEFAULT_THRESHOLD
 from roadpulse.plans import sql_parts as q
 from roadpulse.sources.tables import readings as load_readings
 from roadpulse.sources.tables import segment_roads as load_lookup
@@ -127,6 +129,55 @@ def road_volume_weighted_speed(spark: SparkSession, tables_dir: str) -> DataFram
     return agg.select("road", "hour_start", (F.col("vs") / F.col("vehicles")).alias("weighted_speed"), "vehicles", "segments")
 
 
+def speed_at_count_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each segment and counting interval: its vehicles, and the speed last measured when it began.
+
+    An as-of join: readings and counts are stacked in time order and each
+    count takes the latest reading before it, however old.
+    """
+    counts = typed_volumes(distinct_lines(load_volumes(spark, tables_dir))).where(F.col("counted_at").isNotNull())
+    counts = counts.groupBy("segment", F.col("counted_at").alias("at")).agg(F.sum("vehicles").alias("vehicles"))
+    measured = timed_segment_readings(load_readings(spark, tables_dir).where(F.col("speed").isNotNull()), ["speed", "loaded_at"])
+    offers = measured.select("segment", F.col("observed_at").alias("at"), F.lit(False).alias("counted"), "loaded_at", "reading_id",
+                             F.struct("reading_id", "observed_at", "speed").alias("reading"))
+    stacked = offers.unionByName(counts.withColumn("counted", F.lit(True)), allowMissingColumns=True)
+    found = last_known(with_bucket(stacked, "at"), ["segment"], ["at", "counted", "loaded_at", "reading_id"], "reading", "last")
+    return found.where("counted").select("segment", F.col("at").alias("counted_at"), "vehicles", "last.reading_id", "last.observed_at", "last.speed")
+
+
+COUNT_SECONDS = 900
+"""Length of a counting interval."""
+
+
+def traffic_above_threshold(spark: SparkSession, tables_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Per road: vehicles counted while their segment stood at or above the threshold, below it, or unknown.
+
+    An interval meets the readings of the one or two quarter hours that it
+    touches, so intervals may start at any minute.
+    """
+    lines = typed_volumes(distinct_lines(load_volumes(spark, tables_dir))).where("counted_at is not null and vehicles is not null")
+    counts = lines.groupBy("segment", "counted_at").agg(F.sum("vehicles").alias("vehicles"))
+    begin = epoch_seconds("counted_at")
+    touched = F.array_distinct(F.array(*[F.floor((begin + s) / COUNT_SECONDS) for s in (0, COUNT_SECONDS - 1)]))
+    spans = counts.select("segment", "counted_at", begin.alias("begin"), F.explode(touched).alias("quarter"))
+    df = timed_segment_readings(load_readings(spark, tables_dir).where(F.col("speed_pct").isNotNull()), ["speed_pct"])
+    df = df.select("segment", epoch_seconds("observed_at").alias("second"), "speed_pct").withColumn("quarter", F.floor(F.col("second") / COUNT_SECONDS))
+    inside = (F.col("second") >= F.col("begin")) & (F.col("second") < F.col("begin") + COUNT_SECONDS)
+    levels = df.join(spans, ["segment", "quarter"]).where(inside).groupBy("segment", "counted_at").agg(F.round(F.avg("speed_pct"), 6).alias("level"))
+    per_segment = counts.join(levels, ["segment", "counted_at"], "left").groupBy("segment").agg(*_by_level(threshold))
+    per_road = (per_segment.join(segment_roads_pairs(load_lookup(spark, tables_dir)).where(F.col("road").isNotNull()), "segment")
+                .groupBy("road").agg(*[F.sum(c).alias(c) for c in ("vehicles", "above", "below", "unknown")]))
+    known = F.col("above") + F.col("below")
+    return per_road.withColumn("share_above", F.when(known > 0, F.col("above") / known))
+
+
+def _by_level(threshold: float):
+    level = F.col("level")
+    kinds = {"vehicles": F.lit(True), "above": level >= threshold, "below": level < threshold, "unknown": level.isNull()}
+    return [F.sum(F.when(test, F.col("vehicles")).otherwise(0)).alias(name) for name, test in kinds.items()]
+
+
+
 # --- DuckDB statements restating the results -------------------------------------------
 
 _TYPED = (
@@ -195,3 +246,32 @@ SELECT l.road, p.hour_start, sum(p.v * p.s) / sum(p.v) AS weighted_speed, CAST(s
        count(DISTINCT p.segment) AS segments
 FROM p JOIN (SELECT DISTINCT segment, road FROM segment_roads) l USING (segment) GROUP BY 1, 2
 """
+
+SPEED_AT_COUNT_TIME_SQL = f"""
+WITH counts AS (
+  SELECT {q.key()} AS segment, {q.counted_at()} AS counted_at, CAST(sum({q.grouped_count('vehicle_count')}) AS BIGINT) AS vehicles
+  FROM (SELECT DISTINCT segment, counted_text, vehicle_class, vehicle_count FROM volume_counts)
+  WHERE {q.counted_at()} IS NOT NULL GROUP BY 1, 2),
+measured AS (
+  SELECT {q.key()} AS segment, {q.observed_at()} AS observed_at, reading_id, speed FROM {q.DEDUP} WHERE speed IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY {q.key()}, {q.observed_at()} ORDER BY loaded_at DESC, reading_id DESC) = 1)
+SELECT c.segment, c.counted_at, c.vehicles, m.reading_id, m.observed_at, m.speed
+FROM counts c ASOF LEFT JOIN (SELECT * FROM measured WHERE observed_at IS NOT NULL) m ON c.segment = m.segment AND c.counted_at >= m.observed_at
+"""
+
+TRAFFIC_ABOVE_THRESHOLD_SQL = f"""
+WITH counts AS (
+  SELECT {q.key()} AS segment, {q.counted_at()} AS counted_at, {q.grouped_count('vehicle_count')} AS vehicles
+  FROM (SELECT DISTINCT segment, counted_text, vehicle_class, vehicle_count FROM volume_counts)),
+r AS (SELECT {q.key()} AS segment, {q.observed_at()} AS observed_at, speed_pct FROM {q.DEDUP} WHERE speed_pct IS NOT NULL),
+levels AS (
+  SELECT c.segment, c.counted_at, round(avg(speed_pct), 6) AS level FROM (SELECT DISTINCT segment, counted_at FROM counts) c
+  JOIN r ON r.segment = c.segment AND r.observed_at >= c.counted_at AND r.observed_at < c.counted_at + INTERVAL 15 MINUTES GROUP BY 1, 2),
+placed AS (
+  SELECT road, vehicles, level FROM counts c JOIN (SELECT DISTINCT segment, road FROM segment_roads WHERE road IS NOT NULL) USING (segment)
+  LEFT JOIN levels l ON l.segment = c.segment AND l.counted_at = c.counted_at WHERE c.counted_at IS NOT NULL AND vehicles IS NOT NULL)
+SELECT road, CAST(sum(vehicles) AS BIGINT) AS vehicles, CAST(coalesce(sum(vehicles) FILTER (level >= 50), 0) AS BIGINT) AS above,
+       CAST(coalesce(sum(vehicles) FILTER (level < 50), 0) AS BIGINT) AS below, CAST(coalesce(sum(vehicles) FILTER (level IS NULL), 0) AS BIGINT) AS unknown,
+       sum(vehicles) FILTER (level >= 50) / nullif(sum(vehicles) FILTER (level IS NOT NULL), 0) AS share_above
+FROM placed GROUP BY 1
+"""
