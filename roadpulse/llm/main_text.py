@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 from roadpulse.sources import read_table
 
 LABELLED_PAGES = 2000
-"""At most this many pages with a named article are used to learn the weights."""
+"""At most this many pages are looked through for a named article, to learn the weights."""
+LEARNED_TAGS = 500
+"""Weights are learned for so many of the most frequent tags; HTML has about 110, and others count as unknown."""
 UNKNOWN_TAG = -2.0
 
 _MARKUP = re.compile(r"<!--|<[!?]|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)")
@@ -37,10 +39,15 @@ _LEFT_OUT = {"nav", "footer", "aside", "form", "button", "select", "head", "menu
 _NOTICES = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "cookie", "cookies",
             "disqus", "footer", "menu", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related", "share",
             "sidebar", "social", "sponsored", "subscribe"}
+_STATES = {"has", "no", "not", "with", "without", "is", "open", "closed", "enabled", "disabled", "on", "off"}
+"""Beside these a word such as ``sidebar`` in a class tells of the page's layout, not of what the element is."""
 _SPACE = re.compile(r"\s+")
 _CLOSED_BY = {"p": {"p"}, "li": {"li"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}}
 
 
+_KEPT, _CALLED_OUT, _OUT = range(3)
+
+
 @dataclass
 class Page:
     """A page as a run of tags and texts, with the elements that span them."""
@@ -54,15 +61,34 @@ class Page:
     """Name, first and last (exclusive) text of each element."""
 
 
+def _is_notice(names: str) -> bool:
+    """Whether a class, id or role says that an element is a menu, an advert, a comment or the like."""
+    words = [set(re.split(r"[_-]+", name)) for name in names.lower().split()]
+    return any(name & _NOTICES and not name & _STATES for name in words)
+
+
 def parse(source: str) -> Page:
-    """Cut a page into tags and texts; unclosed elements end with their parent, unclosed markup with the page."""
-    page, open_elements, at = Page(), [("", 0, False)], 0
-    left_out = article = 0
+    """Cut a page into tags and texts; unclosed elements end with their parent, unclosed markup with the page.
+
+    Texts in menus, forms and the like do not count.  Elements that only their class or id calls so do count where
+    they hold a headline, or an article or main part of another name.
+    """
+    page, open_elements, at = Page(), [("", 0, _KEPT)], 0
+    article = 0
+    outs: list[tuple[int, int]] = []
+    heads: list[int] = []
+
+    def close() -> str:
+        name, first, out = open_elements.pop()
+        page.elements.append((name, first, len(page.texts)))
+        if out == _OUT or (out == _CALLED_OUT and not (heads and heads[-1] >= first)):
+            outs.append((first, len(page.texts)))
+        return name
+
     page.tags.append("")
     while True:
         found = _MARKUP.search(source, at)
         page.texts.append(source[at : found.start() if found else len(source)])
-        page.counted.append(not left_out)
         if not found:
             break
         closing, name = found[1], (found[2] or "").lower()
@@ -78,9 +104,7 @@ def parse(source: str) -> Page:
         if closing:
             if any(name == x[0] for x in open_elements):
                 while True:
-                    top, first, out = open_elements.pop()
-                    page.elements.append((top, first, len(page.texts)))
-                    left_out -= out
+                    top = close()
                     article -= top in ("article", "main")
                     if top == name:
                         break
@@ -92,15 +116,18 @@ def parse(source: str) -> Page:
             at = end.start() if end else len(source)
             continue
         while open_elements[-1][0] in _CLOSED_BY.get(name, ()):
-            top, first, out = open_elements.pop()
-            page.elements.append((top, first, len(page.texts)))
-            left_out -= out
-        names = {word for groups in _NAMES.findall(source, found.end(), at) for word in re.split(r"[\s_-]+", "".join(groups).lower())}
-        out = name in _LEFT_OUT or (name == "header" and not article) or (name not in ("html", "body", "article", "main") and bool(names & _NOTICES))
+            close()
+        called = name not in ("html", "body", "main") and any(_is_notice("".join(groups)) for groups in _NAMES.findall(source, found.end(), at))
+        out = _OUT if name in _LEFT_OUT or (name == "header" and not article) else _CALLED_OUT if called else _KEPT
+        if out == _KEPT and name in ("h1", "article", "main"):
+            heads.append(len(page.texts))
         open_elements.append((name, len(page.texts), out))
-        left_out += out
         article += name in ("article", "main")
-    page.elements += [(name, first, len(page.texts)) for name, first, _ in reversed(open_elements)]
+    while open_elements:
+        close()
+    page.counted = [True] * len(page.texts)
+    for first, last in outs:
+        page.counted[first:last] = [False] * (last - first)
     return page
 
 
@@ -158,7 +185,7 @@ def tag_counts(source: str) -> list[tuple[str, int, int]]:
 
 
 def learn_weights(pages: DataFrame, most: int = LABELLED_PAGES) -> dict[str, float]:
-    """Weights from at most ``most`` pages, chosen by a hash of their id, of those whose markup names the article.
+    """Weights from those of at most ``most`` pages, chosen by a hash of their id, whose markup names the article.
 
     A tag costs more the likelier it stands outside articles; a word scores 1.  Without such pages every tag
     costs the same.
@@ -173,7 +200,7 @@ def learn_weights(pages: DataFrame, most: int = LABELLED_PAGES) -> dict[str, flo
 
     counts = (pages.select("page_id", "html").join(F.broadcast(chosen), "page_id").select("html")
               .mapInArrow(run, "tag string, inside long, outside long").groupBy("tag").agg(F.sum("inside"), F.sum("outside"))
-              .orderBy(F.desc(F.sum("inside") + F.sum("outside")), "tag").limit(500).collect())
+              .orderBy(F.desc(F.sum("inside") + F.sum("outside")), "tag").limit(LEARNED_TAGS).collect())
     return {tag: 1.0 if not tag else -0.2 - 4 * (outside + 1) / (inside + outside + 2) for tag, inside, outside in counts}
 
 
