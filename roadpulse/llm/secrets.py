@@ -51,12 +51,18 @@ def find_secrets(documents: DataFrame, scope: int = SCOPE) -> DataFrame:
     found = (documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
              .select("doc_id", all_of(_RULES).alias("ruled"), all_of(_PARTS).alias("parts"))
              .select("doc_id", F.filter("ruled", _passes).alias("confirmed"), F.concat(F.filter("ruled", lambda x: ~_passes(x)), "parts").alias("parts"))
-             .select("doc_id", F.monotonically_increasing_id().alias("row"), "confirmed", F.filter("parts", lambda p: ~F.exists(
-                 "confirmed", lambda c: (c["start"] < p["end"]) & (p["start"] < c["end"]))).alias("parts")))
+             .select("doc_id", F.monotonically_increasing_id().alias("row"), "confirmed", "parts"))
     found = materialize(found)
-    role = F.element_at(F.create_map(*(F.lit(x) for pair in _ROLE.items() for x in pair)), F.col("p.kind"))
-    parts = (found.where(F.size("parts") > 0).select("row", F.size("confirmed").alias("n"), F.posexplode(F.concat("confirmed", "parts")).alias("at", "p"))
-             .select("row", "p", (F.col("at") >= F.col("n")).alias("weak"), role.alias("role"), F.floor(F.col("p.start") / scope).alias("scope")))
+    role = F.element_at(F.create_map(*(F.lit(x) for pair in _ROLE.items() for x in pair)), F.col("kind"))
+
+    def each(spans: str) -> DataFrame:
+        return found.where(F.size("parts") > 0).select("row", F.explode(spans).alias("p")).select("row", "p.*")
+
+    weak = sp.with_meeting(each("parts"), each("confirmed"), "known").where("not known").drop("known")
+    parts = (weak.withColumn("weak", F.lit(True)).unionByName(each("confirmed").withColumn("weak", F.lit(False)))
+             .select("row", F.struct("kind", "start", "end", "match", "before", "after").alias("p"), "weak", role.alias("role"),
+                     F.floor(F.col("start") / scope).alias("scope")))
+    parts = materialize(parts)
     near = parts.select("row", F.col("p.start").alias("other"), F.col("role").alias("other_role"),
                         F.explode(F.sequence(F.col("scope") - 1, F.col("scope") + 1)).alias("scope"))
     complementary = (F.col("role") != F.col("other_role")) & ((F.col("role") == "secret") | (F.col("other_role") == "secret"))
