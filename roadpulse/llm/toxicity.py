@@ -20,7 +20,11 @@ SLOTS = 1 << 20
 LABELLED_ROWS = 20_000
 """At most this many labelled documents are used to fit the machine."""
 TERMS = 256
-"""Hashed terms with weights: those whose share differs most between toxic and other documents."""
+"""Hashed terms that get weights for themselves: those whose share differs most between toxic and other documents."""
+PAIRS = 64
+"""Pairs that bring in more terms: those that tell the two kinds apart together, and more clearly than either term alone."""
+PAIRED_TERMS = 2048
+"""Pairs are looked for among so many terms, the most frequent ones of toxic documents."""
 LEAST_DOCUMENTS = 5
 LEAST_APART = 5
 """Standard errors by which a term's share must differ between the two kinds to count."""
@@ -33,25 +37,58 @@ def terms_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     return (words % np.uint64(SLOTS)).astype(np.int32), first
 
 
+def _apart(found: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """By how many standard errors shares differ between the two kinds; 0 for what is too rare to tell."""
+    spread = np.sqrt((found.sum(0) + 1) / sizes.sum() * (1 / sizes).sum())
+    return np.where(found.sum(0) >= LEAST_DOCUMENTS, np.abs(found[1] / sizes[1] - found[0] / sizes[0]) / spread, 0)
+
+
+def choose_terms(slots: np.ndarray, owner: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """The terms that tell toxic documents apart, alone or in pairs; each document's terms are given once."""
+    found = np.stack([np.bincount(slots[toxic[owner] == k], minlength=SLOTS) for k in (0, 1)])
+    sizes = np.maximum(np.bincount(toxic, minlength=2), 1)
+    alone = _apart(found, sizes)
+    chosen = np.argsort(-alone, kind="stable")[:TERMS]
+    chosen = chosen[alone[chosen] >= LEAST_APART]
+
+    often = np.argsort(-found[1], kind="stable")[:PAIRED_TERMS]
+    often = often[found[1][often] >= LEAST_DOCUMENTS]
+    place = np.full(SLOTS, -1)
+    place[often] = np.arange(len(often))
+    known = place[slots] >= 0
+    owner, column = owner[known], place[slots[known]]
+    together = np.zeros((2, len(often), len(often)), np.float32)
+    for low in range(0, len(toxic), 2000):
+        part = slice(*np.searchsorted(owner, [low, low + 2000]))
+        x = np.zeros((min(2000, len(toxic) - low), len(often)), np.float32)
+        x[owner[part] - low, column[part]] = 1
+        for k in (0, 1):
+            rows = x[toxic[low : low + 2000] == k]
+            together[k] += rows.T @ rows
+    pairs = np.triu(_apart(together, sizes), 1)
+    # A word beside a telling one tells as much; only what the two say beyond that counts.
+    pairs[pairs < np.maximum(LEAST_APART + 1, 1.5 * np.maximum(alone[often][:, None], alone[often][None, :]))] = 0
+    best = np.argsort(-pairs, axis=None, kind="stable")[:PAIRS] if len(often) else np.zeros(0, np.int64)
+    both = np.unravel_index(best[pairs.ravel()[best] > 0], pairs.shape)
+    return np.unique(np.concatenate([chosen, *(often[b] for b in both)]))
+
+
 class FactorizationMachine:
     """Logistic regression on terms and on pairs of terms, fitted by full-batch gradient steps."""
 
     def __init__(self, rows: list[np.ndarray], toxic: np.ndarray, rank: int = 4, steps: int = 200, decay: float = 1e-4, seed: int = 5):
         owner = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
         slots = np.concatenate([*rows, np.zeros(0, np.int32)])
-        found = np.stack([np.bincount(slots[toxic[owner] == k], minlength=SLOTS) for k in (0, 1)])
         sizes = np.maximum(np.bincount(toxic, minlength=2), 1)
-        spread = np.sqrt((found.sum(0) + 1) / sizes.sum() * (1 / sizes).sum())
-        apart = np.where(found.sum(0) >= LEAST_DOCUMENTS, np.abs(found[1] / sizes[1] - found[0] / sizes[0]) / spread, 0)
-        chosen = np.argsort(-apart, kind="stable")[:TERMS]
-        self.term = np.full(SLOTS, TERMS, np.int32)
-        chosen = chosen[apart[chosen] >= LEAST_APART]
-        self.term[chosen] = np.arange(len(chosen))
-        x = np.zeros((len(rows), TERMS + 1), np.float32)
+        chosen = choose_terms(slots, owner, toxic)
+        self.count = len(chosen)
+        self.term = np.full(SLOTS, self.count, np.int32)
+        self.term[chosen] = np.arange(self.count)
+        x = np.zeros((len(rows), self.count + 1), np.float32)
         x[owner, self.term[slots]] = 1
-        x[:, TERMS] = 0
+        x[:, self.count] = 0
         random = np.random.default_rng(seed)
-        held = [np.zeros(1, np.float32), np.zeros(TERMS + 1, np.float32), random.normal(0, 0.01, (TERMS + 1, rank)).astype(np.float32)]
+        held = [np.zeros(1, np.float32), np.zeros(self.count + 1, np.float32), random.normal(0, 0.01, (self.count + 1, rank)).astype(np.float32)]
         slow, square = [np.zeros_like(p) for p in held], [np.zeros_like(p) for p in held]
         share = (len(rows) / (2 * sizes))[toxic].astype(np.float32)
         for step in range(1, steps + 1):
@@ -70,9 +107,9 @@ class FactorizationMachine:
     def score(self, slots: np.ndarray, first: np.ndarray) -> np.ndarray:
         """The probability that each text is toxic; a term counts once in a text."""
         terms = self.term[slots]
-        at = np.flatnonzero(terms < TERMS)
-        pairs = np.unique((np.searchsorted(first, at, "right") - 1) * (TERMS + 1) + terms[at])
-        owner, terms = np.divmod(pairs, TERMS + 1)
+        at = np.flatnonzero(terms < self.count)
+        pairs = np.unique((np.searchsorted(first, at, "right") - 1) * (self.count + 1) + terms[at])
+        owner, terms = np.divmod(pairs, self.count + 1)
         count = len(first) - 1
         total = self.bias + np.bincount(owner, self.weight[terms], count)
         for factor in self.factors.T:
