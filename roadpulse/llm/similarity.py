@@ -144,7 +144,7 @@ def overlaps(grams: np.ndarray, first: np.ndarray, rows: np.ndarray) -> np.ndarr
     return total
 
 
-def _linked(shingles: Shingles, prune: Callable | None):
+def _linked(shingles: Shingles, prune: Callable | None, counted: bool):
     """A task function: texts in order of their buckets and blocks, to links and edges.
 
     Shingles and signatures are made for many small buckets at once; only the comparison goes bucket by bucket.
@@ -155,7 +155,7 @@ def _linked(shingles: Shingles, prune: Callable | None):
         pairs = np.triu(np.ones((len(block), len(block)), bool), 1)
         if crossing:
             pairs &= block[:, None] != block[None, :]
-        for earlier in range(band):
+        for earlier in range(band if counted else 0):
             pairs &= buckets[:, earlier][:, None] != buckets[:, earlier][None, :]
         if prune and pairs.any():
             pairs = prune(signatures, pairs, shingles.threshold)
@@ -179,8 +179,11 @@ def _linked(shingles: Shingles, prune: Callable | None):
 
     def links_of(table: pa.Table, starts: np.ndarray) -> pa.RecordBatch:
         parts = [shingles.sets(d, o) for _, d, o in tx.slices(table["text"], _SLICE)]
-        signatures = np.concatenate([shingles.signatures(grams, first) for grams, first, _ in parts])
-        buckets = shingles.buckets(signatures)
+        # Signatures tell which pairs met before and which to drop unseen; who only asks what is connected needs neither.
+        signatures = buckets = np.zeros((len(table), 0), np.uint32)
+        if counted or prune:
+            signatures = np.concatenate([shingles.signatures(grams, first) for grams, first, _ in parts])
+            buckets = shingles.buckets(signatures)
         # The text's number takes the upper bits of each shingle, so one sort gives all sets.
         bits = np.uint64(len(table).bit_length())
         number = np.arange(len(table) + 1, dtype=np.uint64) << (np.uint64(64) - bits)
@@ -245,13 +248,14 @@ def _meeting(sketches: DataFrame, shingles: Shingles, tables: Tables) -> DataFra
 
 
 def find_links(sketches: DataFrame, copies: DataFrame, texts_of: Callable[[DataFrame], DataFrame], shingles: Shingles, tables: Tables,
-               prune: Callable | None = None) -> DataFrame:
+               prune: Callable | None = None, counted: bool = True) -> DataFrame:
     """Links between distinct texts of at least the threshold's Jaccard similarity.
 
     ``sketches`` has ``id`` and ``buckets``, where rows may repeat, and ``copies`` has ``id`` and ``copies``, one row
     per distinct text; ``texts_of`` gives ``id`` and ``text`` of the ids in a frame.  Returns ``id``, ``root`` (an id
     that the text is connected to) and ``links`` (copies of other texts that it is linked to); the sum of ``links``
-    over an id counts each linked row once.
+    over an id counts each linked row once.  Without ``counted``, a row may count more than once, which takes less
+    work and is enough for components.
     """
     dealt = _meeting(sketches, shingles, tables)
     groups = (dealt.groupBy("bucket").agg(F.min("band").alias("band"), F.count("*").alias("n"), F.min("id").alias("first"),
@@ -268,7 +272,7 @@ def find_links(sketches: DataFrame, copies: DataFrame, texts_of: Callable[[DataF
     texts = tables.keep(texts_of(tables.keep(members.select("id").distinct())).select("id", "text"))
     group = ["bucket", "low", "high"]
     links = tables.keep(members.join(texts, "id").repartition(*group).sortWithinPartitions(*group, "id")
-                        .mapInArrow(_linked(shingles, prune), "id long, root long, links long"))
+                        .mapInArrow(_linked(shingles, prune, counted), "id long, root long, links long"))
     tables.drop(members, texts)
     return links
 
