@@ -14,8 +14,8 @@ from roadpulse.llm import text as tx
 from roadpulse.llm.storage import Tables
 from roadpulse.sources import read_table
 
-CHARACTER_SHINGLES = sim.Shingles(size=5, words=False, threshold=0.8, rows=5, bands=15)
-"""A pair at the threshold is missed with probability 0.003, one at 0.9 with 2e-6.
+CHARACTER_SHINGLES = sim.Shingles(size=5, words=False, threshold=0.8, rows=6, bands=20)
+"""A pair at the threshold is missed with probability 0.002, one at 0.9 with 3e-7.
 
 With longer runs of characters, a changed word would set apart lines that are copies of each other."""
 
@@ -44,8 +44,9 @@ def repeated_lines(documents: DataFrame, tables: Tables | None = None) -> DataFr
     def texts_of(ids: DataFrame) -> DataFrame:
         return lines.join(tx.sent_if_small(ids), "id", "left_semi").select("id", F.col("line").alias("text")).dropDuplicates(["id"])
 
-    links = sim.find_links(sketches, items.select("id", "copies"), texts_of, CHARACTER_SHINGLES, tables, counted=False)
+    members = sim.meeting(sketches, CHARACTER_SHINGLES, tables)
     tables.drop(sketches)
+    links = sim.find_links(members, items.select("id", "copies"), texts_of, CHARACTER_SHINGLES, tables, counted=False)
     groups = sim.components(links, tables)
     found = items.select("id", "place", "copies").join(groups, "id", "left").where("copies > 1 or label is not null")
     label = F.coalesce("label", "id")

@@ -78,15 +78,16 @@ def _grouped(documents: DataFrame, tables: Tables | None = None) -> DataFrame:
 
     def texts_of(ids: DataFrame) -> DataFrame:
         """A document id may stand on rows with different texts; the row whose text has the id is taken."""
-        wanted = ids.join(items.select("id", "doc_id"), "id")
+        wanted = tx.sent_if_small(tables.keep(ids.join(items.select("id", "doc_id"), "id")))
         rows = documents.select("doc_id", "text").join(wanted, "doc_id")
         repeated = sketched.groupBy("doc_id").agg(F.count("*").alias("rows")).where("rows > 1").select("doc_id")
+        repeated = tx.sent_if_small(tables.keep(repeated))
         once = rows.join(repeated, "doc_id", "left_anti")
         again = (rows.join(repeated, "doc_id", "left_semi").where(WORD_SHINGLES.sketch("text")["text_id"] == F.col("id"))
                  .dropDuplicates(["id"]))
         return once.select("id", "text").union(again.select("id", "text"))
 
-    links = sim.find_links(worded.select("id", "buckets"), items.select("id", "copies"), texts_of, WORD_SHINGLES, tables, prune)
+    links = sim.find_links(sim.meeting(worded.select("id", "buckets"), WORD_SHINGLES, tables), items.select("id", "copies"), texts_of, WORD_SHINGLES, tables, prune)
     found = sim.components(links, tables).join(items.select("id", "doc_id"), "id")
     classes = found.join(found.groupBy("label").agg(F.min("doc_id").alias("class_id")), "label").select("id", "class_id")
     counted = links.groupBy("id").agg(F.sum("links").alias("links"))
@@ -112,7 +113,9 @@ def one_of_each_group(documents: DataFrame) -> DataFrame:
     grouped = tables.keep(_grouped(documents, tables))
     one, key = tx.unused(documents, "_id", "_key")
     dropped = grouped.where("class_id <> doc_id").select(F.col("doc_id").alias(one), F.col("_key").alias(key)).distinct()
+    dropped = tx.sent_if_small(tables.keep(dropped))
     kept = documents.join(dropped, (F.col("doc_id") == F.col(one)) & (tx.text_key() == F.col(key)), "left_anti")
     repeated = grouped.where("doc_id is not null").groupBy(F.col("doc_id").alias(one)).agg(F.count("*").alias(key)).where(F.col(key) > 1).select(one)
+    repeated = tx.sent_if_small(tables.keep(repeated))
     once = kept.join(repeated, F.col("doc_id") == F.col(one), "left_anti")
     return once.union(kept.join(repeated, F.col("doc_id") == F.col(one), "left_semi").dropDuplicates(["doc_id", "text"]))

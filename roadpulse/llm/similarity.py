@@ -230,9 +230,10 @@ def _linked(shingles: Shingles, prune: Callable | None, counted: bool):
     return run
 
 
-def _meeting(sketches: DataFrame, shingles: Shingles, tables: Tables) -> DataFrame:
+def meeting(sketches: DataFrame, shingles: Shingles, tables: Tables) -> DataFrame:
     """``id``, ``band`` and ``bucket`` of all texts in buckets where others stand too.
 
+    ``sketches`` has ``id`` and ``buckets``; rows may repeat, and it may be dropped afterwards.
     Members are counted before any bucket is gathered, a few bands at a time, so that a large bucket fills no task.
     """
     found = []
@@ -247,17 +248,15 @@ def _meeting(sketches: DataFrame, shingles: Shingles, tables: Tables) -> DataFra
     return members
 
 
-def find_links(sketches: DataFrame, copies: DataFrame, texts_of: Callable[[DataFrame], DataFrame], shingles: Shingles, tables: Tables,
+def find_links(dealt: DataFrame, copies: DataFrame, texts_of: Callable[[DataFrame], DataFrame], shingles: Shingles, tables: Tables,
                prune: Callable | None = None, counted: bool = True) -> DataFrame:
     """Links between distinct texts of at least the threshold's Jaccard similarity.
 
-    ``sketches`` has ``id`` and ``buckets``, where rows may repeat, and ``copies`` has ``id`` and ``copies``, one row
-    per distinct text; ``texts_of`` gives ``id`` and ``text`` of the ids in a frame.  Returns ``id``, ``root`` (an id
+    ``dealt`` is the result of :func:`meeting`, and ``copies`` has ``id`` and ``copies``, one row per distinct text; ``texts_of`` gives ``id`` and ``text`` of the ids in a frame.  Returns ``id``, ``root`` (an id
     that the text is connected to) and ``links`` (copies of other texts that it is linked to); the sum of ``links``
     over an id counts each linked row once.  Without ``counted``, a row may count more than once, which takes less
     work and is enough for components.
     """
-    dealt = _meeting(sketches, shingles, tables)
     groups = (dealt.groupBy("bucket").agg(F.min("band").alias("band"), F.count("*").alias("n"), F.min("id").alias("first"),
                                           F.bit_xor(F.xxhash64("id")).alias("members"))
               .groupBy("n", "first", "members").agg(F.min(F.struct("band", "bucket")).alias("kept"))
