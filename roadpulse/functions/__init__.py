@@ -23,6 +23,7 @@ from roadpulse.functions.times import (
     parse_counted_time,
     parse_observed_time,
     parse_run_stamp,
+    wall_clock,
 )
 
 __all__ = [
@@ -42,4 +43,5 @@ __all__ = [
     "parse_run_stamp",
     "row_to_json",
     "trim_key",
+    "wall_clock",
 ]

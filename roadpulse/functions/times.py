@@ -4,6 +4,8 @@ All parsed values are ``timestamp_ntz``: they are wall-clock times of one
 road network, so no session zone may shift them.
 """
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,6 +23,11 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def wall_clock(value: dt.datetime | None) -> Column:
+    """A time read from a ``timestamp_ntz`` column, as a literal that no session zone shifts."""
+    return F.lit(None if value is None else str(value)).cast("timestamp_ntz")
+
+
 def parse_time(col: Column | str, pattern: str) -> Column:
     """Read text by an exact pattern into ``timestamp_ntz``; NULL when it does not fit."""
     return F.try_to_timestamp(_c(col), F.lit(pattern)).cast("timestamp_ntz")

@@ -3,24 +3,25 @@
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roadpulse.functions import day_of
-from roadpulse.operators.lookup import bounded_side
+from roadpulse.functions import day_of, wall_clock
 from roadpulse.plans import sql_parts as q
 from roadpulse.plans.profiles import curated_readings
 from roadpulse.schemas import READINGS
-from roadpulse.session import job_dir, shared_dir
+from roadpulse.session import job_dir, materialize
 from roadpulse.sources.jdbc import scan_jdbc
 from roadpulse.sources.tables import readings as load_readings
 
 STATE = T.StructType([
     T.StructField("load_day", T.DateType()),
     T.StructField("rows", T.LongType()),
-    T.StructField("batch", T.LongType()),
+    T.StructField("last_loaded_at", T.TimestampNTZType()),
+    T.StructField("merge", T.LongType()),
 ])
+"""What a merge notes for each load day it found changed: its rows so far and their highest load time."""
 
 
 def write_snapshot(source: DataFrame, path: str) -> DataFrame:
@@ -70,69 +71,96 @@ def readings_snapshot_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- incremental merge ----------------------------------------------------------------
 
-def _read_if_there(spark: SparkSession, path: str, schema: T.StructType, kind: str) -> DataFrame | None:
+def _read_if_there(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
     try:
-        return spark.read.schema(schema).format(kind).load(path)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc):
             return None
         raise
 
 
-def merged_days(spark: SparkSession, root: str) -> DataFrame:
-    """How many source rows of each load day the last merge that held the day has seen."""
-    state = _read_if_there(spark, f"{root}/_state", STATE, "json")
+def merged_loads(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and highest load time of each load day, as of the last merge that found the day changed."""
+    state = _read_if_there(spark, f"{root}/_state", STATE)
     state = spark.createDataFrame([], STATE) if state is None else state
-    return state.groupBy("load_day").agg(F.max_by("rows", "batch").alias("rows"), F.max("batch").alias("batch"))
+    last = F.max_by(F.struct("rows", "last_loaded_at", "merge"), "merge").alias("last")
+    return state.groupBy("load_day").agg(last).select("load_day", "last.*")
 
 
-def pending_rows(source: DataFrame, merged: DataFrame) -> DataFrame:
-    """All source rows of the load days whose row count differs from the merged one.
+def pending_loads(source: DataFrame, merged: DataFrame) -> tuple[DataFrame, list[Row]]:
+    """Source rows still to be merged, and the new state of the load days that hold them.
 
-    Rows that turn up later under a load time already seen change the count of their day, so they are merged
-    too; merging the others of that day again changes nothing.
+    These are the rows loaded after the highest load time merged, and all rows of the load days that have gained
+    (or lost) rows up to that time: rows can turn up late under an old load time.  To tell, the source's load times
+    are counted by day, which reads that one column.  The rows themselves are then picked by ranges of load
+    times, so a scan skips the files and row groups of unchanged days.
     """
-    load_day = F.to_date("loaded_at")
-    now = source.groupBy(load_day.alias("load_day")).agg(F.count("*").alias("found"))
-    changed = now.join(merged, "load_day", "left").where(~F.col("found").eqNullSafe(F.col("rows"))).select("load_day")
-    return source.join(bounded_side(changed), load_day == F.col("load_day"), "left_semi")
-
-
-def merge_batch(spark: SparkSession, batch: DataFrame, root: str) -> int:
-    """Upsert a batch of raw readings into the curated table at ``<root>/table``.
+    mark = merged.agg(F.max("last_loaded_at")).first()[0]
+    new = F.coalesce(F.col("loaded_at") > wall_clock(mark), F.lit(False))
+    found = source.groupBy(F.to_date("loaded_at").alias("day")).agg(
+        F.count("*").alias("rows"), F.count_if(~new).alias("old_rows"), F.max("loaded_at").alias("last_loaded_at"))
+    before = merged.select("load_day", F.col("rows").alias("merged_rows"))
+    changed = found.join(before, F.col("day").eqNullSafe(F.col("load_day")), "left").where(
+        ~F.col("rows").eqNullSafe(F.col("merged_rows")))
+    # One row for each calendar day that has changed.
+    days = changed.select("day", "rows", "last_loaded_at", (F.col("old_rows") != F.coalesce("merged_rows", F.lit(0))).alias("again")).collect()
+    if mark is None or not days:
+        return source if days else source.limit(0), days
+    wanted = F.col("loaded_at") > wall_clock(mark)
+    for day in (d.day for d in days if d.again):
+        start = F.lit(day).cast("timestamp_ntz")
+        of_day = (F.col("loaded_at") >= start) & (F.col("loaded_at") < start + F.expr("INTERVAL 1 DAY"))
+        wanted |= F.col("loaded_at").isNull() if day is None else of_day
+    return source.where(wanted), days
+
+
+def upsert_readings(batch: DataFrame, root: str) -> int:
+    """Upsert raw readings into the curated table at ``<root>/table``; returns the number of rows written.
 
     The curated table keeps one row per (segment, observed_at): the reading
     loaded last, ties by highest reading_id.  It is partitioned by
-    observation day; a batch rewrites only the days it touches, however old
-    (late rows merge like any other), in files of even size.  The merged days
-    are checkpointed before the overwrite, so the write never reads the files
-    it replaces, and merging the same rows twice gives the same table.  Row
-    counts per load day are added last: a crash before that, or a lost
-    ``_state``, only means that rows are merged again.  Returns the number of
-    curated rows written.
+    observation day; a batch rewrites only the days it touches, however old,
+    in files of even size.  The merged days are checkpointed before the
+    overwrite, so the write never reads the files it replaces, and merging
+    the same rows twice gives the same table.
     """
-    shared_dir(spark)
+    spark = batch.sparkSession
     table = f"{root}/table"
-    batch = batch.select("reading_id", "segment", "observed_text", "speed", "speed_pct", "loaded_at").checkpoint(eager=True)
     incoming = curated_readings(batch).withColumn("day", day_of("observed_at"))
     # One value for each calendar day touched: as literals they prune the table to those folders.
     days = [r[0] for r in incoming.select("day").distinct().collect()]
-    written = 0
-    if days:
-        existing = _read_if_there(spark, table, incoming.schema, "parquet")
-        if existing is not None:
-            incoming = incoming.unionByName(existing.where(F.col("day").isin(days)))
-        order = F.struct("loaded_at", "reading_id")
-        winners = incoming.groupBy("segment", "observed_at", "day").agg(
-            F.max_by(F.struct("reading_id", "speed", "speed_pct", "loaded_at"), order).alias("w")
-        ).select("segment", "observed_at", "w.reading_id", "w.speed", "w.speed_pct", "w.loaded_at", "day")
-        winners = winners.checkpoint(eager=True)
-        (winners.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("day").parquet(table))
-        written = winners.count()
-    last = merged_days(spark, root).agg(F.max("batch")).first()[0] or 0
-    (batch.groupBy(F.to_date("loaded_at").alias("load_day")).agg(F.count("*").alias("rows"))
-     .withColumn("batch", F.lit(last + 1)).coalesce(1).write.mode("append").json(f"{root}/_state"))
+    if not days:
+        return 0
+    # Rows that have reached the source since then may bring other days, whose folders are not read here.
+    incoming = incoming.where(F.col("day").isin(days))
+    existing = _read_if_there(spark, table, incoming.schema)
+    if existing is not None:
+        incoming = incoming.unionByName(existing.where(F.col("day").isin(days)))
+    order = F.struct("loaded_at", "reading_id")
+    winners = materialize(incoming.groupBy("segment", "observed_at", "day").agg(
+        F.max_by(F.struct("reading_id", "speed", "speed_pct", "loaded_at"), order).alias("w")
+    ).select("segment", "observed_at", "w.reading_id", "w.speed", "w.speed_pct", "w.loaded_at", "day"))
+    (winners.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("day").parquet(table))
+    return winners.count()
+
+
+def merge_new_loads(source: DataFrame, root: str) -> int:
+    """Merge what ``source`` has gained since the last merge into the curated table; returns the rows written.
+
+    The highest load time merged is noted last, with the rows of each load day.  A restart resumes after it; a crash
+    before that, or a lost ``_state``, only means that rows are merged again, which changes nothing.
+    """
+    spark = source.sparkSession
+    merged = merged_loads(spark, root)
+    batch, days = pending_loads(source, merged)
+    if not days:
+        return 0
+    written = upsert_readings(batch, root)
+    number = (merged.agg(F.max("merge")).first()[0] or 0) + 1
+    state = spark.createDataFrame([(d.day, d.rows, d.last_loaded_at, number) for d in days], STATE)
+    state.coalesce(1).write.mode("append").parquet(f"{root}/_state")
     return written
 
 

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roadpulse.functions import parse_observed_time, trim_key
 from roadpulse.operators.lookup import bounded_side, known_segments, only_unknown, with_known_flag
 from roadpulse.operators.readings import keyed
 from roadpulse.plans import sql_parts as q
-from roadpulse.schemas import WEEK_SPEED_COLUMNS
+from roadpulse.schemas import READINGS, WEEK_SPEED_COLUMNS
 from roadpulse.session import job_dir
 from roadpulse.sources.tables import readings as load_readings
 from roadpulse.sources.tables import segment_roads as load_lookup
@@ -17,6 +18,9 @@ from roadpulse.sources.tables import segment_roads as load_lookup
 REASONS = ("null_segment", "unknown_segment", "bad_time", "null_pct")
 """Why a reading cannot feed the report, in the order the checks apply."""
 
+CLEAN = "clean"
+"""Outcome of a reading that passes them all."""
+
 
 def unknown_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trimmed segment names that match no lookup entry, with reading counts and load times."""
@@ -91,26 +95,30 @@ def with_rejection(readings: DataFrame, lookup: DataFrame) -> DataFrame:
 
 
 def quarantine(readings: DataFrame, lookup: DataFrame, out_dir: str) -> dict[str, int]:
-    """Split readings into ``<out_dir>/clean`` (unchanged rows) and ``<out_dir>/quarantine``.
+    """Write each reading, unchanged, below ``<out_dir>/outcome=clean`` or the folder of its first failed check.
 
-    Each written table replaces an earlier one.  Returns the number of rows
-    per reason, counted from the written quarantine table.
+    One pass over the readings writes all of them, and a filter on ``outcome`` reads only the folders that it
+    names.  An earlier table is replaced.  Returns the number of rows per reason.
     """
-    checked = with_rejection(readings, lookup)
-    checked.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(f"{out_dir}/clean")
-    checked.where(F.col("reason").isNotNull()).select(
-        "reading_id", "segment", "observed_text", "reason", "loaded_at"
-    ).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    spark = readings.sparkSession
-    counts = spark.read.parquet(f"{out_dir}/quarantine").groupBy("reason").count().collect()
+    outcome = F.coalesce("reason", F.lit(CLEAN)).alias("outcome")
+    checked = with_rejection(readings, lookup).select(*readings.columns, outcome)
+    checked.write.mode("overwrite").partitionBy("outcome").parquet(out_dir)
+    counts = rejected_readings(readings.sparkSession, out_dir).groupBy("reason").count().collect()
     return {r["reason"]: r["count"] for r in counts}
 
 
+def rejected_readings(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The readings that :func:`quarantine` set aside, with their ``reason``."""
+    schema = T.StructType([*READINGS.fields, T.StructField("outcome", T.StringType())])
+    written = spark.read.schema(schema).parquet(out_dir)
+    return written.where(F.col("outcome") != CLEAN).withColumnRenamed("outcome", "reason")
+
+
 def readings_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows that cannot feed the report, each with the first reason that applies (read from the written table)."""
     out = job_dir(spark, "quarantine", fresh=True)
     quarantine(load_readings(spark, tables_dir), load_lookup(spark, tables_dir), out)
-    return spark.read.parquet(f"{out}/quarantine").select("reading_id", "segment", "observed_text", "reason")
+    return rejected_readings(spark, out).select("reading_id", "segment", "observed_text", "reason")
 
 
 # --- DuckDB statements restating the results -------------------------------------------
