@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -13,6 +12,7 @@ from roadpulse.plans.profiles import curated_readings
 from roadpulse.schemas import READINGS
 from roadpulse.session import job_dir, materialize
 from roadpulse.sources.jdbc import scan_jdbc
+from roadpulse.sources.tables import read_if_there
 from roadpulse.sources.tables import readings as load_readings
 
 STATE = T.StructType([
@@ -71,18 +71,9 @@ def readings_snapshot_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- incremental merge ----------------------------------------------------------------
 
-def _read_if_there(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc):
-            return None
-        raise
-
-
 def merged_loads(spark: SparkSession, root: str) -> DataFrame:
     """Rows and highest load time of each load day, as of the last merge that found the day changed."""
-    state = _read_if_there(spark, f"{root}/_state", STATE)
+    state = read_if_there(spark, f"{root}/_state", STATE)
     state = spark.createDataFrame([], STATE) if state is None else state
     last = F.max_by(F.struct("rows", "last_loaded_at", "merge"), "merge").alias("last")
     return state.groupBy("load_day").agg(last).select("load_day", "last.*")
@@ -134,7 +125,7 @@ def upsert_readings(batch: DataFrame, root: str) -> int:
         return 0
     # Rows that have reached the source since then may bring other days, whose folders are not read here.
     incoming = incoming.where(F.col("day").isin(days))
-    existing = _read_if_there(spark, table, incoming.schema)
+    existing = read_if_there(spark, table, incoming.schema)
     if existing is not None:
         incoming = incoming.unionByName(existing.where(F.col("day").isin(days)))
     order = F.struct("loaded_at", "reading_id")

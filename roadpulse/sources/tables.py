@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from roadpulse.schemas import TABLES
 from roadpulse.session import use_utc
@@ -22,6 +24,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(path)
 
 
+def read_if_there(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+    """A table that a job keeps between runs; None before the first one."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc):
+            return None
+        raise
+
+
 def readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "speed_readings")
 

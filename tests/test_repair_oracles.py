@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.operators.readings import timed_segment_readings
 
-from roadpulse.plans import audit, levels, network, repair, summaries, volume
+from roadpulse.plans import audit, changes, levels, network, repair, summaries, volume
 from tests.compare import assert_same
 from tests.conftest import data_folders, data_root
 
@@ -18,6 +18,7 @@ CASES = [
     (repair.speed_history_backfill, repair.SPEED_HISTORY_BACKFILL_SQL),
     (repair.weekly_speed_reconciliation, repair.WEEKLY_SPEED_RECONCILIATION_SQL),
     (audit.saved_report_audit, audit.SAVED_REPORT_AUDIT_SQL),
+    (changes.daily_report_change_feed, changes.DAILY_REPORT_CHANGE_FEED_SQL),
     (network.segments_moving_together, network.SEGMENTS_MOVING_TOGETHER_SQL),
     (network.road_simultaneous_peak, network.ROAD_SIMULTANEOUS_PEAK_SQL),
     (volume.speed_at_count_time, volume.SPEED_AT_COUNT_TIME_SQL),
