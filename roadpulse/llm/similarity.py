@@ -125,20 +125,27 @@ def with_buckets(frame: DataFrame, text: str, shingles: Shingles) -> DataFrame:
     return frame.select(*others, text).mapInArrow(run, schema)
 
 
-def overlaps(grams: np.ndarray, first: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """How many shingles each two of the texts ``rows`` share, from products of 0/1 matrices of bounded width."""
-    owner = np.repeat(np.arange(len(rows)), np.diff(first)[rows])
-    values = np.concatenate([grams[first[r] : first[r + 1]] for r in rows])
-    _, column, seen = np.unique(values, return_inverse=True, return_counts=True)
-    shared = np.cumsum(seen > 1) - 1
-    keep = seen[column] > 1
-    owner, column = owner[keep], shared[column[keep]]
-    order = np.argsort(column, kind="stable")
-    owner, column = owner[order], column[order]
+def overlaps(grams: np.ndarray, first: np.ndarray, rows: np.ndarray, bits: np.uint64) -> np.ndarray:
+    """How many shingles each two of the texts ``rows`` share, from products of 0/1 matrices of bounded width.
+
+    Shingles leave their upper ``bits`` free, which suffice for a row's number: one plain sort brings equal ones together.
+    """
+    owner = np.repeat(np.arange(len(rows), dtype=np.uint64), np.diff(first)[rows])
+    keys = np.concatenate([grams[first[r] : first[r + 1]] for r in rows]) << bits | owner
+    keys.sort()
+    values = keys >> bits
+    same = values[1:] == values[:-1]
     total = np.zeros((len(rows), len(rows)), np.float32)
-    for low in range(0, int(column[-1]) + 1 if len(column) else 0, _CHUNK):
-        part = slice(*np.searchsorted(column, [low, low + _CHUNK]))
-        held = np.zeros((len(rows), _CHUNK), np.float32)
+    if len(rows) == 2:
+        total[0, 1] = total[1, 0] = np.count_nonzero(same)
+        return total
+    keep = np.append(False, same) | np.append(same, False)
+    owner = (keys[keep] & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+    column = np.cumsum(~np.append(False, same)[keep]) - 1
+    width = min(_CHUNK, int(column[-1]) + 1) if len(column) else 1
+    for low in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+        part = slice(*np.searchsorted(column, [low, low + width]))
+        held = np.zeros((len(rows), width), np.float32)
         held[owner[part], column[part] - low] = 1
         total += held @ held.T
     return total
@@ -150,7 +157,7 @@ def _linked(shingles: Shingles, prune: Callable | None, counted: bool):
     Shingles and signatures are made for many small buckets at once; only the comparison goes bucket by bucket.
     """
 
-    def compared(grams, first, signatures, buckets, block, band, crossing):
+    def compared(grams, first, signatures, buckets, block, band, crossing, bits):
         """Which of a bucket's texts are linked, but for pairs that meet in an earlier band."""
         pairs = np.triu(np.ones((len(block), len(block)), bool), 1)
         if crossing:
@@ -163,7 +170,7 @@ def _linked(shingles: Shingles, prune: Callable | None, counted: bool):
         rows = np.flatnonzero(pairs.any(0) | pairs.any(1))
         if len(rows):
             sizes = np.diff(first)[rows]
-            both = overlaps(grams, first, rows)
+            both = overlaps(grams, first, rows, bits)
             linked[np.ix_(rows, rows)] = both >= shingles.threshold * (sizes[:, None] + sizes[None, :] - both) - 1e-6
             linked &= pairs
         return linked | linked.T
@@ -198,7 +205,7 @@ def _linked(shingles: Shingles, prune: Callable | None, counted: bool):
         found = []
         for start, end in pairwise([*starts.tolist(), len(table)]):
             linked = compared(grams, first[start : end + 1], signatures[start:end], buckets[start:end], block[start:end],
-                              band[start], low[start] != high[start])
+                              band[start], low[start] != high[start], bits)
             some = np.flatnonzero(linked.any(1))
             if len(some):
                 found.append((ids[start + some], ids[start + roots(linked)[some]], linked[some] @ copies[start:end]))
