@@ -1,8 +1,8 @@
 """Quality rules: base rules on counts, then an isolation forest on rule statistics.
 
-The forest is grown on documents labelled good.  A document whose statistics few random splits set apart
-from those has short paths and a high anomaly score; the score above which documents are rejected is
-calibrated on labelled documents of both kinds.
+The forest is grown on all documents labelled good, each tree on its part of them.  A document whose statistics
+few random splits set apart from those has short paths and a high anomaly score; the score above which documents
+are rejected is calibrated on all labelled documents of both kinds.
 """
 
 from __future__ import annotations
@@ -16,13 +16,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.llm import text as tx
+from roadpulse.llm.storage import Tables
 from roadpulse.sources import read_table
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
-LABELLED_ROWS = 20_000
-"""At most this many labelled documents are used to grow and calibrate the forest."""
+TREES = 128
+LEAST_ROWS = 256
+"""Good documents that each tree is grown on, if there are so many; more where there are more than all trees need."""
+DEPTH = 12
+"""The most splits above a leaf; the rows that a leaf still holds count as the splits they would take."""
+MARGIN = 0.25
+"""How far splits may fall beyond the values of good documents, as a share of the range of all labelled ones."""
 FALSE_REJECTS = 0.002
 """The share of good labelled documents that the calibrated threshold may reject."""
 
@@ -81,78 +87,75 @@ def base_failed(n_words, n_repeat_words):
     return (n_words < LEAST_WORDS) | (100 * n_repeat_words > MOST_REPEATED_PERCENT * n_words)
 
 
-class IsolationForest:
-    """Random splits of small samples of ``rows``; ``score`` is near 1 for rows that they isolate early.
+def _expected(n: int) -> float:
+    """Mean path length of an unsuccessful search among ``n`` rows."""
+    return 0.0 if n < 2 else 2 * (np.log(n - 1) + 0.5772156649) - 2 * (n - 1) / n
+
 
-    Splits may fall beyond a sample's values, by up to ``MARGIN`` of the range that ``every`` row spans, so
-    that a statistic which never varies among ``rows`` still sets other documents apart.
+def grow_tree(rows: np.ndarray, low: np.ndarray, high: np.ndarray, seed: int) -> list[tuple[int, float, int, int, float]]:
+    """Random splits of ``rows``: feature, split, both children and, for leaves, the share of the expected path.
+
+    Splits may fall beyond the rows' values, by up to ``MARGIN`` of the range from ``low`` to ``high``, so that a
+    statistic which never varies among ``rows`` still sets other documents apart.
     """
+    random, nodes = np.random.default_rng(seed), []
+    usual = max(_expected(len(rows)), 1e-9)
 
-    MARGIN = 0.25
-
-    def __init__(self, rows: np.ndarray, every: np.ndarray, trees: int = 128, sample: int = 256, seed: int = 11):
-        random = np.random.default_rng(seed)
-        self.sample = min(sample, len(rows))
-        self.depth = 4 + int(np.ceil(np.log2(max(self.sample, 2))))
-        self.low, self.high = every.min(0), every.max(0)
-        self.trees = []
-        for _ in range(trees):
-            nodes: list[tuple[int, float, int, int, float]] = []
-            self._grow(nodes, 0, rows[random.choice(len(rows), self.sample, replace=False)], random)
-            self.trees.append(tuple(np.array(x) for x in zip(*nodes, strict=True)))
-
-    @staticmethod
-    def _expected(n: int) -> float:
-        """Mean path length of an unsuccessful search among ``n`` rows."""
-        return 0.0 if n < 2 else 2 * (np.log(n - 1) + 0.5772156649) - 2 * (n - 1) / n
-
-    def _grow(self, nodes: list, depth: int, rows: np.ndarray, random: np.random.Generator) -> int:
+    def grow(depth: int, rows: np.ndarray) -> int:
         node = len(nodes)
-        nodes.append((0, np.inf, node, node, depth + self._expected(len(rows))))
-        if depth < self.depth and len(rows) > 1:
-            reach = self.MARGIN * (self.high - self.low)
-            low = np.maximum(rows.min(0) - reach, self.low)
-            high = np.minimum(rows.max(0) + reach, self.high)
-            varied = np.flatnonzero(high > low)
+        nodes.append((0, np.inf, node, node, (depth + _expected(len(rows))) / usual))
+        if depth < DEPTH and len(rows) > 1:
+            reach = MARGIN * (high - low)
+            least, most = np.maximum(rows.min(0) - reach, low), np.minimum(rows.max(0) + reach, high)
+            varied = np.flatnonzero(most > least)
             if len(varied):
-                feature = random.choice(varied)
-                split = random.uniform(low[feature], high[feature])
+                feature = int(random.choice(varied))
+                split = random.uniform(least[feature], most[feature])
                 above = rows[:, feature] > split
-                left = self._grow(nodes, depth + 1, rows[~above], random)
-                nodes[node] = (feature, split, left, self._grow(nodes, depth + 1, rows[above], random), 0.0)
+                left = grow(depth + 1, rows[~above])
+                nodes[node] = (feature, split, left, grow(depth + 1, rows[above]), 0.0)
         return node
 
+    grow(0, rows)
+    return nodes
+
+
+class IsolationForest:
+    """Trees of random splits; ``score`` is near 1 for rows that they isolate early."""
+
+    def __init__(self, trees: list[list[tuple[int, float, int, int, float]]]):
+        self.trees = [tuple(np.array(x) for x in zip(*nodes, strict=True)) for nodes in trees]
+
     def score(self, rows: np.ndarray) -> np.ndarray:
+        """Anomaly scores from 0 to 1, in steps of 0.00001."""
         total, every = np.zeros(len(rows)), np.arange(len(rows))
         for feature, split, left, right, path in self.trees:
             node = np.zeros(len(rows), np.int64)
-            for _ in range(self.depth):
+            for _ in range(DEPTH):
                 node = np.where(rows[every, feature[node]] > split[node], right[node], left[node])
             total += path[node]
-        return 2 ** (-total / len(self.trees) / max(self._expected(self.sample), 1e-9))
+        return np.round(2 ** (-total / len(self.trees)), 5)
 
 
-def calibrated(scores: np.ndarray, good: np.ndarray, false_rejects: float = FALSE_REJECTS) -> float:
-    """The score above which most bad rows lie, while at most ``false_rejects`` of the good ones do."""
-    if not good.any():
-        return 1.0
-    if good.all():
-        return float(scores.max())
-    least = np.quantile(scores[good], 1 - false_rejects, method="higher")
-    cuts = np.unique(np.concatenate([[least], scores[scores > least]]))
-    caught = [(scores[~good] > c).mean() - (scores[good] > c).mean() for c in cuts]
-    return float(cuts[int(np.argmax(caught))])
+def calibrated(scores: np.ndarray, good: np.ndarray, bad: np.ndarray, false_rejects: float = FALSE_REJECTS) -> float:
+    """The score above which most bad rows lie, while at most ``false_rejects`` of the good ones do.
 
+    ``scores`` are distinct and sorted; ``good`` and ``bad`` count the rows with each of them.
+    """
+    if not good.sum():
+        return 1.0
+    if not bad.sum():
+        return float(scores[-1])
+    up_to = np.cumsum(good)
+    least = np.searchsorted(up_to, np.ceil((up_to[-1] - 1) * (1 - false_rejects)), "right")
+    caught = (1 - np.cumsum(bad) / bad.sum()) - (1 - up_to / up_to[-1])
+    return float(scores[least + int(np.argmax(caught[least:]))])
 
-def fit_rules(documents: DataFrame, labels: DataFrame, most: int = LABELLED_ROWS) -> tuple[IsolationForest, float] | None:
-    """Grow and calibrate the forest on at most ``most`` labelled documents, chosen by a hash of their id.
 
-    ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad); null labels are left out.  Returns None if no
-    good document is labelled: then only the base rules hold.
-    """
-    chosen = (labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
-    rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("quality", "text")
+def labelled_shares(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """``doc_id``, ``quality`` and rule statistics of every labelled document that passes the base rules."""
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    labelled = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.min("quality").cast("int").alias("quality"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -161,17 +164,55 @@ def fit_rules(documents: DataFrame, labels: DataFrame, most: int = LABELLED_ROWS
                 passed = ~base_failed(counts["n_words"], counts["n_repeat_words"])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(row, len(shares)).filter(pa.array(passed)),
-                     pa.array(list(shares[passed]), pa.list_(pa.float64()))], ["quality", "shares"])
+                     pa.array(list(shares[passed]), pa.list_(pa.float64()))], ["doc_id", "shares"])
+
+    # Texts become a few numbers before they meet their labels, so no text is shuffled.
+    return documents.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, shares array<double>").join(labelled, "doc_id")
+
+
+def _grown(good: DataFrame, count: int, low: np.ndarray, high: np.ndarray) -> IsolationForest:
+    """Deal every good row to one tree, or to as many as it takes to give each tree ``LEAST_ROWS``."""
+    def run(rows: pa.Table) -> pa.Table:
+        tree, shares = rows.column("tree")[0].as_py(), np.stack(rows.column("shares").to_numpy())
+        nodes = grow_tree(shares[np.lexsort(shares.T)], low, high, tree)
+        return pa.table(dict(zip(names, map(pa.array, zip(*nodes, strict=True)), strict=True)) | {"tree": pa.array([tree] * len(nodes), pa.int64()), "node": pa.array(range(len(nodes)))}).select(["tree", "node", *names])
+
+    names = ["feature", "split", "below", "above", "path"]
+    times = min(TREES, -(-TREES * LEAST_ROWS // count))
+    step = 2 * F.pmod(F.xxhash64(F.lit(1), "doc_id"), F.lit(TREES // 2)) + 1
+    dealt = (good.select(F.xxhash64("doc_id").alias("first"), step.alias("step"), "shares", F.explode(F.sequence(F.lit(0), F.lit(times - 1))).alias("i"))
+             .select(F.pmod(F.pmod("first", F.lit(TREES)) + F.col("i") * F.col("step"), F.lit(TREES)).alias("tree"), "shares"))
+    nodes = dealt.groupBy("tree").applyInArrow(run, "tree long, node long, feature long, split double, below long, above long, path double")
+    found = nodes.toPandas().sort_values(["tree", "node"])
+    return IsolationForest([list(part[names].itertuples(index=False, name=None)) for _, part in found.groupby("tree")])
+
+
+def fit_rules(documents: DataFrame, labels: DataFrame) -> tuple[IsolationForest, float] | None:
+    """Grow the forest on every document labelled good, and calibrate it on every labelled one.
 
-    found = rows.select(F.col("quality").cast("int"), "text").mapInArrow(run, "quality int, shares array<double>").toPandas()
-    good = found["quality"].to_numpy() == 1
-    if not good.any():
+    ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad); null labels are left out.  Returns None if no
+    good document is labelled: then only the base rules hold.
+    """
+    tables = Tables(documents.sparkSession, "quality")
+    rows = tables.keep(labelled_shares(documents, labels))
+    places = range(4 + len(_KINDS))
+    count, *ends = rows.agg(F.count_if(F.col("quality") == 1), *(end(F.col("shares")[i]) for end in (F.min, F.max) for i in places)).first()
+    if not count:
+        tables.drop(rows)
         return None
-    shares = np.stack(found["shares"].to_list())
-    order = np.lexsort((*shares.T, good))
-    shares, good = shares[order], good[order]
-    forest = IsolationForest(shares[good], shares)
-    return forest, calibrated(forest.score(shares), good)
+    forest = _grown(rows.where("quality = 1"), count, *np.array(ends).reshape(2, -1))
+    sent = documents.sparkSession.sparkContext.broadcast(forest)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                scores = sent.value.score(np.stack(batch.column(1).to_numpy(zero_copy_only=False)))
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores)], ["quality", "score"])
+
+    scored = rows.select("quality", "shares").mapInArrow(run, "quality int, score double")
+    found = scored.groupBy("score").agg(F.count_if(F.col("quality") == 1).alias("good"), F.count_if(F.col("quality") != 1).alias("bad")).toPandas().sort_values("score")
+    tables.drop(rows)
+    return forest, calibrated(*(found[c].to_numpy() for c in ("score", "good", "bad")))
 
 
 def _judged(batch_text: pa.Array, model) -> Iterator[tuple[int, pd.DataFrame]]:

@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from roadpulse.llm import (
@@ -124,6 +125,13 @@ def test_quality_counts_and_learned_verdict(spark):
     assert quality.judge(frame(spark, {}), labels).count() == 0
 
 
+def test_quality_learns_from_every_labelled_document(spark):
+    ids = [r.id for r in spark.range(20_100).orderBy(F.xxhash64("id"), "id").collect()]
+    texts = {i: prose(i % 500, 55) for i in ids[:-1]} | {ids[-1]: prose(1, 55).replace(" ", "*** ")}
+    labels = spark.createDataFrame([(i, int(i != ids[-1])) for i in ids], "doc_id long, quality int")
+    assert [r.doc_id for r in quality.judge(frame(spark, texts), labels).where("not kept").collect()].count(ids[-1]) == 1
+
+
 def test_toxicity_learns_words_and_ignores_held_out_labels(spark):
     insults = ["glorp", "zznak", "frumbo"]
     texts = {i: prose(i, 40) + (f" {insults[i % 3]} {insults[(i + 1) % 3]}" if i % 3 == 0 else "") for i in range(240)} | {999: None}
