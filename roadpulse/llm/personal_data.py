@@ -21,8 +21,6 @@ from roadpulse.session import materialize
 from roadpulse.sources import read_table
 
 KINDS = ["email", "ip", "card", "phone"]
-EXAMPLES = 20_000
-"""At most this many proposals are used to fit the trees."""
 FALSE_ALARMS = 0.001
 """The share of counter-examples that may score above the calibrated threshold."""
 
@@ -112,7 +110,7 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     one = sp.with_meeting(sp.with_meeting(each("proposed"), each("confirmed"), "known"), each("refused"), "wrong")
     one = one.withColumn("label", F.when(F.col("known"), 1).when(
         (F.col("checked") == 0) & (F.col("wrong") | ((F.col("after_letter") + F.col("before_letter")) > 0)), 0))
-    return _with_added(found, VectorAssembler(inputCols=FEATURES, outputCol="features").transform(materialize(one)))
+    return _with_added(found, materialize(one))
 
 
 def _with_added(found: DataFrame, proposals: DataFrame) -> DataFrame:
@@ -131,16 +129,21 @@ def _with_added(found: DataFrame, proposals: DataFrame) -> DataFrame:
 
 
 def _judged(proposals: DataFrame) -> DataFrame | None:
-    """The proposals outside confirmed spans that the trees accept; None if there are no examples of both kinds."""
-    examples = materialize(proposals.where("label is not null").orderBy(F.xxhash64("row", "start", "kind")).limit(EXAMPLES)
-                           .select("features", F.col("label").cast("double")))
+    """The proposals outside confirmed spans that the trees accept; None if there are no examples of both kinds.
+
+    The trees learn from every example; those with equal features and label are one row that weighs as many.
+    """
+    with_features = VectorAssembler(inputCols=FEATURES, outputCol="features").transform
+    examples = materialize(with_features(
+        proposals.where("label is not null").groupBy(*FEATURES, F.col("label").cast("double").alias("label"))
+        .agg(F.count("*").alias("times")).orderBy(*FEATURES, "label")).select("features", "label", "times"))
     if examples.select("label").distinct().count() < 2:
         return None
-    model = GBTClassifier(maxIter=8, maxDepth=3, seed=1).fit(examples)
+    model = GBTClassifier(maxIter=8, maxDepth=3, seed=1, weightCol="times").fit(examples)
     chance = vector_to_array("probability")[1]
-    refused = model.transform(examples).where("label = 0").select(chance.alias("chance"))
-    threshold = max(0.5, refused.agg(F.percentile("chance", F.lit(1 - FALSE_ALARMS))).first()[0])
-    return model.transform(proposals.where("not known")).where(chance > threshold).select("row", "start", "end", "kind")
+    refused = model.transform(examples).where("label = 0").select(chance.alias("chance"), "times")
+    threshold = max(0.5, refused.agg(F.percentile("chance", F.lit(1 - FALSE_ALARMS), F.col("times"))).first()[0])
+    return model.transform(with_features(proposals.where("not known"))).where(chance > threshold).select("row", "start", "end", "kind")
 
 
 def document_personal_data(spark, tables_dir: str) -> DataFrame:

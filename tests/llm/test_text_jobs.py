@@ -158,6 +158,13 @@ def test_personal_data_in_other_forms_is_added(spark):
     assert [[texts[100 + i][s.start : s.end] for s in found[100 + i]] for i in range(len(forms))] == [[form] for form in forms]
 
 
+def test_personal_data_learns_from_every_example(spark):
+    rows = spark.range(20_100).select(F.col("id").alias("row"), F.lit(0).alias("start"), F.lit(9).alias("end"), *(F.lit(1).alias(c) for c in personal_data.FEATURES))
+    last = rows.orderBy(F.xxhash64("row", "start", "kind").desc()).first().row
+    examples = rows.withColumns({"label": (F.col("row") != last).cast("int"), "known": F.col("row") != last})
+    assert personal_data._judged(examples) is not None
+
+
 def test_weak_secrets_count_only_beside_their_counterparts(spark):
     weak = "wJalrXUtnFEMIK7MDENGbPxRfiCYEXAMPLEKEY"
     texts = {0: f"access_id: bob77 then {weak}", 1: f"alone {weak}", 2: None, 3: "Password: 'abcdefghijkl' AKIA12345678901234 short token=abc"}
