@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.functions import parse_observed_time
+from roadpulse.functions import epoch_seconds, parse_observed_time
 from roadpulse.operators.lookup import bounded_side, known_segments, only_unknown
 from roadpulse.operators.readings import current_per_slot, distinct_readings, keyed
 from roadpulse.plans import sql_parts as q
@@ -45,41 +45,59 @@ def segment_name_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
             .agg(F.max_by("suggested", size).alias("suggested"), F.first("readings").alias("readings")))
 
 
+WEEK_SECONDS = 7 * 86400
+
+
+def _second_of_week(time: Column | str) -> Column:
+    return F.pmod(epoch_seconds(time), F.lit(WEEK_SECONDS)).cast("int")
+
+
 def weekly_values(readings: DataFrame, first_week: int = 1) -> DataFrame:
-    """The speeds that each reading carries, one row per reading and week with a time and a speed.
+    """The speeds that each reading carries, gathered by segment and second of the week.
 
-    Week 0 is the reading's own speed; columns ``segment``, ``observed_at``, ``speed``, ``week``, ``loaded_at`` and
-    ``reading_id``.
+    Week 0 is the reading's own speed.  Times that lie whole weeks apart share their second of the week, so a
+    reading mostly travels once, with all its speeds, and what belongs to one time still meets in one task.
+    Returns ``segment``, ``second``, ``reading_id``, ``loaded_at`` and ``offers`` (``week``, ``observed_at``, ``speed``;
+    only those with a time and a speed), dealt by the first two.
     """
     pairs = [("observed_text", "speed"), *zip(WEEK_TIME_COLUMNS, WEEK_SPEED_COLUMNS, strict=True)][first_week:]
     df = keyed(readings.where(F.col("segment").isNotNull()), ["reading_id", "loaded_at", *[c for pair in pairs for c in pair]])
-    offered = F.array(*[F.struct(F.lit(week).alias("week"), F.col(t).alias("text"), F.col(v).cast("double").alias("speed"))
+    offered = F.array(*[F.struct(F.lit(week).alias("week"), parse_observed_time(t).alias("observed_at"), F.col(v).cast("double").alias("speed"))
                         for week, (t, v) in enumerate(pairs, first_week)])
-    df = df.select("segment", "reading_id", "loaded_at", F.explode(offered).alias("o")).select("segment", "reading_id", "loaded_at", "o.*")
-    df = df.where(F.col("speed").isNotNull() & F.col("text").isNotNull()).withColumn("observed_at", parse_observed_time("text"))
-    return df.where(F.col("observed_at").isNotNull()).select("segment", "observed_at", "speed", "week", "loaded_at", "reading_id")
+    df = df.select("segment", "reading_id", "loaded_at", F.filter(offered, lambda o: o["observed_at"].isNotNull() & o["speed"].isNotNull()).alias("every"))
+    seconds = F.array_distinct(F.transform("every", lambda o: _second_of_week(o["observed_at"])))
+    df = df.select("*", F.explode(seconds).alias("second"))
+    offers = F.filter("every", lambda o: _second_of_week(o["observed_at"]) == F.col("second")).alias("offers")
+    return df.select("segment", "second", "reading_id", "loaded_at", offers).repartition("segment", "second")
 
 
 def speed_history_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each segment's longest speed series, from its readings and the weekly speeds that they carry.
 
     A measured speed always wins; else the one carried over the fewest weeks,
-    then the latest load.  Offers shrink to one per segment and time inside
-    each task before the shuffle.
+    then the latest load.
     """
-    offered = weekly_values(load_readings(spark, tables_dir), 0).withColumn("nearest", -F.col("week"))
-    best = current_per_slot(offered, order=("nearest", "loaded_at", "reading_id"))
-    return best.select("segment", "observed_at", "speed", F.col("week").cast("int").alias("week"), "reading_id")
+    offered = weekly_values(load_readings(spark, tables_dir), 0).select("segment", "second", "reading_id", "loaded_at", F.explode("offers").alias("o"))
+    offered = offered.select("segment", "second", "o.observed_at", (-F.col("o.week")).alias("nearest"), "loaded_at", "reading_id", "o.speed")
+    best = current_per_slot(offered, ("segment", "second", "observed_at"), ("nearest", "loaded_at", "reading_id"))
+    return best.select("segment", "observed_at", "speed", (-F.col("nearest")).cast("int").alias("week"), "reading_id")
 
 
 def weekly_speed_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per segment and week: the speeds of earlier weeks that readings carry, against those measured then."""
+    """Per segment and week: the speeds of earlier weeks that readings carry, against those measured then.
+
+    The speeds measured at one second of the week are few, one for each week of the history, and meet all that
+    was carried to these times at once.
+    """
     readings = load_readings(spark, tables_dir)
-    carried = distinct_readings(weekly_values(readings)).select("segment", "observed_at", "week", F.col("speed").alias("carried_speed"))
+    carried = distinct_readings(weekly_values(readings))
     own = keyed(readings.where(F.col("segment").isNotNull() & F.col("speed").isNotNull()), ["observed_text", "speed", "loaded_at", "reading_id"])
     own = own.withColumn("observed_at", parse_observed_time("observed_text")).where(F.col("observed_at").isNotNull()).drop("observed_text")
-    measured = current_per_slot(own).select("segment", "observed_at", "speed")
-    return (carried.join(measured, ["segment", "observed_at"], "left").groupBy("segment", F.col("week").cast("int").alias("week"))
+    measured = current_per_slot(own).groupBy("segment", _second_of_week("observed_at").alias("second")).agg(
+        F.map_from_entries(F.collect_list(F.struct("observed_at", "speed"))).alias("measured"))
+    pairs = carried.join(measured, ["segment", "second"], "left").select("segment", "measured", F.explode("offers").alias("o"))
+    pairs = pairs.select("segment", "o.week", F.col("o.speed").alias("carried_speed"), F.try_element_at("measured", F.col("o.observed_at")).alias("speed"))
+    return (pairs.groupBy("segment", F.col("week").cast("int").alias("week"))
             .agg(F.count("*").alias("carried"), F.count("speed").alias("measured"), F.count_if(F.col("speed") == F.col("carried_speed")).alias("same"),
                  F.avg(F.abs(F.col("speed") - F.col("carried_speed"))).alias("mean_abs_diff")))
 

@@ -57,3 +57,15 @@ def test_stored_summaries_answer_months_and_single_days(spark, sf001, tmp_path):
     after = spark.read.parquet(store)
     assert after.where("day <> '2024-02-10'").count() == before
     assert {r.segments for r in summaries.summarize(after.where(F.col("day") == dt.date(2024, 2, 10)), "road").collect()} == {1}
+
+
+def weekly_readings(spark):
+    """Invented readings that each carry the speeds of the same moment in twelve earlier weeks."""
+    at = [f"{day.month}/{day.day}/{day.year} 31500 PM" for day in (dt.date(2024, 3, 26) - dt.timedelta(weeks=i) for i in range(13))]
+    return spark.range(40).select(
+        F.col("id").alias("reading_id"), F.lit("A").alias("segment"), F.lit(dt.datetime(2024, 3, 27)).alias("loaded_at"), F.lit(at[0]).alias("observed_text"),
+        F.lit(50.0).alias("speed"), *(F.lit(at[i]).alias(f"week_time_{i}") for i in range(1, 13)), *(F.lit(40.0 + i).alias(f"week_speed_{i}") for i in range(1, 13)))
+
+
+def test_a_reading_travels_once_with_all_its_speeds(spark):
+    assert [len(r.offers) for r in repair.weekly_values(weekly_readings(spark), 0).collect()] == [13] * 40
