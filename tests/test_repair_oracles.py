@@ -12,6 +12,7 @@ from roadpulse.operators.readings import timed_segment_readings
 from roadpulse.plans import audit, changes, levels, network, repair, summaries, volume
 from tests.compare import assert_same
 from tests.conftest import data_folders, data_root
+from tests.test_plans import _plan
 
 CASES = [
     (repair.segment_name_repair, repair.SEGMENT_NAME_REPAIR_SQL),
@@ -69,3 +70,10 @@ def weekly_readings(spark):
 
 def test_a_reading_travels_once_with_all_its_speeds(spark):
     assert [len(r.offers) for r in repair.weekly_values(weekly_readings(spark), 0).collect()] == [13] * 40
+
+
+def test_carried_speeds_meet_the_measured_ones_of_all_weeks_at_once(spark, tmp_path):
+    weekly_readings(spark).write.parquet(f"{tmp_path}/speed_readings.parquet")
+    found = repair.weekly_speed_reconciliation(spark, str(tmp_path))
+    assert {(r.week, r.carried, r.measured) for r in found.collect()} == {(i, 40, 0) for i in range(1, 13)}
+    assert "Join [segment" in _plan(found) and "observed_at#" not in "".join(line for line in _plan(found).splitlines() if "Join [" in line)
