@@ -126,11 +126,15 @@ def segment_weekly_means(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def weekly_history_unpivot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per reading and week 1 to 12: the week's parsed time label and speed."""
+    """One row per reading and week 1 to 12: the week's parsed time label and speed.
+
+    Labels are parsed before copies are dropped: a time takes a quarter of
+    the memory of its text there.
+    """
     df = keyed(load_readings(spark, tables_dir), ["reading_id", *[f"week_time_{i}" for i in range(1, WEEKS + 1)], *WEEK_SPEED_COLUMNS])
+    df = df.select("reading_id", "segment", *[parse_observed_time(f"week_time_{i}").alias(f"week_at_{i}") for i in range(1, WEEKS + 1)], *WEEK_SPEED_COLUMNS)
     weeks = F.explode(F.array(*[
-        F.struct(F.lit(i).alias("week"), parse_observed_time(f"week_time_{i}").alias("week_at"),
-                 F.col(f"week_speed_{i}").alias("week_speed"))
+        F.struct(F.lit(i).alias("week"), F.col(f"week_at_{i}").alias("week_at"), F.col(f"week_speed_{i}").alias("week_speed"))
         for i in range(1, WEEKS + 1)
     ])).alias("w")
     return distinct_readings(df).select("reading_id", "segment", weeks).select("reading_id", "segment", "w.*")

@@ -5,7 +5,9 @@ import contextlib
 import io
 import os
 
-from roadpulse.plans import report, sequences
+import pytest
+
+from roadpulse.plans import profiles, report, sequences
 from tests.conftest import data_root
 
 
@@ -41,3 +43,10 @@ def test_sweep_reads_readings_once(spark):
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "speed_pct" in line]
     assert len(scans) == 1
     assert "GreaterThanOrEqual(speed_pct,50.0)" in scans[0]
+
+
+@pytest.mark.parametrize("job", [profiles.weekly_history_unpivot])
+def test_copies_are_dropped_without_time_texts(spark, job):
+    plan = _plan(job(spark, os.path.join(data_root(), "sf0.01")))
+    steps = [line for line in plan.splitlines() if "Aggregate(keys=" in line]
+    assert steps and not any("week_time_" in line for line in steps)
