@@ -18,6 +18,7 @@ from roadpulse.operators.readings import (
     keyed,
     timed_segment_readings,
     with_baseline,
+    with_observed_at,
 )
 from roadpulse.operators.threshold import above
 from roadpulse.plans import sql_parts as q
@@ -141,14 +142,20 @@ def weekly_history_unpivot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def week_time_alignment_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per segment, how many weekly time labels sit exactly 7·i days before the observation."""
-    df = timed_segment_readings(load_readings(spark, tables_dir), [f"week_time_{i}" for i in range(1, WEEKS + 1)])
+    """Per segment, how many weekly time labels sit exactly 7·i days before the observation.
+
+    Each row's labels become two counts before copies are dropped, so that
+    step holds four short columns rather than twelve texts.
+    """
+    df = keyed(load_readings(spark, tables_dir).where(F.col("segment").isNotNull() & F.col("observed_text").isNotNull()),
+               ["reading_id", "observed_text", *[f"week_time_{i}" for i in range(1, WEEKS + 1)]])
+    df = with_observed_at(df).where(F.col("observed_at").isNotNull())
     aligned, missing = [], []
     for i in range(1, WEEKS + 1):
         at = parse_observed_time(f"week_time_{i}")
         aligned.append(F.when(at == F.col("observed_at") - F.make_interval(days=F.lit(7 * i)), 1).otherwise(0))
         missing.append(F.when(at.isNull(), 1).otherwise(0))
-    per_reading = df.select("segment", sum(aligned[1:], aligned[0]).alias("a"), sum(missing[1:], missing[0]).alias("m"))
+    per_reading = distinct_readings(df.select("reading_id", "segment", sum(aligned[1:], aligned[0]).alias("a"), sum(missing[1:], missing[0]).alias("m")))
     agg = per_reading.groupBy("segment").agg(
         F.count("*").alias("readings"), F.sum("a").alias("aligned"), F.sum("m").alias("missing"))
     return agg.select("segment", "readings", "aligned", "missing",

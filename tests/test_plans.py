@@ -45,7 +45,7 @@ def test_sweep_reads_readings_once(spark):
     assert "GreaterThanOrEqual(speed_pct,50.0)" in scans[0]
 
 
-@pytest.mark.parametrize("job", [profiles.weekly_history_unpivot])
+@pytest.mark.parametrize("job", [profiles.weekly_history_unpivot, profiles.week_time_alignment_check])
 def test_copies_are_dropped_without_time_texts(spark, job):
     plan = _plan(job(spark, os.path.join(data_root(), "sf0.01")))
     steps = [line for line in plan.splitlines() if "Aggregate(keys=" in line]
