@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadpulse.functions import epoch_seconds, parse_observed_time
 from roadpulse.operators.lookup import bounded_side, known_segments, only_unknown
-from roadpulse.operators.readings import current_per_slot, distinct_readings, keyed
+from roadpulse.operators.readings import current_per_slot, keyed
 from roadpulse.plans import sql_parts as q
 from roadpulse.schemas import WEEK_SPEED_COLUMNS, WEEK_TIME_COLUMNS, WEEKS
 from roadpulse.sources.tables import readings as load_readings
@@ -46,10 +46,8 @@ def segment_name_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 WEEK_SECONDS = 7 * 86400
-
-
-def _second_of_week(time: Column | str) -> Column:
-    return F.pmod(epoch_seconds(time), F.lit(WEEK_SECONDS)).cast("int")
+PART_SECONDS = 6 * 3600
+"""Part of the week whose readings of one segment travel to one task: few enough rows, yet enough to sum them up there."""
 
 
 def weekly_values(readings: DataFrame, first_week: int = 1) -> DataFrame:
@@ -57,18 +55,21 @@ def weekly_values(readings: DataFrame, first_week: int = 1) -> DataFrame:
 
     Week 0 is the reading's own speed.  Times that lie whole weeks apart share their second of the week, so a
     reading mostly travels once, with all its speeds, and what belongs to one time still meets in one task.
-    Returns ``segment``, ``second``, ``reading_id``, ``loaded_at`` and ``offers`` (``week``, ``observed_at``, ``speed``;
-    only those with a time and a speed), dealt by the first two.
+    Returns ``segment``, ``part`` (of the week), ``second``, ``reading_id``, ``loaded_at``, ``offers`` (the speeds from
+    ``first_week`` on; NULL without a time at this second) and ``weeks``, dealt by the first two.  An offer's time lies
+    in the week ``weeks[i] - i`` since 1970: for a regular history, all ``weeks`` are equal and take hardly any room.
     """
     pairs = [("observed_text", "speed"), *zip(WEEK_TIME_COLUMNS, WEEK_SPEED_COLUMNS, strict=True)][first_week:]
     df = keyed(readings.where(F.col("segment").isNotNull()), ["reading_id", "loaded_at", *[c for pair in pairs for c in pair]])
-    offered = F.array(*[F.struct(F.lit(week).alias("week"), parse_observed_time(t).alias("observed_at"), F.col(v).cast("double").alias("speed"))
-                        for week, (t, v) in enumerate(pairs, first_week)])
-    df = df.select("segment", "reading_id", "loaded_at", F.filter(offered, lambda o: o["observed_at"].isNotNull() & o["speed"].isNotNull()).alias("every"))
-    seconds = F.array_distinct(F.transform("every", lambda o: _second_of_week(o["observed_at"])))
+    df = df.select("segment", "reading_id", "loaded_at", F.array(*[F.col(v).cast("double") for _, v in pairs]).alias("speeds"),
+                   F.array(*[F.when(F.col(v).isNotNull(), epoch_seconds(parse_observed_time(t))) for t, v in pairs]).alias("times"))
+    seconds = F.array_distinct(F.transform(F.array_compact("times"), lambda t: F.pmod(t, F.lit(WEEK_SECONDS)).cast("int")))
     df = df.select("*", F.explode(seconds).alias("second"))
-    offers = F.filter("every", lambda o: _second_of_week(o["observed_at"]) == F.col("second")).alias("offers")
-    return df.select("segment", "second", "reading_id", "loaded_at", offers).repartition("segment", "second")
+    here = F.transform("times", lambda t: F.when(F.pmod(t, F.lit(WEEK_SECONDS)) == F.col("second"), F.floor(t / WEEK_SECONDS).cast("int")))
+    offers = F.zip_with("speeds", here, lambda v, week: F.when(week.isNotNull(), v)).alias("offers")
+    df = df.select("segment", F.floor(F.col("second") / PART_SECONDS).cast("int").alias("part"), "second", "reading_id", "loaded_at",
+                   offers, F.transform(here, lambda week, i: week + i).alias("weeks"))
+    return df.repartition("segment", "part")
 
 
 def speed_history_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,27 +78,31 @@ def speed_history_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     A measured speed always wins; else the one carried over the fewest weeks,
     then the latest load.
     """
-    offered = weekly_values(load_readings(spark, tables_dir), 0).select("segment", "second", "reading_id", "loaded_at", F.explode("offers").alias("o"))
-    offered = offered.select("segment", "second", "o.observed_at", (-F.col("o.week")).alias("nearest"), "loaded_at", "reading_id", "o.speed")
-    best = current_per_slot(offered, ("segment", "second", "observed_at"), ("nearest", "loaded_at", "reading_id"))
-    return best.select("segment", "observed_at", "speed", (-F.col("nearest")).cast("int").alias("week"), "reading_id")
+    offered = weekly_values(load_readings(spark, tables_dir), 0).select("*", F.posexplode("offers").alias("week", "speed")).where("speed is not null")
+    offered = offered.select("segment", "part", "second", (F.get("weeks", F.col("week")) - F.col("week")).alias("since"), (-F.col("week")).alias("nearest"),
+                             "loaded_at", "reading_id", "speed")
+    best = current_per_slot(offered, ("segment", "part", "second", "since"), ("nearest", "loaded_at", "reading_id"))
+    observed_at = F.timestamp_add("SECOND", F.col("second"), F.timestamp_add("WEEK", F.col("since"), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")))
+    return best.select("segment", observed_at.alias("observed_at"), "speed", (-F.col("nearest")).cast("int").alias("week"), "reading_id")
 
 
 def weekly_speed_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per segment and week: the speeds of earlier weeks that readings carry, against those measured then.
 
-    The speeds measured at one second of the week are few, one for each week of the history, and meet all that
-    was carried to these times at once.
+    A reading brings its own speed along with those it carries.  The speeds measured at one second of the week are
+    few, one for each week of the history, and meet all that was carried to these times where they arrive.
     """
-    readings = load_readings(spark, tables_dir)
-    carried = distinct_readings(weekly_values(readings))
-    own = keyed(readings.where(F.col("segment").isNotNull() & F.col("speed").isNotNull()), ["observed_text", "speed", "loaded_at", "reading_id"])
-    own = own.withColumn("observed_at", parse_observed_time("observed_text")).where(F.col("observed_at").isNotNull()).drop("observed_text")
-    measured = current_per_slot(own).groupBy("segment", _second_of_week("observed_at").alias("second")).agg(
-        F.map_from_entries(F.collect_list(F.struct("observed_at", "speed"))).alias("measured"))
-    pairs = carried.join(measured, ["segment", "second"], "left").select("segment", "measured", F.explode("offers").alias("o"))
-    pairs = pairs.select("segment", "o.week", F.col("o.speed").alias("carried_speed"), F.try_element_at("measured", F.col("o.observed_at")).alias("speed"))
-    return (pairs.groupBy("segment", F.col("week").cast("int").alias("week"))
+    moment = Window.partitionBy("segment", "part", "second")
+    loads = moment.orderBy("own", "loaded_at", "reading_id")
+    df = weekly_values(load_readings(spark, tables_dir), 0).withColumn("own", F.get("weeks", F.lit(0)))
+    df = df.select("*", F.lag("reading_id").over(loads).eqNullSafe(F.col("reading_id")).alias("copy"),
+                   (F.col("own").isNotNull() & ~F.lead("own").over(loads).eqNullSafe(F.col("own"))).alias("newest"))
+    measured = F.collect_list(F.when(F.col("newest"), F.struct("own", F.get("offers", F.lit(0)).alias("speed")))).over(moment)
+    df = df.withColumn("measured", measured).where(~F.col("copy"))
+    pairs = (df.select("segment", "weeks", F.map_from_entries("measured").alias("measured"), F.posexplode("offers").alias("week", "carried_speed"))
+             .where("week > 0 and carried_speed is not null"))
+    pairs = pairs.select("segment", "week", "carried_speed", F.try_element_at("measured", F.get("weeks", F.col("week")) - F.col("week")).alias("speed"))
+    return (pairs.groupBy("segment", "week")
             .agg(F.count("*").alias("carried"), F.count("speed").alias("measured"), F.count_if(F.col("speed") == F.col("carried_speed")).alias("same"),
                  F.avg(F.abs(F.col("speed") - F.col("carried_speed"))).alias("mean_abs_diff")))
 

@@ -75,5 +75,22 @@ def test_a_reading_travels_once_with_all_its_speeds(spark):
 def test_carried_speeds_meet_the_measured_ones_of_all_weeks_at_once(spark, tmp_path):
     weekly_readings(spark).write.parquet(f"{tmp_path}/speed_readings.parquet")
     found = repair.weekly_speed_reconciliation(spark, str(tmp_path))
+    plan = _plan(found)
     assert {(r.week, r.carried, r.measured) for r in found.collect()} == {(i, 40, 0) for i in range(1, 13)}
-    assert "Join [segment" in _plan(found) and "observed_at#" not in "".join(line for line in _plan(found).splitlines() if "Join [" in line)
+    # Readings travel once, by part of the week; the only other exchange is that of the sums.
+    moved = [line for line in plan.splitlines() if "Exchange" in line]
+    assert len(moved) == 2 and "(segment#" in moved[0] and " week#" in moved[0] and "(segment#" in moved[1] and " part#" in moved[1]
+    assert "Join" not in plan
+
+
+def test_carried_speeds_meet_the_latest_load_and_copies_count_once(spark, tmp_path):
+    """Invented readings: one moment measured twice, and a week later a reading, stored twice, that carries its speed."""
+    rows = weekly_readings(spark).where("reading_id < 3")
+    earlier = (rows.where("reading_id < 2").withColumn("observed_text", F.col("week_time_1")).withColumn("speed", F.lit(40.0) + F.col("reading_id"))
+               .select(*(F.lit(None).cast("double").alias(c) if c.startswith("week_speed") else c for c in rows.columns)))
+    later = rows.where("reading_id = 2")
+    earlier.union(later).union(later).write.parquet(f"{tmp_path}/speed_readings.parquet")
+    found = {r.week: r for r in repair.weekly_speed_reconciliation(spark, str(tmp_path)).collect()}
+    assert sorted(found) == list(range(1, 13)) and {r.carried for r in found.values()} == {1}
+    assert (found[1].measured, found[1].same, found[1].mean_abs_diff) == (1, 1, 0.0)
+    assert {found[week].measured for week in range(2, 13)} == {0}
