@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions import epoch_seconds, hour_start, parse_counted_time, parse_grouped_count, trim_key
 from roadpulse.operators.lookup import segment_roads_pairs
-from roadpulse.operators.readings import timed_segment_readings
+from roadpulse.operators.readings import keyed, timed_segment_readings, with_observed_at
 from roadpulse.operators.sequence import last_known, with_bucket
 from roadpulse.operators.threshold import DEFAULT_THRESHOLD
 from roadpulse.plans import sql_parts as q
@@ -133,11 +133,13 @@ def speed_at_count_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each segment and counting interval: its vehicles, and the speed last measured when it began.
 
     An as-of join: readings and counts are stacked in time order and each
-    count takes the latest reading before it, however old.
+    count takes the latest reading before it, however old.  Copies of a
+    reading change nothing in this, so no task gathers readings to drop them.
     """
     counts = typed_volumes(distinct_lines(load_volumes(spark, tables_dir))).where(F.col("counted_at").isNotNull())
     counts = counts.groupBy("segment", F.col("counted_at").alias("at")).agg(F.sum("vehicles").alias("vehicles"))
-    measured = timed_segment_readings(load_readings(spark, tables_dir).where(F.col("speed").isNotNull()), ["speed", "loaded_at"])
+    readings = load_readings(spark, tables_dir).where(F.col("segment").isNotNull() & F.col("speed").isNotNull())
+    measured = with_observed_at(keyed(readings, ["reading_id", "observed_text", "speed", "loaded_at"])).where(F.col("observed_at").isNotNull())
     offers = measured.select("segment", F.col("observed_at").alias("at"), F.lit(False).alias("counted"), "loaded_at", "reading_id",
                              F.struct("reading_id", "observed_at", "speed").alias("reading"))
     stacked = offers.unionByName(counts.withColumn("counted", F.lit(True)), allowMissingColumns=True)

@@ -94,3 +94,13 @@ def test_carried_speeds_meet_the_latest_load_and_copies_count_once(spark, tmp_pa
     assert sorted(found) == list(range(1, 13)) and {r.carried for r in found.values()} == {1}
     assert (found[1].measured, found[1].same, found[1].mean_abs_diff) == (1, 1, 0.0)
     assert {found[week].measured for week in range(2, 13)} == {0}
+
+
+def test_speed_at_count_time_gathers_no_readings_to_drop_copies(spark, tmp_path):
+    """An invented reading, stored twice, and a count that starts after it."""
+    rows = weekly_readings(spark).where("reading_id = 7")
+    rows.union(rows).write.parquet(f"{tmp_path}/speed_readings.parquet")
+    spark.createDataFrame([("A", "2024-03-26 15:30", "car", "12")], "segment string, counted_text string, vehicle_class string, vehicle_count string").write.parquet(f"{tmp_path}/volume_counts.parquet")
+    found = volume.speed_at_count_time(spark, str(tmp_path))
+    assert [(r.vehicles, r.reading_id, r.speed) for r in found.collect()] == [(12, 7, 50.0)]
+    assert not [line for line in _plan(found).splitlines() if "Exchange" in line and "reading_id#" in line]
