@@ -39,22 +39,28 @@ def repeated_lines(documents: DataFrame, tables: Tables | None = None) -> DataFr
     lines = lines_of(documents)
     placed = lines.select("id", F.struct(*_PLACE).alias("place"), "line")
     sketches = tables.keep(sim.with_buckets(placed, "line", CHARACTER_SHINGLES))
-    items = tables.keep(sketches.groupBy("id").agg(F.min("place").alias("place"), F.count("*").alias("copies")))
+    places = tables.keep(sketches.select("id", "place"))
 
     def texts_of(ids: DataFrame) -> DataFrame:
-        return lines.join(tx.sent_if_small(ids), "id", "left_semi").select("id", F.col("line").alias("text")).dropDuplicates(["id"])
+        """The lines themselves, each from its first place, so that only the documents of these are split again."""
+        first = places.join(tx.sent_if_small(ids), "id", "left_semi").groupBy("id").agg(F.min("place").alias("place")).select("id", "place.*")
+        wanted = tables.keep(first.groupBy("_doc", "_key").agg(F.collect_list(F.struct("id", "_line")).alias("wanted")))
+        whole = documents.select(F.col("doc_id").alias("doc"), tx.text_key().alias("key"), "text")
+        whole = whole.join(tx.sent_if_small(wanted), F.col("doc").eqNullSafe(F.col("_doc")) & (F.col("key") == F.col("_key")))
+        split = whole.select(F.split("text", "\n", -1).alias("lines"), F.explode("wanted").alias("wanted"))
+        return split.select("wanted.id", F.col("lines")[F.col("wanted._line")].alias("text")).dropDuplicates(["id"])
 
     members = sim.meeting(sketches, CHARACTER_SHINGLES, tables)
     tables.drop(sketches)
-    links = sim.find_links(members, items.select("id", "copies"), texts_of, CHARACTER_SHINGLES, tables, counted=False)
+    links = sim.find_links(members, None, texts_of, CHARACTER_SHINGLES, tables, counted=False)
     groups = sim.components(links, tables)
-    found = items.select("id", "place", "copies").join(groups, "id", "left").where("copies > 1 or label is not null")
-    label = F.coalesce("label", "id")
-    firsts = found.groupBy(label.alias("label")).agg(F.min("place").alias("first"))
-    kept = tables.keep(found.select("id", label.alias("label")).join(firsts, "label").select("id", "first"))
-    repeated = lines.select("id", *_PLACE).join(tx.sent_if_small(kept), "id").where(~F.struct(*_PLACE).eqNullSafe(F.col("first"))).select(*_PLACE)
-    repeated = tables.keep(repeated)
-    tables.drop(links, items, kept)
+    label = F.coalesce("label", "id").alias("label")
+    found = places.join(tx.sent_if_small(groups), "id", "left").select(label, "place")
+    several = tables.keep(found.groupBy("label").agg(F.count("*").alias("lines")).where("lines > 1").select("label"))
+    found = tables.keep(found.join(tx.sent_if_small(several), "label"))
+    firsts = tables.keep(found.groupBy("label").agg(F.min("place").alias("first")))
+    repeated = tables.keep(found.join(tx.sent_if_small(firsts), "label").where(~F.col("place").eqNullSafe(F.col("first"))).select("place.*"))
+    tables.drop(links, places, several, found, firsts)
     return repeated
 
 

@@ -17,15 +17,23 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructField, StructType
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from roadpulse.llm import text as tx
 from roadpulse.llm.storage import Tables
 
 BLOCK = 1000
 """Texts of a bucket that are compared with as many others in one task."""
-ROUND = 5
-"""Bands whose buckets are counted at a time, which bounds the disk that this takes."""
+ROUND = 10
+"""Bands whose buckets are dealt at a time, which bounds the disk that this takes."""
+_ROWS = 1 << 16
+"""Texts whose buckets a task deals at a time."""
+_PAIRS = 1 << 19
+"""Buckets with their texts that a task is dealt at a time."""
+_BAND_AT = 58
+"""A bucket's upper bits hold its band, so that the least bucket is also that of the first band."""
+_FEW = 16
+"""Texts of a bucket that is compared beside others with the same first text."""
 _CHUNK = 4096
 _SLICE = 1 << 16
 """Bytes of text that are hashed at a time, so that the arrays stay in the processor's cache."""
@@ -33,6 +41,17 @@ _PIECE = 1 << 22
 """Bytes of text whose shingle sets a task holds while it compares small buckets."""
 
 
+def packed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Runs of 64-bit values as binary cells, which pass through Spark whole."""
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer((offsets * 8).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(values))])
+
+
+def unpacked(cells: pa.Array) -> np.ndarray:
+    """The values of all cells of :func:`packed`, one after the other; no cell is null."""
+    offsets = np.frombuffer(cells.buffers()[1], np.int32)[cells.offset : cells.offset + len(cells) + 1]
+    return np.frombuffer(cells.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]].view(np.uint64)
+
+
 @dataclass(frozen=True)
 class Shingles:
     """How texts are compared: runs of ``size`` words or characters, ``bands`` of ``rows`` MinHash values each."""
@@ -54,12 +73,7 @@ class Shingles:
             grams, at = tx.ngrams(units, first, self.size)
         else:
             texts = tx.span_hashes(folded, offsets[:-1], offsets[1:])
-            begins = np.flatnonzero((data & 0xC0) != 0x80)
-            first = np.searchsorted(begins, offsets)
-            edges = np.append(begins, len(data))
-            left = np.repeat(first[1:], np.diff(first)) - np.arange(len(begins))
-            at = np.flatnonzero(left >= self.size)
-            grams = tx.span_hashes(folded, edges[at], edges[at + self.size])
+            grams, at, first = tx.character_ngrams(folded, data, offsets, self.size)
         sizes = np.diff(first)
         short = np.flatnonzero((sizes > 0) & (sizes < self.size))
         if len(short):
@@ -75,10 +89,11 @@ class Shingles:
         some = np.flatnonzero(np.diff(first))
         if len(some):
             short = (grams >> np.uint64(32)).astype(np.uint32)
-            held = np.empty_like(short)
+            held, starts, least = np.empty_like(short), first[some], np.empty((count, len(some)), np.uint32)
             for i, factor in enumerate(factors):
                 np.multiply(short, factor, out=held)
-                found[some, i] = np.minimum.reduceat(held, first[some])
+                np.minimum.reduceat(held, starts, out=least[i])
+            found[some] = least.T
         return found
 
     def buckets(self, signatures: np.ndarray) -> np.ndarray:
@@ -87,20 +102,19 @@ class Shingles:
         total = np.broadcast_to(np.arange(1, self.bands + 1, dtype=np.uint64), values.shape[:2]).copy()
         for i in range(self.rows):
             total = tx.mixed(total * np.uint64(0x9E3779B97F4A7C15) + values[:, :, i])
-        return total
+        return total >> np.uint64(64 - _BAND_AT) | np.arange(self.bands, dtype=np.uint64) << np.uint64(_BAND_AT)
 
     def sketch(self, text: str):
         """A column of ``text_id`` (a hash of the text as compared; null if nothing is left of it) and its ``buckets``."""
-        kind = pa.struct([("text_id", pa.int64()), ("buckets", pa.list_(pa.int64()))])
+        kind = pa.struct([("text_id", pa.int64()), ("buckets", pa.binary())])
 
-        @F.arrow_udf("struct<text_id:bigint,buckets:array<bigint>>")
+        @F.arrow_udf("struct<text_id:bigint,buckets:binary>")
         def sketched(texts: pa.Array) -> pa.Array:
             parts = []
             for _, data, offsets in tx.slices(texts, _SLICE):
                 grams, first, ids = self.sets(data, offsets)
-                buckets = self.buckets(self.signatures(grams, first)).view(np.int64)
-                lists = pa.ListArray.from_arrays(pa.array((np.arange(len(ids) + 1) * self.bands).astype(np.int32)), pa.array(buckets.ravel()))
-                parts.append(pa.StructArray.from_arrays([pa.array(ids.view(np.int64), mask=np.diff(first) == 0), lists], fields=list(kind)))
+                buckets = packed(self.buckets(self.signatures(grams, first)), np.arange(len(ids) + 1) * self.bands)
+                parts.append(pa.StructArray.from_arrays([pa.array(ids.view(np.int64), mask=np.diff(first) == 0), buckets], fields=list(kind)))
             return pa.concat_arrays(parts) if parts else pa.array([], kind)
 
         return sketched(text)
@@ -109,28 +123,37 @@ class Shingles:
 def with_buckets(frame: DataFrame, text: str, shingles: Shingles) -> DataFrame:
     """``frame`` with the ``buckets`` of its column ``text`` in that column's place.
 
+    Rows of one ``id`` have equal texts; those that stand close together get their buckets once, the others null.
     Whole batches pass through Python, so no copy of the rows waits beside them, as it does for a column function.
     """
     others = [c for c in frame.columns if c != text]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, data, offsets in tx.slices(batch.column(len(others)), _SLICE):
+            if not len(batch):
+                continue
+            once = np.unique(batch.column(others.index("id")).to_numpy(), return_index=True)[1]
+            once.sort()
+            parts = []
+            for _, data, offsets in tx.slices(batch.column(len(others)).take(pa.array(once)), _SLICE):
                 grams, first, _ = shingles.sets(data, offsets)
-                buckets = shingles.buckets(shingles.signatures(grams, first)).view(np.int64)
-                lists = pa.ListArray.from_arrays(pa.array((np.arange(len(buckets) + 1) * shingles.bands).astype(np.int32)), pa.array(buckets.ravel()))
-                yield pa.RecordBatch.from_arrays([*(batch.column(i).slice(row, len(buckets)) for i in range(len(others))), lists], [*others, "buckets"])
-
-    schema = StructType([*(frame.schema[c] for c in others), StructField("buckets", ArrayType(LongType()))])
+                parts.append(shingles.buckets(shingles.signatures(grams, first)))
+            sizes = np.zeros(len(batch) + 1, np.int64)
+            sizes[once + 1] = shingles.bands
+            cells = packed(np.concatenate(parts), np.cumsum(sizes))
+            cells = pc.if_else(pa.array(sizes[1:] > 0), cells, None)
+            yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in range(len(others))), cells], [*others, "buckets"])
+
+    schema = StructType([*(frame.schema[c] for c in others), StructField("buckets", BinaryType())])
     return frame.select(*others, text).mapInArrow(run, schema)
 
 
 def overlaps(grams: np.ndarray, first: np.ndarray, rows: np.ndarray, bits: np.uint64) -> np.ndarray:
-    """How many shingles each two of the texts ``rows`` share, from products of 0/1 matrices of bounded width.
+    """How many shingles each two of the different texts ``rows`` share, from products of 0/1 matrices of bounded width.
 
     Shingles leave their upper ``bits`` free, which suffice for a row's number: one plain sort brings equal ones together.
     """
-    owner = np.repeat(np.arange(len(rows), dtype=np.uint64), np.diff(first)[rows])
+    owner = np.repeat(np.arange(len(rows), dtype=np.uint64), first[rows + 1] - first[rows])
     keys = np.concatenate([grams[first[r] : first[r + 1]] for r in rows]) << bits | owner
     keys.sort()
     values = keys >> bits
@@ -151,13 +174,27 @@ def overlaps(grams: np.ndarray, first: np.ndarray, rows: np.ndarray, bits: np.ui
     return total
 
 
+def common(grams: np.ndarray, first: np.ndarray, left: np.ndarray, right: np.ndarray, bits: np.uint64) -> np.ndarray:
+    """How many shingles each text of ``left`` shares with that of ``right``; shingles leave their upper ``bits`` free."""
+    if not len(left):
+        return np.zeros(0, np.int64)
+    texts = np.stack([left, right], 1).ravel()
+    sizes = first[texts + 1] - first[texts]
+    ends = np.cumsum(sizes)
+    keys = grams[np.arange(ends[-1]) + np.repeat(first[texts] - ends + sizes, sizes)]
+    keys |= np.repeat(np.arange(len(texts), dtype=np.uint64) >> np.uint64(1) << (np.uint64(64) - bits), sizes)
+    keys.sort()
+    same = np.append(0, np.cumsum(keys[1:] == keys[:-1]))
+    return same[ends[1::2] - 1] - same[ends[::2] - sizes[::2]]
+
+
 def _linked(shingles: Shingles, prune: Callable | None, counted: bool):
     """A task function: texts in order of their buckets and blocks, to links and edges.
 
     Shingles and signatures are made for many small buckets at once; only the comparison goes bucket by bucket.
     """
 
-    def compared(grams, first, signatures, buckets, block, band, crossing, bits):
+    def compared(grams, first, texts, signatures, buckets, block, band, crossing, bits):
         """Which of a bucket's texts are linked, but for pairs that meet in an earlier band."""
         pairs = np.triu(np.ones((len(block), len(block)), bool), 1)
         if crossing:
@@ -169,8 +206,9 @@ def _linked(shingles: Shingles, prune: Callable | None, counted: bool):
         linked = np.zeros_like(pairs)
         rows = np.flatnonzero(pairs.any(0) | pairs.any(1))
         if len(rows):
-            sizes = np.diff(first)[rows]
-            both = overlaps(grams, first, rows, bits)
+            rows_of = texts[rows]
+            sizes = first[rows_of + 1] - first[rows_of]
+            both = overlaps(grams, first, rows_of, bits)
             linked[np.ix_(rows, rows)] = both >= shingles.threshold * (sizes[:, None] + sizes[None, :] - both) - 1e-6
             linked &= pairs
         return linked | linked.T
@@ -185,15 +223,18 @@ def _linked(shingles: Shingles, prune: Callable | None, counted: bool):
             root = lower[lower]
 
     def links_of(table: pa.Table, starts: np.ndarray) -> pa.RecordBatch:
-        parts = [shingles.sets(d, o) for _, d, o in tx.slices(table["text"], _SLICE)]
+        # A text stands in a bucket of several bands, but its shingles are made once.
+        _, once, text = np.unique(table["id"].to_numpy(), return_index=True, return_inverse=True)
+        parts = [shingles.sets(d, o) for _, d, o in tx.slices(table["text"].take(pa.array(once)), _SLICE)]
         # Signatures tell which pairs met before and which to drop unseen; who only asks what is connected needs neither.
         signatures = buckets = np.zeros((len(table), 0), np.uint32)
         if counted or prune:
             signatures = np.concatenate([shingles.signatures(grams, first) for grams, first, _ in parts])
+            signatures = signatures[text]
             buckets = shingles.buckets(signatures)
         # The text's number takes the upper bits of each shingle, so one sort gives all sets.
         bits = np.uint64(len(table).bit_length())
-        number = np.arange(len(table) + 1, dtype=np.uint64) << (np.uint64(64) - bits)
+        number = np.arange(len(once) + 1, dtype=np.uint64) << (np.uint64(64) - bits)
         grams = np.concatenate([p[0] for p in parts]) >> bits
         grams |= np.repeat(number[:-1], np.concatenate([np.diff(p[1]) for p in parts]))
         grams.sort()
@@ -203,8 +244,21 @@ def _linked(shingles: Shingles, prune: Callable | None, counted: bool):
 
         ids, copies, block, band, low, high = (table[c].to_numpy() for c in ("id", "copies", "block", "band", "low", "high"))
         found = []
-        for start, end in pairwise([*starts.tolist(), len(table)]):
-            linked = compared(grams, first[start : end + 1], signatures[start:end], buckets[start:end], block[start:end],
+        if not counted and not prune:
+            # Most buckets hold two texts; these are compared all at once.
+            sizes = np.diff(np.append(starts, len(table)))
+            left = starts[sizes == 2]
+            left = left[(low[left] == high[left]) | (block[left] != block[left + 1])]
+            both = common(grams, first, text[left], text[left + 1], bits)
+            sizes_of = np.diff(first)[text]
+            left = left[both >= shingles.threshold * (sizes_of[left] + sizes_of[left + 1] - both) - 1e-6]
+            found = [(ids[left], ids[left], copies[left + 1]), (ids[left + 1], ids[left], copies[left])]
+            ends = (starts + sizes)[sizes > 2]
+            starts = starts[sizes > 2]
+        else:
+            ends = np.append(starts[1:], len(table))
+        for start, end in zip(starts.tolist(), ends.tolist(), strict=True):
+            linked = compared(grams, first, text[start:end], signatures[start:end], buckets[start:end], block[start:end],
                               band[start], low[start] != high[start], bits)
             some = np.flatnonzero(linked.any(1))
             if len(some):
@@ -237,47 +291,108 @@ def _linked(shingles: Shingles, prune: Callable | None, counted: bool):
     return run
 
 
+def _dealt(bands: int, low: int, parts: int):
+    """A task function: texts with their buckets, to those of ``ROUND`` bands from ``low`` on, dealt to ``parts`` by their value."""
+
+    def deal(ids: list[np.ndarray], buckets: list[np.ndarray]) -> pa.RecordBatch:
+        some = np.concatenate(buckets)
+        pairs = np.stack([some.ravel(), np.repeat(np.concatenate(ids).view(np.uint64), some.shape[1])], 1)
+        part = (pairs[:, 0] % np.uint64(parts)).astype(np.uint16)
+        ends = np.append(0, np.cumsum(np.bincount(part, minlength=parts)))
+        cells = packed(pairs[np.argsort(part, kind="stable")], ends * 2)
+        held = np.flatnonzero(np.diff(ends))
+        return pa.RecordBatch.from_arrays([pa.array(held.astype(np.int32)), cells.take(pa.array(held))], ["part", "pairs"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, buckets = [], []
+        for batch in batches:
+            ids.append(batch.column(0).to_numpy())
+            buckets.append(unpacked(batch.column(1)).reshape(-1, bands)[:, low : low + ROUND].copy())
+            if sum(map(len, ids)) >= _ROWS:
+                yield deal(ids, buckets)
+                ids, buckets = [], []
+        if sum(map(len, ids)):
+            yield deal(ids, buckets)
+
+    return run
+
+
+def _met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts and buckets, in order of their parts, to those of buckets with two different texts or more.
+
+    Of each bucket seen so far one text is held, so a bucket of any size passes through.
+    """
+
+    def merged(held: np.ndarray, sent: np.ndarray, waiting: list[np.ndarray]):
+        pairs = np.concatenate([held, *waiting])
+        sent = np.append(sent, np.zeros(len(pairs) - len(sent), bool))
+        order = np.argsort(pairs[:, 0])
+        pairs, sent = pairs[order], sent[order]
+        new = np.append(True, pairs[1:, 0] != pairs[:-1, 0])
+        starts = np.flatnonzero(new)
+        differs = ~new & np.append(False, pairs[1:, 1] != pairs[:-1, 1])
+        shared = np.logical_or.reduceat(differs | sent, starts)
+        out = pairs[np.repeat(shared, np.diff(np.append(starts, len(pairs)))) & ~sent].view(np.int64)
+        return pairs[starts], shared, pa.RecordBatch.from_arrays([pa.array(out[:, 1]), pa.array(out[:, 0])], ["id", "bucket"])
+
+    none = np.zeros((0, 2), np.uint64), np.zeros(0, bool)
+    (held, sent), waiting, current = none, [], None
+    for batch in batches:
+        for row, part in enumerate(batch.column(0).to_pylist()):
+            if waiting and (part != current or sum(map(len, waiting)) >= max(_PAIRS, len(held))):
+                held, sent, found = merged(held, sent, waiting)
+                waiting = []
+                yield found
+            if part != current:
+                (held, sent), current = none, part
+            waiting.append(unpacked(batch.column(1).slice(row, 1)).reshape(-1, 2))
+    if waiting:
+        yield merged(held, sent, waiting)[2]
+
+
 def meeting(sketches: DataFrame, shingles: Shingles, tables: Tables) -> DataFrame:
-    """``id``, ``band`` and ``bucket`` of all texts in buckets where others stand too.
+    """``id`` and ``bucket`` of all texts in buckets where others stand too.
 
     ``sketches`` has ``id`` and ``buckets``; rows may repeat, and it may be dropped afterwards.
-    Members are counted before any bucket is gathered, a few bands at a time, so that a large bucket fills no task.
+    Buckets travel in blocks, a few bands at a time: there are many for each text, and hardly any is shared.
     """
+    spark = sketches.sparkSession
+    sketches = sketches.select("id", "buckets").where("buckets is not null")
+    parts = max(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), sketches.count() * ROUND // _PAIRS)
     found = []
     for low in range(0, shingles.bands, ROUND):
-        dealt = (sketches.select("id", F.posexplode(F.slice("buckets", low + 1, ROUND)).alias("band", "bucket"))
-                 .withColumn("band", F.col("band") + low))
-        shared = tables.keep(dealt.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("bucket"))
-        found.append(tables.keep(dealt.join(tx.sent_if_small(shared), "bucket", "left_semi").distinct()))
-        tables.drop(shared)
+        dealt = sketches.mapInArrow(_dealt(shingles.bands, low, min(parts, 1 << 16)), "part int, pairs binary")
+        found.append(tables.keep(dealt.repartition("part").sortWithinPartitions("part").mapInArrow(_met, "id long, bucket long").distinct()))
     members = tables.keep(reduce(DataFrame.union, found))
     tables.drop(*found)
     return members
 
 
-def find_links(dealt: DataFrame, copies: DataFrame, texts_of: Callable[[DataFrame], DataFrame], shingles: Shingles, tables: Tables,
+def find_links(dealt: DataFrame, copies: DataFrame | None, texts_of: Callable[[DataFrame], DataFrame], shingles: Shingles, tables: Tables,
                prune: Callable | None = None, counted: bool = True) -> DataFrame:
     """Links between distinct texts of at least the threshold's Jaccard similarity.
 
-    ``dealt`` is the result of :func:`meeting`, and ``copies`` has ``id`` and ``copies``, one row per distinct text; ``texts_of`` gives ``id`` and ``text`` of the ids in a frame.  Returns ``id``, ``root`` (an id
+    ``dealt`` is the result of :func:`meeting`, and ``copies`` has ``id`` and ``copies``, one row per distinct
+    text (without it, each counts as one); ``texts_of`` gives ``id`` and ``text`` of the ids in a frame.  Returns ``id``, ``root`` (an id
     that the text is connected to) and ``links`` (copies of other texts that it is linked to); the sum of ``links``
     over an id counts each linked row once.  Without ``counted``, a row may count more than once, which takes less
     work and is enough for components.
     """
-    groups = (dealt.groupBy("bucket").agg(F.min("band").alias("band"), F.count("*").alias("n"), F.min("id").alias("first"),
-                                          F.bit_xor(F.xxhash64("id")).alias("members"))
-              .groupBy("n", "first", "members").agg(F.min(F.struct("band", "bucket")).alias("kept"))
-              .select("kept.bucket", "n"))
+    groups = (dealt.groupBy("bucket").agg(F.count("*").alias("n"), F.min("id").alias("first"), F.bit_xor(F.xxhash64("id")).alias("members"))
+              .groupBy("n", "first", "members").agg(F.min("bucket").alias("bucket"))
+              .select("bucket", "n", F.when(F.col("n") <= _FEW, F.col("first")).otherwise(F.col("bucket")).alias("near")))
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    members = (dealt.join(groups, "bucket").join(copies, "id")
+    members = dealt.join(groups, "bucket")
+    members = (members.withColumn("copies", F.lit(1).cast("long")) if copies is None else members.join(copies, "id"))
+    members = (members.withColumn("band", F.shiftright("bucket", _BAND_AT).cast("int"))
                .withColumn("block", F.pmod(F.xxhash64("id", "bucket"), blocks).cast("int"))
                .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-               .select("id", "copies", "band", "bucket", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
+               .select("id", "copies", "band", "near", "bucket", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
     members = tables.keep(members)
     tables.drop(dealt)
     texts = tables.keep(texts_of(tables.keep(members.select("id").distinct())).select("id", "text"))
-    group = ["bucket", "low", "high"]
-    links = tables.keep(members.join(texts, "id").repartition(*group).sortWithinPartitions(*group, "id")
+    # Small buckets with the same first text often share others, so they are compared in one place; large ones are spread.
+    links = tables.keep(members.join(texts, "id").repartition("near", "low", "high").sortWithinPartitions("near", "bucket", "low", "high", "id")
                         .mapInArrow(_linked(shingles, prune, counted), "id long, root long, links long"))
     tables.drop(members, texts)
     return links

@@ -61,11 +61,13 @@ def spans_of(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> tuple
 
 def mixed(values: np.ndarray) -> np.ndarray:
     """Spread every input bit over all 64 bits."""
-    values = values ^ (values >> np.uint64(33))
-    values = values * np.uint64(0xFF51AFD7ED558CCD)
-    values = values ^ (values >> np.uint64(33))
-    values = values * np.uint64(0xC4CEB9FE1A85EC53)
-    return values ^ (values >> np.uint64(33))
+    held = values >> np.uint64(33)
+    found = values ^ held
+    for factor in (np.uint64(0xFF51AFD7ED558CCD), np.uint64(0xC4CEB9FE1A85EC53)):
+        found *= factor
+        np.right_shift(found, np.uint64(33), out=held)
+        found ^= held
+    return found
 
 
 def prefix_sums(data: np.ndarray, folded: np.ndarray = ANY_BYTE) -> np.ndarray:
@@ -76,7 +78,9 @@ def prefix_sums(data: np.ndarray, folded: np.ndarray = ANY_BYTE) -> np.ndarray:
             steps[0] = 1
             _powers[i] = np.cumprod(steps)
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[folded][data] * _powers[0][: len(data)], out=sums[1:])
+    held = _BYTE_VALUES[folded].take(data)
+    held *= _powers[0][: len(data)]
+    np.cumsum(held, out=sums[1:])
     return sums
 
 
@@ -106,6 +110,25 @@ def ngrams(words: np.ndarray, first: np.ndarray, n: int) -> tuple[np.ndarray, np
     return mixed(total[at]), at
 
 
+def character_ngrams(sums: np.ndarray, data: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """:func:`span_hashes` of all runs of ``n`` characters inside one document, each run's and each document's first character."""
+    powers, first = _powers[1], offsets
+    if data.max(initial=0) >= 128:
+        edges = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
+        first = np.searchsorted(edges[:-1], offsets)
+        sums, powers = sums.take(edges), powers.take(edges)
+    count = len(sums) - n
+    if count <= 0:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), first
+    inside = np.ones(len(sums), bool)
+    for i in range(1, n):
+        inside[(first[1:] - i)[first[1:] >= i]] = False
+    at = np.flatnonzero(inside[:count])
+    runs = sums[n:] - sums[:-n]
+    runs *= powers[:count]
+    return mixed(runs).take(at), at, first
+
+
 def per_document(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Sums of ``values`` over each document's run of positions."""
     total = np.zeros(len(values) + 1, np.int64)

@@ -3,6 +3,9 @@
 import random
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
+
 from roadpulse.llm import line_dedup, similarity
 
 PARTS = "ka lo mi nu re sa ti vo we xy ban dor fel gim hul jop".split()
@@ -72,3 +75,37 @@ def test_groups_of_similar_lines_match_all_pairs(spark, monkeypatch):
 
 def test_empty_table(spark):
     assert line_dedup.without_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_a_text_of_several_buckets_is_cut_into_shingles_once():
+    cut = []
+
+    class Counted(similarity.Shingles):
+        def sets(self, data, offsets):
+            cut.append(len(offsets) - 1)
+            return super().sets(data, offsets)
+
+    texts = {1: "the same line of text", 2: "the same line of text!", 3: "something else altogether", 4: "one more", 5: "and the last"}
+    rows = [{"id": i, "copies": 1, "band": b, "bucket": b, "block": 0, "low": 0, "high": 0, "text": texts[i]}
+            for b, ids in enumerate([(1, 2), (1, 2, 3), (1, 3), (4, 5)]) for i in ids]
+    compare = similarity._linked(Counted(size=5, words=False, threshold=0.8, rows=6, bands=20), None, False)
+    links = {(r["id"], r["root"]) for batch in compare(iter([pa.RecordBatch.from_pylist(rows)])) for r in batch.to_pylist()}
+    assert links == {(1, 1), (2, 1)}
+    assert sum(cut) == 5
+
+
+def test_buckets_with_two_texts_are_found_in_any_number_of_blocks(monkeypatch):
+    pick = np.random.default_rng(4)
+    pairs = np.stack([pick.integers(0, 300, 900), pick.integers(0, 200, 900)], 1).astype(np.uint64)
+    pairs[:200, 0] = 7
+    pairs[200:300] = 1000, 5
+    blocks = [(part, block) for part in (0, 1) for block in np.array_split(pairs[pairs[:, 0] % 2 == part], 9)]
+    cells = pa.concat_arrays([similarity.packed(block, np.array([0, block.size])) for _, block in blocks])
+    batch = pa.RecordBatch.from_arrays([pa.array([part for part, _ in blocks], pa.int32()), cells], ["part", "pairs"])
+    texts = {}
+    for bucket, text in pairs.tolist():
+        texts.setdefault(bucket, set()).add(text)
+    for most in (1 << 19, 60):
+        monkeypatch.setattr(similarity, "_PAIRS", most)
+        found = {(r["bucket"], r["id"]) for out in similarity._met(iter([batch.slice(0, 7), batch.slice(7)])) for r in out.to_pylist()}
+        assert found == {(bucket, text) for bucket, held in texts.items() if len(held) > 1 for text in held}
