@@ -17,7 +17,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructField, StructType
 
 from roadpulse.llm import text as tx
 from roadpulse.llm.storage import Tables
@@ -35,7 +34,9 @@ _BAND_AT = 58
 _FEW = 16
 """Texts of a bucket that is compared beside others with the same first text."""
 _CHUNK = 4096
-_SLICE = 1 << 16
+_SHINGLES = 1 << 17
+"""Shingles of pairs that are compared at a time."""
+SLICE = 1 << 16
 """Bytes of text that are hashed at a time, so that the arrays stay in the processor's cache."""
 _PIECE = 1 << 22
 """Bytes of text whose shingle sets a task holds while it compares small buckets."""
@@ -111,7 +112,7 @@ class Shingles:
         @F.arrow_udf("struct<text_id:bigint,buckets:binary>")
         def sketched(texts: pa.Array) -> pa.Array:
             parts = []
-            for _, data, offsets in tx.slices(texts, _SLICE):
+            for _, data, offsets in tx.slices(texts, SLICE):
                 grams, first, ids = self.sets(data, offsets)
                 buckets = packed(self.buckets(self.signatures(grams, first)), np.arange(len(ids) + 1) * self.bands)
                 parts.append(pa.StructArray.from_arrays([pa.array(ids.view(np.int64), mask=np.diff(first) == 0), buckets], fields=list(kind)))
@@ -120,32 +121,25 @@ class Shingles:
         return sketched(text)
 
 
-def with_buckets(frame: DataFrame, text: str, shingles: Shingles) -> DataFrame:
-    """``frame`` with the ``buckets`` of its column ``text`` in that column's place.
+def with_buckets(batches: Iterator[pa.RecordBatch], shingles: Shingles) -> Iterator[pa.RecordBatch]:
+    """Inside a task: batches with the ``buckets`` of their last column, a text, in that column's place.
 
     Rows of one ``id`` have equal texts; those that stand close together get their buckets once, the others null.
-    Whole batches pass through Python, so no copy of the rows waits beside them, as it does for a column function.
     """
-    others = [c for c in frame.columns if c != text]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not len(batch):
-                continue
-            once = np.unique(batch.column(others.index("id")).to_numpy(), return_index=True)[1]
-            once.sort()
-            parts = []
-            for _, data, offsets in tx.slices(batch.column(len(others)).take(pa.array(once)), _SLICE):
-                grams, first, _ = shingles.sets(data, offsets)
-                parts.append(shingles.buckets(shingles.signatures(grams, first)))
-            sizes = np.zeros(len(batch) + 1, np.int64)
-            sizes[once + 1] = shingles.bands
-            cells = packed(np.concatenate(parts), np.cumsum(sizes))
-            cells = pc.if_else(pa.array(sizes[1:] > 0), cells, None)
-            yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in range(len(others))), cells], [*others, "buckets"])
-
-    schema = StructType([*(frame.schema[c] for c in others), StructField("buckets", BinaryType())])
-    return frame.select(*others, text).mapInArrow(run, schema)
+    for batch in batches:
+        if not len(batch):
+            continue
+        once = np.unique(batch.column("id").to_numpy(), return_index=True)[1]
+        once.sort()
+        parts = []
+        for _, data, offsets in tx.slices(batch.column(batch.num_columns - 1).take(pa.array(once)), SLICE):
+            grams, first, _ = shingles.sets(data, offsets)
+            parts.append(shingles.buckets(shingles.signatures(grams, first)))
+        sizes = np.zeros(len(batch) + 1, np.int64)
+        sizes[once + 1] = shingles.bands
+        cells = packed(np.concatenate(parts), np.cumsum(sizes))
+        cells = pc.if_else(pa.array(sizes[1:] > 0), cells, None)
+        yield pa.RecordBatch.from_arrays([*batch.columns[:-1], cells], [*batch.schema.names[:-1], "buckets"])
 
 
 def overlaps(grams: np.ndarray, first: np.ndarray, rows: np.ndarray, bits: np.uint64) -> np.ndarray:
@@ -213,6 +207,18 @@ def _linked(shingles: Shingles, prune: Callable | None, counted: bool):
             linked &= pairs
         return linked | linked.T
 
+    def alike(grams, first, left, right, bits):
+        """Which texts of ``left`` are linked to that of ``right``; sets of too different sizes cannot be."""
+        sizes = np.diff(first)
+        low, both = np.minimum(sizes[left], sizes[right]), sizes[left] + sizes[right]
+        linked = low >= shingles.threshold * (both - low) - 1e-6
+        some = np.flatnonzero(linked)
+        cuts = np.flatnonzero(np.diff(np.cumsum(both[some]) // _SHINGLES)) + 1
+        for part in np.split(some, cuts):
+            shared = common(grams, first, left[part], right[part], bits)
+            linked[part] = shared >= shingles.threshold * (both[part] - shared) - 1e-6
+        return linked
+
     def roots(linked: np.ndarray) -> np.ndarray:
         """The first text that each one is connected to."""
         root = np.arange(len(linked))
@@ -225,7 +231,7 @@ def _linked(shingles: Shingles, prune: Callable | None, counted: bool):
     def links_of(table: pa.Table, starts: np.ndarray) -> pa.RecordBatch:
         # A text stands in a bucket of several bands, but its shingles are made once.
         _, once, text = np.unique(table["id"].to_numpy(), return_index=True, return_inverse=True)
-        parts = [shingles.sets(d, o) for _, d, o in tx.slices(table["text"].take(pa.array(once)), _SLICE)]
+        parts = [shingles.sets(d, o) for _, d, o in tx.slices(table["text"].take(pa.array(once)), SLICE)]
         # Signatures tell which pairs met before and which to drop unseen; who only asks what is connected needs neither.
         signatures = buckets = np.zeros((len(table), 0), np.uint32)
         if counted or prune:
@@ -233,7 +239,7 @@ def _linked(shingles: Shingles, prune: Callable | None, counted: bool):
             signatures = signatures[text]
             buckets = shingles.buckets(signatures)
         # The text's number takes the upper bits of each shingle, so one sort gives all sets.
-        bits = np.uint64(len(table).bit_length())
+        bits = np.uint64((len(table) * _FEW).bit_length())
         number = np.arange(len(once) + 1, dtype=np.uint64) << (np.uint64(64) - bits)
         grams = np.concatenate([p[0] for p in parts]) >> bits
         grams |= np.repeat(number[:-1], np.concatenate([np.diff(p[1]) for p in parts]))
@@ -244,19 +250,28 @@ def _linked(shingles: Shingles, prune: Callable | None, counted: bool):
 
         ids, copies, block, band, low, high = (table[c].to_numpy() for c in ("id", "copies", "block", "band", "low", "high"))
         found = []
+        ends = np.append(starts[1:], len(table))
         if not counted and not prune:
-            # Most buckets hold two texts; these are compared all at once.
-            sizes = np.diff(np.append(starts, len(table)))
-            left = starts[sizes == 2]
-            left = left[(low[left] == high[left]) | (block[left] != block[left + 1])]
-            both = common(grams, first, text[left], text[left + 1], bits)
-            sizes_of = np.diff(first)[text]
-            left = left[both >= shingles.threshold * (sizes_of[left] + sizes_of[left + 1] - both) - 1e-6]
-            found = [(ids[left], ids[left], copies[left + 1]), (ids[left + 1], ids[left], copies[left])]
-            ends = (starts + sizes)[sizes > 2]
-            starts = starts[sizes > 2]
-        else:
-            ends = np.append(starts[1:], len(table))
+            def meet(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+                """Compare pairs of rows, those of equal texts once, and keep the links."""
+                pairs, pair = np.unique(text[left] * len(once) + text[right], return_inverse=True)
+                linked = alike(grams, first, pairs // len(once), pairs % len(once), bits)[pair]
+                a, b = left[linked], right[linked]
+                found.extend([(ids[b], ids[a], copies[a]), (ids[a], ids[a], copies[b])])
+                return linked
+
+            # Two texts that are both linked to the first one of their bucket are connected, so only other pairs are left.
+            sizes = ends - starts
+            few = (sizes <= _FEW) & (low[starts] == high[starts])
+            near = np.zeros(len(table), bool)
+            at = np.repeat(starts, sizes)
+            row = np.flatnonzero((np.arange(len(table)) != at) & np.repeat(few, sizes))
+            near[row] = meet(at[row], row)
+            others = [(starts[few & (sizes == n), None] + 1, np.triu_indices(n - 1, 1)) for n in range(3, _FEW + 1)]
+            left, right = (np.concatenate([(start + pairs[side]).ravel() for start, pairs in others]) for side in (0, 1))
+            some = ~(near[left] & near[right])
+            meet(left[some], right[some])
+            starts, ends = starts[~few], ends[~few]
         for start, end in zip(starts.tolist(), ends.tolist(), strict=True):
             linked = compared(grams, first, text[start:end], signatures[start:end], buckets[start:end], block[start:end],
                               band[start], low[start] != high[start], bits)
@@ -375,8 +390,8 @@ def find_links(dealt: DataFrame, copies: DataFrame | None, texts_of: Callable[[D
     ``dealt`` is the result of :func:`meeting`, and ``copies`` has ``id`` and ``copies``, one row per distinct
     text (without it, each counts as one); ``texts_of`` gives ``id`` and ``text`` of the ids in a frame.  Returns ``id``, ``root`` (an id
     that the text is connected to) and ``links`` (copies of other texts that it is linked to); the sum of ``links``
-    over an id counts each linked row once.  Without ``counted``, a row may count more than once, which takes less
-    work and is enough for components.
+    over an id counts each linked row once.  Without ``counted``, ``links`` is no such count, as links inside a
+    component are left out or repeated, which takes less work and is enough for components.
     """
     groups = (dealt.groupBy("bucket").agg(F.count("*").alias("n"), F.min("id").alias("first"), F.bit_xor(F.xxhash64("id")).alias("members"))
               .groupBy("n", "first", "members").agg(F.min("bucket").alias("bucket"))

@@ -109,3 +109,29 @@ def test_buckets_with_two_texts_are_found_in_any_number_of_blocks(monkeypatch):
         monkeypatch.setattr(similarity, "_PAIRS", most)
         found = {(r["bucket"], r["id"]) for out in similarity._met(iter([batch.slice(0, 7), batch.slice(7)])) for r in out.to_pylist()}
         assert found == {(bucket, text) for bucket, held in texts.items() if len(held) > 1 for text in held}
+
+
+def test_pairs_of_several_buckets_are_compared_once(monkeypatch):
+    compared = []
+    common = similarity.common
+
+    def counted(grams, first, left, right, bits):
+        compared.extend(zip(left.tolist(), right.tolist(), strict=True))
+        return common(grams, first, left, right, bits)
+
+    monkeypatch.setattr(similarity, "common", counted)
+    monkeypatch.setattr(similarity, "overlaps", None)
+    texts = {1: "one line of the text", 2: "quite another line..", 3: "quite another line.!", 4: "one line of the text!", 5: "none of the others at all, and far too long for them"}
+    rows = [{"id": i, "copies": 1, "band": b, "bucket": b, "block": 0, "low": 0, "high": 0, "text": texts[i]}
+            for b, ids in enumerate([(1, 2, 3, 4), (1, 2, 3), (2, 3, 4, 5), (1, 4)]) for i in ids]
+    compare = similarity._linked(line_dedup.CHARACTER_SHINGLES, None, False)
+    links = {(r["id"], r["root"]) for batch in compare(iter([pa.RecordBatch.from_pylist(rows)])) for r in batch.to_pylist()}
+    assert links == {(1, 1), (4, 1), (2, 2), (3, 2)}
+    assert not any(4 in pair for pair in compared)
+
+
+def test_lines_that_differ_in_case_are_one(spark):
+    texts = {1: "\n ΟΔΟΣ ΑΒΓ\n\t\nÉCOLE", 2: "école\n οδος αβγ\nnew", 3: None, 4: "", 5: "NEW\n"}
+    frame = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(frame).collect()}
+    assert found == {1: texts[1], 2: "new", 3: None, 4: "", 5: ""}
